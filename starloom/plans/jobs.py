@@ -8,13 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.time import epoch_to_timestamp
+from starloom.operators import quality
 from starloom.operators.sketches import heavy_hitters, sample_rows
-from starloom.plans import analytics, star
+from starloom.plans import analytics, loads, pipeline, star
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import append_rows, create_tables, qualified
 from starloom.session import new_database
 from starloom.sources.staging import Staged
-from starloom.specs import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from starloom.specs import (
+    ARTISTS,
+    DECLARED_EVENT_SMALLINTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    TableSpec,
+)
 
 
 def store(spark: SparkSession, df: DataFrame, spec: TableSpec, purpose: str) -> DataFrame:
@@ -174,3 +186,160 @@ def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_plays(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A reproducible 1% sample of songplays."""
     return sample_rows(Inputs(spark, data_dir).songplays, 0.01, seed)
+
+
+# Raw JSON loads ----------------------------------------------------------------------------
+
+
+def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines parsed with the declared schema into staging_events_table."""
+    staged = loads.load_staging_events(Inputs(spark, data_dir).table("log_lines"))
+    return store_staged(spark, staged, "load_staging_events")
+
+
+def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw song documents parsed with the declared schema into staging_songs_table."""
+    staged = loads.load_staging_songs(Inputs(spark, data_dir).table("song_files"))
+    return store_staged(spark, staged, "load_staging_songs")
+
+
+def load_events_by_jsonpaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines staged by the configured JSON path of each column."""
+    d = Inputs(spark, data_dir)
+    staged = loads.load_events_by_jsonpaths(d.table("log_lines"), loads.jsonpaths_of(d.table("log_jsonpaths")))
+    return store_staged(spark, staged, "load_events_by_jsonpaths")
+
+
+def load_events_literal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines staged as a case-sensitive mapping onto lower-cased names would."""
+    staged = loads.load_staging_events(Inputs(spark, data_dir).table("log_lines"), key_case="lower")
+    return store_staged(spark, staged, "load_events_literal_keys")
+
+
+def load_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read, accepted and rejected per raw log file."""
+    return loads.load_audit_by_file(loads.load_staging_events(Inputs(spark, data_dir).table("log_lines")))
+
+
+def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejections per input table and reason across parsed and raw inputs."""
+    d = Inputs(spark, data_dir)
+    return loads.rejection_report(
+        {
+            "listen_log": d.staging_events,
+            "song_catalog": d.staging_songs,
+            "log_lines": loads.load_staging_events(d.table("log_lines")),
+            "song_files": loads.load_staging_songs(d.table("song_files")),
+        }
+    )
+
+
+def json_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key spellings used by raw log lines and the column each maps to."""
+    return loads.json_key_variants(Inputs(spark, data_dir).table("log_lines"))
+
+
+# Pipelines ---------------------------------------------------------------------------------
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines, then raw song files, appended to staging; loaded and rejected counts."""
+    d = Inputs(spark, data_dir)
+    db = new_database(spark, "load_staging")
+    return pipeline.load_staging(spark, db, d.table("log_lines"), d.table("song_files"))
+
+
+def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging from the parsed inputs, then the five star tables; rows added per table."""
+    d = Inputs(spark, data_dir)
+    db = new_database(spark, "populate_star")
+    pipeline.stage_parsed(spark, db, d.listen_log, d.song_catalog)
+    return pipeline.populate_star(spark, db)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset, load raw inputs, populate; final row counts of all seven tables."""
+    d = Inputs(spark, data_dir)
+    db = new_database(spark, "full_refresh")
+    return pipeline.full_refresh(spark, db, d.table("log_lines"), d.table("song_files"))
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Log files processed in batches until none is new; final star row counts."""
+    d = Inputs(spark, data_dir)
+    db = new_database(spark, "incremental_refresh")
+    if files_per_batch is None:
+        n_files = d.listen_log.select("src_file").distinct().count()
+        files_per_batch = max(1, -(-n_files // 3))
+    while pipeline.incremental_refresh(spark, db, d.listen_log, d.song_catalog, files_per_batch):
+        pass
+    return pipeline.incremental_counts(spark, db)
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each staging and star table as built from the parsed inputs."""
+    d = Inputs(spark, data_dir)
+    tables = {
+        "staging_events_table": d.staged_events,
+        "staging_songs_table": d.staged_songs,
+        "users": d.users,
+        "songs": d.songs,
+        "artists": d.artists,
+        "time": star.build_time(d.staged_events),
+        "songplays": d.songplays,
+    }
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Checks ------------------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in the catalogue columns the song staging table requires."""
+    return quality.check_not_null(Inputs(spark, data_dir).song_catalog, list(STAGING_SONGS.required))
+
+
+def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values breaking the declared staging types, per table, column and rule."""
+    d = Inputs(spark, data_dir)
+    return quality.check_domains(
+        {
+            "listen_log": (d.listen_log, quality.domain_rules(STAGING_EVENTS, DECLARED_EVENT_SMALLINTS)),
+            "song_catalog": (d.song_catalog, quality.domain_rules(STAGING_SONGS)),
+        }
+    )
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or repeated primary-key values in the built star tables."""
+    d = Inputs(spark, data_dir)
+    return quality.check_primary_key(
+        {
+            "users": (d.users, F.col("user_id").cast("string")),
+            "songs": (d.songs, F.col("song_id")),
+            "artists": (d.artists, F.col("artist_id")),
+            "time": (star.build_time(d.staged_events), F.col("start_time").cast("string")),
+            "songplays": (d.songplays, F.col("songplay_id").cast("string")),
+        }
+    )
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys of songplays with no row in the dimension they reference."""
+    d = Inputs(spark, data_dir)
+    facts = d.songplays
+    time_dim = star.build_time(d.staged_events)
+    start = epoch_to_timestamp("start_time").cast("string")
+    return quality.check_foreign_key(
+        {
+            "user_id": (facts, F.col("user_id").cast("string"), d.users, F.col("user_id").cast("string")),
+            "song_id": (facts, F.col("song_id"), d.songs, F.col("song_id")),
+            "artist_id": (facts, F.col("artist_id"), d.artists, F.col("artist_id")),
+            "start_time": (facts, start, time_dim, F.col("start_time").cast("string")),
+        }
+    )

@@ -1,0 +1,237 @@
+"""End-to-end loads into a warehouse database.
+
+``load_staging`` appends raw input to the staging tables, ``populate_star`` builds and
+appends the star tables from staging, ``full_refresh`` resets and runs both. Dimensions
+are written before the fact, and the fact is matched against the *written* songs and
+artists, read back from their tables. Row counts come from the writes themselves.
+
+``incremental_refresh`` processes only log files it has not processed before. Each batch
+writes into its own ``batch_id`` partition with a dynamic partition overwrite, and the
+batch's files are recorded only after every table is written, so a stopped batch is simply
+redone: its partitions are overwritten, never appended twice.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.operators.relational import first_per_key
+from starloom.plans import star
+from starloom.plans.loads import load_staging_events, load_staging_songs
+from starloom.plans.warehouse import (
+    append_rows,
+    conform,
+    create_tables,
+    drop_tables,
+    max_key,
+    qualified,
+    replicate_dimension,
+)
+from starloom.sources.staging import Staged, stage_table
+from starloom.specs import (
+    ALL_SPECS,
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    TableSpec,
+)
+
+
+def _exists(spark: SparkSession, database: str, name: str) -> bool:
+    return spark.catalog.tableExists(f"{database}.{name}")
+
+
+def ensure_tables(spark: SparkSession, database: str, specs=ALL_SPECS) -> None:
+    """Create whichever of the tables are missing."""
+    missing = [s for s in specs if not _exists(spark, database, s.name)]
+    if missing:
+        create_tables(spark, database, missing)
+
+
+def _append_staged(spark: SparkSession, database: str, staged: Staged) -> tuple[int, int]:
+    """Append accepted rows (keys continuing after the table's largest) and quarantine the
+    rest; returns (loaded, rejected) as observed during the two writes."""
+    spec = staged.spec
+    offset = max_key(spark, database, spec, spec.generated_key) + 1
+    loaded = append_rows(staged.accepted(offset), database, spec)
+    obs = Observation(f"quarantine_{spec.name}")
+    rejected = staged.rejected().observe(obs, F.count(F.lit(1)).alias("rows"))
+    rejected.write.mode("append").saveAsTable(qualified(database, f"{spec.name}_quarantine"))
+    return loaded, int(obs.get["rows"])
+
+
+def load_staging(spark: SparkSession, database: str, log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Append raw log lines, then raw song files, to staging; report loaded and rejected."""
+    ensure_tables(spark, database, [STAGING_EVENTS, STAGING_SONGS])
+    ev = _append_staged(spark, database, load_staging_events(log_lines))
+    so = _append_staged(spark, database, load_staging_songs(song_files))
+    return spark.createDataFrame(
+        [(STAGING_EVENTS.name, ev[0], ev[1]), (STAGING_SONGS.name, so[0], so[1])],
+        "table_name string, loaded bigint, rejected bigint",
+    )
+
+
+def stage_parsed(spark: SparkSession, database: str, listen_log: DataFrame, song_catalog: DataFrame) -> DataFrame:
+    """Append already parsed log and catalogue tables to staging; report loaded and rejected."""
+    ensure_tables(spark, database, [STAGING_EVENTS, STAGING_SONGS])
+    ev = _append_staged(spark, database, stage_table(listen_log, STAGING_EVENTS, ("src_file",)))
+    so = _append_staged(spark, database, stage_table(song_catalog, STAGING_SONGS))
+    return spark.createDataFrame(
+        [(STAGING_EVENTS.name, ev[0], ev[1]), (STAGING_SONGS.name, so[0], so[1])],
+        "table_name string, loaded bigint, rejected bigint",
+    )
+
+
+def populate_star(spark: SparkSession, database: str) -> DataFrame:
+    """Build users, songs, artists and time, then songplays, from the staging tables and
+    append them; report rows added per table."""
+    ensure_tables(spark, database, [USERS, SONGS, ARTISTS, TIME, SONGPLAYS])
+    events = spark.table(qualified(database, STAGING_EVENTS))
+    staged_songs = spark.table(qualified(database, STAGING_SONGS))
+    added = {
+        USERS.name: append_rows(star.build_users(events), database, USERS),
+        SONGS.name: append_rows(star.build_songs(staged_songs), database, SONGS),
+        ARTISTS.name: append_rows(star.build_artists(staged_songs), database, ARTISTS),
+        TIME.name: append_rows(star.build_time(events), database, TIME),
+    }
+    songs = replicate_dimension(spark.table(qualified(database, SONGS)), added[SONGS.name])
+    artists = replicate_dimension(spark.table(qualified(database, ARTISTS)), added[ARTISTS.name])
+    offset = max_key(spark, database, SONGPLAYS, "songplay_id") + 1
+    facts = star.build_songplays(events, star.song_catalogue(songs, artists), id_offset=offset)
+    added[SONGPLAYS.name] = append_rows(facts, database, SONGPLAYS)
+    return spark.createDataFrame(list(added.items()), "table_name string, rows_added bigint")
+
+
+def table_counts(spark: SparkSession, database: str, specs) -> DataFrame:
+    """table_name, row_count of each table as it now stands."""
+    rows = [(s.name, spark.table(qualified(database, s)).count()) for s in specs]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def full_refresh(spark: SparkSession, database: str, log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Drop and recreate all seven tables, load both raw inputs, populate the star schema;
+    report final row counts. Rerunning it, also after a stop, gives the same tables."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    drop_tables(spark, database, ALL_SPECS)
+    for quarantine in (STAGING_EVENTS, STAGING_SONGS):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, quarantine.name + '_quarantine')}")
+    create_tables(spark, database, ALL_SPECS)
+    load_staging(spark, database, log_lines, song_files)
+    populate_star(spark, database)
+    return table_counts(spark, database, ALL_SPECS)
+
+
+# Incremental refresh -----------------------------------------------------------------------
+
+BATCH = "batch_id"
+MANIFEST = "processed_files"
+
+
+def _incremental_ddl(spark: SparkSession, database: str, spec: TableSpec) -> None:
+    if _exists(spark, database, spec.name):
+        return
+    lead = [f"`{spec.generated_key}` BIGINT"] if spec.generated_key else []
+    cols = ", ".join(lead + [f"`{c.name}` {c.sql_type.upper()}" for c in spec.columns] + [f"`{BATCH}` BIGINT"])
+    spark.sql(f"CREATE TABLE {qualified(database, spec)} ({cols}) USING parquet PARTITIONED BY ({BATCH})")
+
+
+def _overwrite_batch(df: DataFrame, database: str, spec: TableSpec, batch: int) -> None:
+    """Replace the batch's partition (and nothing else) with ``df``."""
+    data = conform(df, spec)
+    if spec.sort_by:
+        data = data.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in spec.sort_by])
+    view = f"_batch_{spec.name}_{uuid.uuid4().hex[:8]}"
+    data.createOrReplaceTempView(view)
+    try:
+        df.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {qualified(database, spec)} PARTITION ({BATCH}={int(batch)}) SELECT * FROM {view}"
+        )
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
+
+
+def _committed(spark: SparkSession, database: str) -> DataFrame:
+    return spark.table(qualified(database, MANIFEST))
+
+
+def incremental_refresh(
+    spark: SparkSession,
+    database: str,
+    listen_log: DataFrame,
+    song_catalog: DataFrame,
+    max_files: int | None = None,
+) -> int:
+    """Process the next batch of unprocessed log files; returns how many files it took.
+
+    The catalogue is staged into songs and artists once, by the first batch. Users are
+    kept as a full snapshot per batch: the previous snapshot and the batch's candidates
+    reduced by the first-row rule. Time and songplays get the batch's rows only.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for spec in (USERS, SONGS, ARTISTS, TIME, SONGPLAYS):
+        _incremental_ddl(spark, database, spec)
+    if not _exists(spark, database, MANIFEST):
+        spark.sql(f"CREATE TABLE {qualified(database, MANIFEST)} (src_file STRING, {BATCH} BIGINT) USING parquet")
+
+    done = _committed(spark, database)
+    last = done.agg(F.max(BATCH)).first()[0]
+    batch = 0 if last is None else int(last) + 1
+    new_files = listen_log.select("src_file").distinct().join(done.select("src_file"), "src_file", "left_anti")
+    if max_files is not None:
+        new_files = new_files.orderBy("src_file").limit(max_files)
+    new_files = new_files.checkpoint(eager=True)
+    n_files = new_files.count()
+    if n_files == 0:
+        return 0
+
+    batch_log = listen_log.join(F.broadcast(new_files) if max_files is not None else new_files, "src_file", "left_semi")
+    events = stage_table(batch_log, STAGING_EVENTS, ("src_file",)).accepted()
+
+    if last is None:
+        staged_songs = stage_table(song_catalog, STAGING_SONGS).accepted()
+        _overwrite_batch(star.build_songs(staged_songs), database, SONGS, batch)
+        _overwrite_batch(star.build_artists(staged_songs), database, ARTISTS, batch)
+
+    candidates = star.build_users(events)
+    if last is not None:
+        previous = spark.table(qualified(database, USERS)).where(F.col(BATCH) == F.lit(int(last))).drop(BATCH)
+        candidates = candidates.unionByName(previous)
+    snapshot = first_per_key(candidates, ["user_id"], star.USER_ORDER).checkpoint(eager=True)
+    _overwrite_batch(snapshot, database, USERS, batch)
+
+    _overwrite_batch(star.build_time(events), database, TIME, batch)
+    songs = spark.table(qualified(database, SONGS)).drop(BATCH)
+    artists = spark.table(qualified(database, ARTISTS)).drop(BATCH)
+    # Ids of a batch live in their own range: 13 bits of batch, then the per-batch id.
+    offset = F.lit(batch).cast("bigint") * F.lit(1 << 50)
+    facts = star.build_songplays(events, star.song_catalogue(songs, artists))
+    facts = facts.withColumn("songplay_id", F.col("songplay_id") + offset)
+    _overwrite_batch(facts, database, SONGPLAYS, batch)
+
+    # Commit last: only now does the batch count as done.
+    new_files.withColumn(BATCH, F.lit(batch).cast("bigint")).write.insertInto(qualified(database, MANIFEST))
+    if last is not None:
+        spark.sql(f"ALTER TABLE {qualified(database, USERS)} DROP IF EXISTS PARTITION ({BATCH}={int(last)})")
+    return n_files
+
+
+def incremental_counts(spark: SparkSession, database: str) -> DataFrame:
+    """Row counts of the five star tables kept by :func:`incremental_refresh`."""
+    done = _committed(spark, database)
+    last = done.agg(F.max(BATCH)).first()[0]
+    rows = []
+    for spec in (USERS, SONGS, ARTISTS, TIME, SONGPLAYS):
+        t = spark.table(qualified(database, spec))
+        if spec is USERS:
+            t = t.where(F.col(BATCH) == F.lit(-1 if last is None else int(last)))
+        else:
+            t = t.join(done.select(BATCH).distinct(), BATCH, "left_semi")
+        rows.append((spec.name, t.count()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
