@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 
 
-def _epoch() -> Column:
+def epoch_start() -> Column:
+    """1970-01-01 00:00:00 as a zone-free timestamp."""
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
@@ -22,12 +23,12 @@ def _col(c: Column | str) -> Column:
 def epoch_to_timestamp(ms: Column | str) -> Column:
     """Whole seconds: the epoch plus ``ms / 1000`` with the remainder dropped (toward zero)."""
     m = _col(ms).cast("bigint")
-    return F.timestamp_add("MILLISECOND", m - m % 1000, _epoch())
+    return F.timestamp_add("MILLISECOND", m - m % 1000, epoch_start())
 
 
 def epoch_millis_to_timestamp(ms: Column | str) -> Column:
     """The epoch plus ``ms`` milliseconds, keeping the milliseconds."""
-    return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), _epoch())
+    return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), epoch_start())
 
 
 def extract_hour(ts: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import epoch_to_timestamp
 from starloom.operators import quality
 from starloom.operators.sketches import heavy_hitters, sample_rows
-from starloom.plans import analytics, loads, pipeline, star
+from starloom.plans import activity, analytics, catalogue, loads, pipeline, star
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import append_rows, create_tables, qualified
 from starloom.session import new_database
@@ -343,3 +343,122 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
             "start_time": (facts, start, time_dim, F.col("start_time").cast("string")),
         }
     )
+
+
+# Activity-log analyses ---------------------------------------------------------------------
+
+
+def events_with_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log records with their event time as a millisecond timestamp."""
+    return activity.events_with_timestamps(Inputs(spark, data_dir).listen_log)
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known listeners and records per day."""
+    return activity.daily_active_users(Inputs(spark, data_dir).listen_log)
+
+
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known listeners per day, estimated."""
+    return activity.approx_daily_listeners(Inputs(spark, data_dir).listen_log)
+
+
+def page_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and listeners per page and auth state."""
+    return activity.page_event_counts(Inputs(spark, data_dir).listen_log)
+
+
+def error_rate_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, errors and error share per page."""
+    return activity.error_rate_by_page(Inputs(spark, data_dir).listen_log)
+
+
+def user_agent_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and listeners per client platform."""
+    return activity.user_agent_platforms(Inputs(spark, data_dir).listen_log)
+
+
+def duplicate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records delivered more than once."""
+    return activity.duplicate_log_records(Inputs(spark, data_dir).listen_log)
+
+
+def dedupe_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log record once, with its earliest file."""
+    return activity.dedupe_log_records(Inputs(spark, data_dir).listen_log)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per whole hour of delivery lateness."""
+    return activity.late_arrivals(Inputs(spark, data_dir).listen_log)
+
+
+def listening_time_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song plays and summed lengths per listener."""
+    return activity.listening_time_by_user(Inputs(spark, data_dir).listen_log)
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listener, span, records and plays per session."""
+    return activity.session_summary(Inputs(spark, data_dir).listen_log)
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of session duration."""
+    return activity.approx_session_length_quantiles(Inputs(spark, data_dir).listen_log)
+
+
+def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions from 30-minute gaps in each listener's activity."""
+    return activity.sessionize_by_gap(Inputs(spark, data_dir).listen_log)
+
+
+def skip_rate_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, skips and skip share per reported song."""
+    return activity.skip_rate_by_song(Inputs(spark, data_dir).listen_log)
+
+
+def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrades and downgrades between consecutive records."""
+    return activity.level_transitions(Inputs(spark, data_dir).listen_log)
+
+
+def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners who cancelled, when, at which level, after how many plays."""
+    return activity.churned_users(Inputs(spark, data_dir).listen_log)
+
+
+def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly activity of each registration-week cohort."""
+    return activity.registration_cohort_retention(Inputs(spark, data_dir).listen_log)
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most sessions open at one instant, per day."""
+    return activity.peak_concurrent_sessions(Inputs(spark, data_dir).listen_log)
+
+
+# Catalogue audits --------------------------------------------------------------------------
+
+
+def conflicting_song_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song ids whose catalogue records disagree."""
+    return catalogue.conflicting_song_records(Inputs(spark, data_dir).song_catalog)
+
+
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists spelled more than one way, with the kept spelling."""
+    d = Inputs(spark, data_dir)
+    return catalogue.artist_name_variants(d.song_catalog, d.artists)
+
+
+def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song plays without a catalogue match, per reported title and artist."""
+    d = Inputs(spark, data_dir)
+    return catalogue.unmatched_plays(d.staged_events, d.catalogue)
+
+
+def match_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches under the whole-second, rounded, exact and relaxed rules."""
+    d = Inputs(spark, data_dir)
+    return catalogue.match_mode_comparison(d.staging_events, d.staging_songs, d.songs, d.catalogue)
