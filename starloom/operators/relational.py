@@ -95,3 +95,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.withColumn(rank_name, F.row_number().over(w).cast("int"))
+
+
+def dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Number the distinct values of ``col`` 0, 1, 2, ... as ``int`` (e.g. for ML ids).
+
+    Values are numbered inside each partition, then shifted by the sizes of the partitions
+    before it; only one row per partition meets in a single task.
+    """
+    values = df.select(col).distinct().withColumn("_pid", F.spark_partition_id())
+    numbered = values.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(col)) - 1)
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_off")
+    )
+    return numbered.join(F.broadcast(offsets), "_pid").select(col, (F.col("_off") + F.col("_rn")).cast("int").alias(name))

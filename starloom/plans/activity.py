@@ -174,6 +174,18 @@ def skip_rate_by_song(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFr
     return per_song.withColumn("skip_rate", F.col("skips") / F.col("plays"))
 
 
+def skip_rate_by_user(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFrame:
+    """Per known listener: share of their song plays skipped (see skip_rate_by_song)."""
+    rows = dedupe_log_records(log).where(F.col("ts").isNotNull())
+    seq = with_next(rows.select("sessionId", "ts", "itemInSession", "page", "userId"),
+                    "sessionId", ["ts", "itemInSession"], ["ts"])
+    plays = seq.where((F.col("page") == F.lit(SONG_PAGE)) & _known_user())
+    skipped = F.col("next_ts").isNotNull() & (F.col("next_ts") - F.col("ts") < F.lit(window_ms))
+    return plays.groupBy(F.col("userId").alias("user_id")).agg(
+        F.avg(F.when(skipped, 1.0).otherwise(0.0)).alias("skip_share")
+    )
+
+
 def level_transitions(log: DataFrame) -> DataFrame:
     """Changes of level between a listener's consecutive records: free_to_paid and
     paid_to_free, with how many listeners made each."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import epoch_to_timestamp
 from starloom.operators import quality
 from starloom.operators.sketches import heavy_hitters, sample_rows
-from starloom.plans import activity, analytics, catalogue, loads, pipeline, star
+from starloom.plans import activity, analytics, catalogue, listeners, loads, pipeline, star
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import append_rows, create_tables, qualified
 from starloom.session import new_database
@@ -462,3 +462,36 @@ def match_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches under the whole-second, rounded, exact and relaxed rules."""
     d = Inputs(spark, data_dir)
     return catalogue.match_mode_comparison(d.staging_events, d.staging_songs, d.songs, d.catalogue)
+
+
+# Listener graphs and models ----------------------------------------------------------------
+
+
+def artist_coplay_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist communities linked by three or more shared listeners."""
+    return listeners.artist_coplay_components(Inputs(spark, data_dir).songplays, min_listeners=3)
+
+
+def artist_listener_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of artists over the shared-listener graph."""
+    return listeners.artist_listener_rank(Inputs(spark, data_dir).songplays)
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability per listener."""
+    return listeners.churn_model(Inputs(spark, data_dir).listen_log)
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unheard songs per listener by collaborative filtering."""
+    return listeners.song_recommendations(Inputs(spark, data_dir).songplays, k=10)
+
+
+def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour segments of listeners."""
+    return listeners.listener_segments(Inputs(spark, data_dir).listen_log)
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly plays forecast for the next week."""
+    return listeners.traffic_forecast(Inputs(spark, data_dir).songplays)
