@@ -14,8 +14,10 @@ from starloom.operators.sketches import heavy_hitters, sample_rows
 from starloom.plans import activity, analytics, catalogue, listeners, loads, pipeline, star
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import append_rows, create_tables, qualified
-from starloom.session import new_database
+from starloom.session import new_database, new_run_dir
 from starloom.sources.staging import Staged
+from starloom.streaming import batches
+from starloom.streaming import jobs as streams
 from starloom.specs import (
     ARTISTS,
     DECLARED_EVENT_SMALLINTS,
@@ -495,3 +497,52 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly plays forecast for the next week."""
     return listeners.traffic_forecast(Inputs(spark, data_dir).songplays)
+
+
+# Streaming ---------------------------------------------------------------------------------
+
+
+def _landed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The input table's files under ``data_dir`` read as a file stream."""
+    schema = Inputs(spark, data_dir).table(name).schema
+    return batches.file_stream(spark, data_dir, schema, glob=f"{name}.parquet", files_per_batch=files_per_batch)
+
+
+def _stream_paths(spark: SparkSession, purpose: str) -> streams.StreamPaths:
+    return streams.StreamPaths(new_run_dir(spark, purpose))
+
+
+def stream_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines loaded into staging as their files arrive."""
+    return streams.stream_staging_events(spark, _landed(spark, data_dir, "log_lines"),
+                                         _stream_paths(spark, "stream_staging_events"))
+
+
+def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songplays appended as log records arrive."""
+    return streams.stream_songplays(spark, _landed(spark, data_dir, "listen_log"),
+                                    Inputs(spark, data_dir).song_catalog, _stream_paths(spark, "stream_songplays"))
+
+
+def stream_plays_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song plays per event-time minute, live."""
+    return streams.stream_plays_per_minute(spark, _landed(spark, data_dir, "listen_log"),
+                                           _stream_paths(spark, "stream_plays_per_minute"))
+
+
+def stream_hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners and records per event-time hour, live."""
+    return streams.stream_hourly_active_users(spark, _landed(spark, data_dir, "listen_log"),
+                                              _stream_paths(spark, "stream_hourly_active_users"))
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated log deliveries dropped on the fly."""
+    return streams.stream_dedup_events(spark, _landed(spark, data_dir, "listen_log"),
+                                       _stream_paths(spark, "stream_dedup_events"))
+
+
+def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-listener gap sessions, live."""
+    return streams.stream_session_windows(spark, _landed(spark, data_dir, "listen_log"),
+                                          _stream_paths(spark, "stream_session_windows"))
