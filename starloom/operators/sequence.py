@@ -31,25 +31,29 @@ def with_next(
     bucket_ms: int = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Add ``next_<v>`` for each ``v`` in ``values``: that column on the key's next row by
-    ``order`` (whose first column is a millisecond time), null on the key's last row.
+    ``order`` (ascending, nulls last; the first column is a millisecond time), null on the
+    key's last row. A null key groups like any other value.
 
-    Rows with a null key or null time are returned with null next values.
+    Rows with a null time are returned with null next values.
     """
     time_col = order[0]
-    usable = F.col(key).isNotNull() & F.col(time_col).isNotNull()
+    usable = F.col(time_col).isNotNull()
     rows = df.where(usable).withColumn("_bkt", _bucket(time_col, bucket_ms))
-    w = Window.partitionBy(key, "_bkt").orderBy(*[F.col(c).asc() for c in order])
+    sort_terms = []
+    for i, c in enumerate(order):
+        sort_terms += [F.col(c).isNull().alias(f"_s{i}n"), F.col(c).alias(f"_s{i}v")]
+    w = Window.partitionBy(key, "_bkt").orderBy(*[t for i, c in enumerate(order) for t in (F.col(c).isNull(), F.col(c))])
     local = rows.select("*", *[F.lead(v).over(w).alias(f"_ln_{v}") for v in values],
                         F.lead(F.lit(1)).over(w).isNull().alias("_last"))
     # First row of every non-empty bucket, then for each bucket the next bucket's first row.
     firsts = rows.groupBy(key, "_bkt").agg(
-        F.min(F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"_v_{v}") for v in values])).alias("_first")
+        F.min(F.struct(*sort_terms, *[F.col(v).alias(f"_v_{v}") for v in values])).alias("_first")
     )
     wb = Window.partitionBy(key).orderBy("_bkt")
     following = firsts.select(key, "_bkt", F.lead("_first").over(wb).alias("_nf"))
-    joined = local.join(following, [key, "_bkt"], "left")
+    joined = local.join(following, local[key].eqNullSafe(following[key]) & (local["_bkt"] == following["_bkt"]), "left")
     out = joined.select(
-        *[F.col(c) for c in df.columns],
+        *[local[c] for c in df.columns],
         *[
             F.when(F.col("_last"), F.col(f"_nf._v_{v}")).otherwise(F.col(f"_ln_{v}")).alias(f"next_{v}")
             for v in values

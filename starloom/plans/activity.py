@@ -21,6 +21,9 @@ CHURN_PAGE = "Cancellation Confirmation"
 SESSION_GAP_MS = 1_800_000
 SKIP_WINDOW_MS = 30_000
 HOUR_MS = 3_600_000
+# Order of records within a session: time, then position; ties broken by what was played so
+# that results never depend on how equal records happen to be arranged.
+SKIP_ORDER = ["ts", "itemInSession", "page", "song", "artist"]
 
 
 def _known_user() -> F.Column:
@@ -165,7 +168,7 @@ def skip_rate_by_song(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFr
     session's next record, and their share."""
     rows = dedupe_log_records(log).where(F.col("ts").isNotNull())
     seq = with_next(rows.select("sessionId", "ts", "itemInSession", "page", "song", "artist"),
-                    "sessionId", ["ts", "itemInSession"], ["ts"])
+                    "sessionId", SKIP_ORDER, ["ts"])
     plays = seq.where(F.col("page") == F.lit(SONG_PAGE))
     skipped = F.col("next_ts").isNotNull() & (F.col("next_ts") - F.col("ts") < F.lit(window_ms))
     per_song = plays.groupBy("song", "artist").agg(
@@ -177,8 +180,8 @@ def skip_rate_by_song(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFr
 def skip_rate_by_user(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFrame:
     """Per known listener: share of their song plays skipped (see skip_rate_by_song)."""
     rows = dedupe_log_records(log).where(F.col("ts").isNotNull())
-    seq = with_next(rows.select("sessionId", "ts", "itemInSession", "page", "userId"),
-                    "sessionId", ["ts", "itemInSession"], ["ts"])
+    seq = with_next(rows.select("sessionId", "ts", "itemInSession", "page", "song", "artist", "userId"),
+                    "sessionId", SKIP_ORDER, ["ts"])
     plays = seq.where((F.col("page") == F.lit(SONG_PAGE)) & _known_user())
     skipped = F.col("next_ts").isNotNull() & (F.col("next_ts") - F.col("ts") < F.lit(window_ms))
     return plays.groupBy(F.col("userId").alias("user_id")).agg(
@@ -191,7 +194,7 @@ def level_transitions(log: DataFrame) -> DataFrame:
     paid_to_free, with how many listeners made each."""
     rows = dedupe_log_records(log).where(F.col("ts").isNotNull() & _known_user())
     seq = with_next(rows.select("userId", "ts", "sessionId", "itemInSession", "level"),
-                    "userId", ["ts", "sessionId", "itemInSession"], ["level"])
+                    "userId", ["ts", "sessionId", "itemInSession", "level"], ["level"])
     kind = (
         F.when((F.col("level") == "free") & (F.col("next_level") == "paid"), F.lit("free_to_paid"))
         .when((F.col("level") == "paid") & (F.col("next_level") == "free"), F.lit("paid_to_free"))
