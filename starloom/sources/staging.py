@@ -134,13 +134,16 @@ def check_records(
         where = F.when(prior_reason.isNull(), where)
 
     raw = F.struct(*[F.col(c.name) for c in spec.columns])
-    return df.select(
-        *[F.col(p) for p in passthrough],
+    row = F.struct(
         *[typed[c.name].value.alias(c.name) for c in spec.columns],
         reason.alias(REASON_COL),
         where.alias(REASON_COLUMN_COL),
         raw.alias(RAW_COL),
     )
+    # The checked row is produced by a one-row generator. A filter on its reason then stays
+    # above the generator instead of being pushed down with every rule (and the parse
+    # behind them) copied into the filter condition, so each row is checked once.
+    return df.select(*[F.col(p) for p in passthrough], F.inline(F.array(row)))
 
 
 def accepted_rows(checked: DataFrame, spec: TableSpec, key_offset: int | Column = 0) -> DataFrame:
