@@ -30,6 +30,7 @@ from starloom.plans.warehouse import (
     qualified,
     replicate_dimension,
 )
+from starloom.session import shared_dir
 from starloom.sources.staging import Staged, stage_table
 from starloom.specs import (
     ALL_SPECS,
@@ -91,20 +92,29 @@ def stage_parsed(spark: SparkSession, database: str, listen_log: DataFrame, song
 
 def populate_star(spark: SparkSession, database: str) -> DataFrame:
     """Build users, songs, artists and time, then songplays, from the staging tables and
-    append them; report rows added per table."""
+    append them; report rows added per table.
+
+    The songs and artists are checkpointed, appended, and then the fact is matched against
+    exactly those written rows, so a second run into non-empty tables adds the same rows
+    again rather than matching against every earlier copy.
+    """
     ensure_tables(spark, database, [USERS, SONGS, ARTISTS, TIME, SONGPLAYS])
     events = spark.table(qualified(database, STAGING_EVENTS))
     staged_songs = spark.table(qualified(database, STAGING_SONGS))
+    shared_dir(spark)
+    songs = star.build_songs(staged_songs).checkpoint(eager=True)
+    artists = star.build_artists(staged_songs).checkpoint(eager=True)
     added = {
         USERS.name: append_rows(star.build_users(events), database, USERS),
-        SONGS.name: append_rows(star.build_songs(staged_songs), database, SONGS),
-        ARTISTS.name: append_rows(star.build_artists(staged_songs), database, ARTISTS),
+        SONGS.name: append_rows(songs, database, SONGS),
+        ARTISTS.name: append_rows(artists, database, ARTISTS),
         TIME.name: append_rows(star.build_time(events), database, TIME),
     }
-    songs = replicate_dimension(spark.table(qualified(database, SONGS)), added[SONGS.name])
-    artists = replicate_dimension(spark.table(qualified(database, ARTISTS)), added[ARTISTS.name])
+    catalogue = star.song_catalogue(
+        replicate_dimension(songs, added[SONGS.name]), replicate_dimension(artists, added[ARTISTS.name])
+    )
     offset = max_key(spark, database, SONGPLAYS, "songplay_id") + 1
-    facts = star.build_songplays(events, star.song_catalogue(songs, artists), id_offset=offset)
+    facts = star.build_songplays(events, catalogue, id_offset=offset)
     added[SONGPLAYS.name] = append_rows(facts, database, SONGPLAYS)
     return spark.createDataFrame(list(added.items()), "table_name string, rows_added bigint")
 
