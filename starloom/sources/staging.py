@@ -114,36 +114,55 @@ def check_records(
         is_text = isinstance(fields[c.name], StringType)
         typed[c.name] = _type_column(F.col(c.name), c, is_text, c.name in spec.required)
 
-    by_rule = {
-        "missing_required": [(n, t.missing) for n, t in typed.items()],
-        "not_a_number": [(n, t.not_a_number) for n, t in typed.items()],
-        "out_of_range": [(n, t.out_of_range) for n, t in typed.items()],
-        "too_wide": [(n, t.too_wide) for n, t in typed.items()],
-    }
+    # Each rule flag is computed once, as its own column; only rules that can fire are kept.
+    rules = ("missing_required", "not_a_number", "out_of_range", "too_wide")
+    flag_cols: dict[str, list[tuple[str, str]]] = {r: [] for r in rules}
+    first = [F.col(p) for p in passthrough]
+    for name, t in typed.items():
+        first.append(t.value.alias(f"_v_{name}"))
+        for rule, flag in zip(rules, (t.missing, t.not_a_number, t.out_of_range, t.too_wide)):
+            if _is_false(flag):
+                continue
+            col_name = f"_f_{rule}_{name}"
+            first.append(flag.alias(col_name))
+            flag_cols[rule].append((name, col_name))
+    first.append(F.struct(*[F.col(c.name) for c in spec.columns]).alias(RAW_COL))
+    if prior_reason is not None:
+        first.append(prior_reason.alias("_prior"))
+    flagged = df.select(*first)
+
     reason = None
     where = None
-    for rule, flags in by_rule.items():
+    for rule in rules:
+        if not flag_cols[rule]:
+            continue
         any_flag = None
-        for _, f in flags:
-            any_flag = f if any_flag is None else (any_flag | f)
+        for _, cn in flag_cols[rule]:
+            any_flag = F.col(cn) if any_flag is None else (any_flag | F.col(cn))
+        col_of_rule = _first_flagged([(n, F.col(cn)) for n, cn in flag_cols[rule]])
         reason = F.when(any_flag, F.lit(rule)) if reason is None else reason.when(any_flag, F.lit(rule))
-        col_of_rule = _first_flagged(flags)
         where = F.when(any_flag, col_of_rule) if where is None else where.when(any_flag, col_of_rule)
+    if reason is None:
+        reason = F.lit(None).cast("string")
+        where = F.lit(None).cast("string")
     if prior_reason is not None:
-        reason = F.coalesce(prior_reason, reason)
-        where = F.when(prior_reason.isNull(), where)
+        reason = F.coalesce(F.col("_prior"), reason)
+        where = F.when(F.col("_prior").isNull(), where)
 
-    raw = F.struct(*[F.col(c.name) for c in spec.columns])
     row = F.struct(
-        *[typed[c.name].value.alias(c.name) for c in spec.columns],
+        *[F.col(f"_v_{c.name}").alias(c.name) for c in spec.columns],
         reason.alias(REASON_COL),
         where.alias(REASON_COLUMN_COL),
-        raw.alias(RAW_COL),
+        F.col(RAW_COL),
     )
     # The checked row is produced by a one-row generator. A filter on its reason then stays
     # above the generator instead of being pushed down with every rule (and the parse
     # behind them) copied into the filter condition, so each row is checked once.
-    return df.select(*[F.col(p) for p in passthrough], F.inline(F.array(row)))
+    return flagged.select(*[F.col(p) for p in passthrough], F.inline(F.array(row)))
+
+
+def _is_false(c: Column) -> bool:
+    return str(c) == str(F.lit(False))
 
 
 def accepted_rows(checked: DataFrame, spec: TableSpec, key_offset: int | Column = 0) -> DataFrame:
