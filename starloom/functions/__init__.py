@@ -11,6 +11,7 @@ from starloom.functions.time import (
     extract_week,
     extract_weekday,
     extract_year,
+    hour_start,
     utc_date,
     week_start,
 )
@@ -31,5 +32,6 @@ __all__ = [
     "state_codes",
     "truncate_whole",
     "utc_date",
+    "hour_start",
     "week_start",
 ]

@@ -68,4 +68,12 @@ def utc_date(ms: Column | str) -> Column:
 
 def week_start(ms: Column | str) -> Column:
     """Monday (ISO week start) on or before the epoch plus ``ms`` milliseconds, as a date."""
-    return F.date_trunc("week", epoch_millis_to_timestamp(ms)).cast("date")
+    day = utc_date(ms)
+    # dayofweek: 1 Sunday .. 7 Saturday; days since Monday = (dayofweek + 5) % 7.
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def hour_start(ms: Column | str) -> Column:
+    """The epoch plus ``ms`` milliseconds truncated to the whole hour, without a zone."""
+    m = _col(ms).cast("bigint")
+    return epoch_millis_to_timestamp(F.floor(m / F.lit(3_600_000)) * F.lit(3_600_000))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.time import epoch_millis_to_timestamp
+from starloom.functions.time import epoch_millis_to_timestamp, hour_start
 from starloom.operators.sequence import gap_sessions
 from starloom.plans import star
 from starloom.plans.loads import load_staging_events
@@ -109,7 +109,7 @@ def stream_hourly_active_users(spark: SparkSession, log: DataFrame, paths: Strea
     """Distinct known listeners and records per event-time hour. The stream keeps one
     counter per (hour, listener), so distinct counts stay exact whatever arrives late."""
     rows = log.where(F.col("ts").isNotNull()).select(
-        F.date_trunc("hour", epoch_millis_to_timestamp("ts")).alias("hour_start"),
+        hour_start("ts").alias("hour_start"),
         F.when(F.col("userId").isNotNull() & (F.col("userId") != ""), F.col("userId")).alias("listener"),
     )
     per_listener = rows.groupBy("hour_start", "listener").agg(F.count(F.lit(1)).alias("events"))

@@ -202,3 +202,19 @@ def test_first_per_key_ignores_order_and_partitioning(spark):
     shuffled = events.repartition(3, "ts").sortWithinPartitions(F.rand(5))
     doubled = shuffled.unionByName(events)
     assert rows_of_spark(star.build_users(doubled), ["user_id", "first_name", "last_name", "gender", "level"]) == base
+
+
+def test_week_and_hour_starts_are_zone_independent(spark):
+    from starloom.functions.time import hour_start, week_start
+
+    ts = spark.createDataFrame([(1546214399999,), (1764549521154,), (0,), (-1,)], "ts bigint")
+    cols = [week_start("ts").alias("w"), hour_start("ts").alias("h")]
+    utc = [tuple(r) for r in ts.select(*cols).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [tuple(r) for r in ts.select(*cols).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
+    assert str(utc[0][0]) == "2018-12-24" and str(utc[0][1]) == "2018-12-30 23:00:00"
+    assert str(utc[3][0]) == "1969-12-29" and str(utc[3][1]) == "1969-12-31 23:00:00"

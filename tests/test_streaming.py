@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of_spark
-from starloom.functions.time import epoch_millis_to_timestamp
+from starloom.functions.time import epoch_millis_to_timestamp, hour_start
 from starloom.plans import activity, jobs
 from starloom.plans.inputs import Inputs
 from starloom.plans.loads import load_staging_events
@@ -72,7 +72,7 @@ def test_stream_plays_per_minute(spark):
     log = Inputs(spark, data_dir(FOLDER)).listen_log
     want = (
         log.where((F.col("page") == "NextSong") & F.col("ts").isNotNull())
-        .groupBy(F.date_trunc("minute", epoch_millis_to_timestamp("ts")).alias("window_start"))
+        .groupBy(epoch_millis_to_timestamp(F.floor(F.col("ts") / 60000) * 60000).alias("window_start"))
         .agg(F.count(F.lit(1)).alias("plays"))
     )
     _same(out, want, ["window_start", "plays"])
@@ -84,7 +84,7 @@ def test_stream_hourly_active_users(spark):
     known = F.when(F.col("userId") != "", F.col("userId"))
     want = (
         log.where(F.col("ts").isNotNull())
-        .groupBy(F.date_trunc("hour", epoch_millis_to_timestamp("ts")).alias("hour_start"))
+        .groupBy(hour_start("ts").alias("hour_start"))
         .agg(F.countDistinct(known).alias("active_users"), F.count(F.lit(1)).alias("events"))
     )
     _same(out, want, ["hour_start", "active_users", "events"])
