@@ -70,6 +70,12 @@ SELECT song, artist, count(*) AS plays,
        count(*) FILTER (WHERE next_ts IS NOT NULL AND next_ts - ts < 30000) AS skips,
        count(*) FILTER (WHERE next_ts IS NOT NULL AND next_ts - ts < 30000) / count(*) AS skip_rate
 FROM r WHERE page = 'NextSong' GROUP BY 1, 2"""
+SKIP_RATE_BY_USER_SQL = f"""
+WITH r AS (SELECT *, lead(ts) OVER (PARTITION BY sessionId ORDER BY ts, itemInSession, page, song, artist) AS next_ts
+           FROM {DEDUPED_LOG} WHERE ts IS NOT NULL)
+SELECT userId AS user_id, avg(CASE WHEN next_ts IS NOT NULL AND next_ts - ts < 30000 THEN 1.0 ELSE 0.0 END)
+         AS skip_share
+FROM r WHERE page = 'NextSong' AND {KNOWN_USER} GROUP BY 1"""
 LEVEL_TRANSITIONS_SQL = f"""
 WITH r AS (SELECT userId, level,
                   lead(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, level) AS next_level

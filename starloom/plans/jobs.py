@@ -13,7 +13,7 @@ from starloom.operators import quality
 from starloom.operators.sketches import heavy_hitters, sample_rows
 from starloom.plans import activity, analytics, catalogue, listeners, loads, pipeline, star
 from starloom.plans.inputs import Inputs
-from starloom.plans.warehouse import append_rows, create_tables, qualified
+from starloom.plans.warehouse import append_quarantine, append_rows, create_tables, qualified
 from starloom.session import new_database, new_run_dir
 from starloom.sources.staging import Staged
 from starloom.streaming import batches
@@ -44,7 +44,7 @@ def store_staged(spark: SparkSession, staged: Staged, purpose: str) -> DataFrame
     db = new_database(spark, purpose)
     create_tables(spark, db, [staged.spec])
     append_rows(staged.accepted(), db, staged.spec)
-    staged.rejected().write.saveAsTable(qualified(db, f"{staged.spec.name}_quarantine"))
+    append_quarantine(staged.rejected(), db, f"{staged.spec.name}_quarantine")
     return spark.table(qualified(db, staged.spec))
 
 
@@ -546,3 +546,8 @@ def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-listener gap sessions, live."""
     return streams.stream_session_windows(spark, _landed(spark, data_dir, "listen_log"),
                                           _stream_paths(spark, "stream_session_windows"))
+
+
+def skip_rate_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each listener's song plays followed within 30 seconds by the next record."""
+    return activity.skip_rate_by_user(Inputs(spark, data_dir).listen_log)

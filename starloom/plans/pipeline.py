@@ -6,31 +6,36 @@ are written before the fact, and the fact is matched against the *written* songs
 artists, read back from their tables. Row counts come from the writes themselves.
 
 ``incremental_refresh`` processes only log files it has not processed before. Each batch
-writes into its own ``batch_id`` partition with a dynamic partition overwrite, and the
-batch's files are recorded only after every table is written, so a stopped batch is simply
-redone: its partitions are overwritten, never appended twice.
+appends its rows as a new (``batch_id``, ``attempt``) partition and commits by appending
+its files to a manifest, last; readers see committed attempts only. A stopped batch is
+redone as a fresh attempt: nothing is overwritten and nothing counts twice.
+
+Tables are external, each in a folder made for it, so resetting the schema removes
+catalog entries and never deletes files written by an earlier run.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.relational import first_per_key
 from starloom.plans import star
 from starloom.plans.loads import load_staging_events, load_staging_songs
 from starloom.plans.warehouse import (
+    append_quarantine,
     append_rows,
     conform,
     create_tables,
+    drop_table_entry,
     drop_tables,
     max_key,
     qualified,
     replicate_dimension,
 )
-from starloom.session import shared_dir
+from starloom.session import new_run_dir, shared_dir
 from starloom.sources.staging import Staged, stage_table
 from starloom.specs import (
     ALL_SPECS,
@@ -62,10 +67,8 @@ def _append_staged(spark: SparkSession, database: str, staged: Staged) -> tuple[
     spec = staged.spec
     offset = max_key(spark, database, spec, spec.generated_key) + 1
     loaded = append_rows(staged.accepted(offset), database, spec)
-    obs = Observation(f"quarantine_{spec.name}")
-    rejected = staged.rejected().observe(obs, F.count(F.lit(1)).alias("rows"))
-    rejected.write.mode("append").saveAsTable(qualified(database, f"{spec.name}_quarantine"))
-    return loaded, int(obs.get["rows"])
+    rejected = append_quarantine(staged.rejected(), database, f"{spec.name}_quarantine")
+    return loaded, rejected
 
 
 def load_staging(spark: SparkSession, database: str, log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ def full_refresh(spark: SparkSession, database: str, log_lines: DataFrame, song_
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     drop_tables(spark, database, ALL_SPECS)
     for quarantine in (STAGING_EVENTS, STAGING_SONGS):
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, quarantine.name + '_quarantine')}")
+        drop_table_entry(spark, database, quarantine.name + "_quarantine")
     create_tables(spark, database, ALL_SPECS)
     load_staging(spark, database, log_lines, song_files)
     populate_star(spark, database)
@@ -141,19 +144,26 @@ def full_refresh(spark: SparkSession, database: str, log_lines: DataFrame, song_
 # Incremental refresh -----------------------------------------------------------------------
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 MANIFEST = "processed_files"
 
 
-def _incremental_ddl(spark: SparkSession, database: str, spec: TableSpec) -> None:
+def _incremental_ddl(spark: SparkSession, database: str, spec: TableSpec, root: str) -> None:
     if _exists(spark, database, spec.name):
         return
     lead = [f"`{spec.generated_key}` BIGINT"] if spec.generated_key else []
-    cols = ", ".join(lead + [f"`{c.name}` {c.sql_type.upper()}" for c in spec.columns] + [f"`{BATCH}` BIGINT"])
-    spark.sql(f"CREATE TABLE {qualified(database, spec)} ({cols}) USING parquet PARTITIONED BY ({BATCH})")
+    cols = ", ".join(
+        lead + [f"`{c.name}` {c.sql_type.upper()}" for c in spec.columns] + [f"`{BATCH}` BIGINT", f"`{ATTEMPT}` STRING"]
+    )
+    spark.sql(
+        f"CREATE TABLE {qualified(database, spec)} ({cols}) USING parquet PARTITIONED BY ({BATCH}, {ATTEMPT}) "
+        f"LOCATION '{root}/{spec.name}'"
+    )
 
 
-def _overwrite_batch(df: DataFrame, database: str, spec: TableSpec, batch: int) -> None:
-    """Replace the batch's partition (and nothing else) with ``df``."""
+def _write_attempt(df: DataFrame, database: str, spec: TableSpec, batch: int, attempt: str) -> None:
+    """Add the rows as the (batch, attempt) partition. Nothing is overwritten: an attempt
+    that never commits is simply never read."""
     data = conform(df, spec)
     if spec.sort_by:
         data = data.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in spec.sort_by])
@@ -161,16 +171,24 @@ def _overwrite_batch(df: DataFrame, database: str, spec: TableSpec, batch: int)
     data.createOrReplaceTempView(view)
     try:
         df.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {qualified(database, spec)} PARTITION ({BATCH}={int(batch)}) SELECT * FROM {view}"
+            f"INSERT INTO {qualified(database, spec)} PARTITION ({BATCH}={int(batch)}, {ATTEMPT}='{attempt}') "
+            f"SELECT * FROM {view}"
         )
     finally:
         df.sparkSession.catalog.dropTempView(view)
 
 
 def _committed(spark: SparkSession, database: str) -> DataFrame:
+    """Files processed so far, with the batch and the attempt that committed them."""
     return spark.table(qualified(database, MANIFEST))
 
 
+def _committed_rows(spark: SparkSession, database: str, spec: TableSpec) -> DataFrame:
+    """Rows of committed attempts only."""
+    done = _committed(spark, database).select(BATCH, ATTEMPT).distinct()
+    return spark.table(qualified(database, spec)).join(done, [BATCH, ATTEMPT], "left_semi")
+
+
 def incremental_refresh(
     spark: SparkSession,
     database: str,
@@ -182,17 +200,28 @@ def incremental_refresh(
 
     The catalogue is staged into songs and artists once, by the first batch. Users are
     kept as a full snapshot per batch: the previous snapshot and the batch's candidates
-    reduced by the first-row rule. Time and songplays get the batch's rows only.
+    reduced by the first-row rule. Time and songplays get the batch's rows only. The
+    batch counts as done when its files are appended to the manifest, which happens last;
+    a stopped batch leaves only rows of an uncommitted attempt, which readers ignore.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    root = None
     for spec in (USERS, SONGS, ARTISTS, TIME, SONGPLAYS):
-        _incremental_ddl(spark, database, spec)
+        if not _exists(spark, database, spec.name):
+            root = root or new_run_dir(spark, f"incremental_{database}")
+            _incremental_ddl(spark, database, spec, root)
     if not _exists(spark, database, MANIFEST):
-        spark.sql(f"CREATE TABLE {qualified(database, MANIFEST)} (src_file STRING, {BATCH} BIGINT) USING parquet")
+        root = root or new_run_dir(spark, f"incremental_{database}")
+        spark.sql(
+            f"CREATE TABLE {qualified(database, MANIFEST)} (src_file STRING, {BATCH} BIGINT, {ATTEMPT} STRING) "
+            f"USING parquet LOCATION '{root}/{MANIFEST}'"
+        )
 
     done = _committed(spark, database)
-    last = done.agg(F.max(BATCH)).first()[0]
-    batch = 0 if last is None else int(last) + 1
+    last_row = done.groupBy(BATCH, ATTEMPT).count().orderBy(F.col(BATCH).desc()).limit(1).collect()
+    last = None if not last_row else (int(last_row[0][BATCH]), last_row[0][ATTEMPT])
+    batch = 0 if last is None else last[0] + 1
+    attempt = uuid.uuid4().hex
     new_files = listen_log.select("src_file").distinct().join(done.select("src_file"), "src_file", "left_anti")
     if max_files is not None:
         new_files = new_files.orderBy("src_file").limit(max_files)
@@ -206,29 +235,33 @@ def incremental_refresh(
 
     if last is None:
         staged_songs = stage_table(song_catalog, STAGING_SONGS).accepted()
-        _overwrite_batch(star.build_songs(staged_songs), database, SONGS, batch)
-        _overwrite_batch(star.build_artists(staged_songs), database, ARTISTS, batch)
+        _write_attempt(star.build_songs(staged_songs), database, SONGS, batch, attempt)
+        _write_attempt(star.build_artists(staged_songs), database, ARTISTS, batch, attempt)
+        songs_now = spark.table(qualified(database, SONGS)).where(F.col(ATTEMPT) == attempt)
+        artists_now = spark.table(qualified(database, ARTISTS)).where(F.col(ATTEMPT) == attempt)
+    else:
+        songs_now = _committed_rows(spark, database, SONGS)
+        artists_now = _committed_rows(spark, database, ARTISTS)
 
     candidates = star.build_users(events)
     if last is not None:
-        previous = spark.table(qualified(database, USERS)).where(F.col(BATCH) == F.lit(int(last))).drop(BATCH)
-        candidates = candidates.unionByName(previous)
-    snapshot = first_per_key(candidates, ["user_id"], star.USER_ORDER).checkpoint(eager=True)
-    _overwrite_batch(snapshot, database, USERS, batch)
-
-    _overwrite_batch(star.build_time(events), database, TIME, batch)
-    songs = spark.table(qualified(database, SONGS)).drop(BATCH)
-    artists = spark.table(qualified(database, ARTISTS)).drop(BATCH)
+        previous = _committed_rows(spark, database, USERS).where(F.col(BATCH) == F.lit(last[0]))
+        candidates = candidates.unionByName(previous.drop(BATCH, ATTEMPT))
+    snapshot = first_per_key(candidates, ["user_id"], star.USER_ORDER)
+    _write_attempt(snapshot, database, USERS, batch, attempt)
+
+    _write_attempt(star.build_time(events), database, TIME, batch, attempt)
+    catalogue = star.song_catalogue(songs_now.drop(BATCH, ATTEMPT), artists_now.drop(BATCH, ATTEMPT))
     # Ids of a batch live in their own range: 13 bits of batch, then the per-batch id.
     offset = F.lit(batch).cast("bigint") * F.lit(1 << 50)
-    facts = star.build_songplays(events, star.song_catalogue(songs, artists))
+    facts = star.build_songplays(events, catalogue)
     facts = facts.withColumn("songplay_id", F.col("songplay_id") + offset)
-    _overwrite_batch(facts, database, SONGPLAYS, batch)
+    _write_attempt(facts, database, SONGPLAYS, batch, attempt)
 
     # Commit last: only now does the batch count as done.
-    new_files.withColumn(BATCH, F.lit(batch).cast("bigint")).write.insertInto(qualified(database, MANIFEST))
-    if last is not None:
-        spark.sql(f"ALTER TABLE {qualified(database, USERS)} DROP IF EXISTS PARTITION ({BATCH}={int(last)})")
+    new_files.select(
+        "src_file", F.lit(batch).cast("bigint").alias(BATCH), F.lit(attempt).alias(ATTEMPT)
+    ).write.insertInto(qualified(database, MANIFEST))
     return n_files
 
 
@@ -238,10 +271,8 @@ def incremental_counts(spark: SparkSession, database: str) -> DataFrame:
     last = done.agg(F.max(BATCH)).first()[0]
     rows = []
     for spec in (USERS, SONGS, ARTISTS, TIME, SONGPLAYS):
-        t = spark.table(qualified(database, spec))
+        t = _committed_rows(spark, database, spec)
         if spec is USERS:
             t = t.where(F.col(BATCH) == F.lit(-1 if last is None else int(last)))
-        else:
-            t = t.join(done.select(BATCH).distinct(), BATCH, "left_semi")
         rows.append((spec.name, t.count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

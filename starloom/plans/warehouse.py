@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import new_run_dir
 from starloom.specs import ALL_SPECS, TableSpec
 
 
@@ -27,23 +28,62 @@ def default_buckets(spark: SparkSession) -> int:
 
 
 def create_tables(
-    spark: SparkSession, database: str, specs: Sequence[TableSpec] = ALL_SPECS, buckets: int | None = None
+    spark: SparkSession,
+    database: str,
+    specs: Sequence[TableSpec] = ALL_SPECS,
+    buckets: int | None = None,
+    location_root: str | None = None,
 ) -> None:
-    """Create empty tables in spec order (staging, dimensions, then the fact)."""
+    """Create empty tables in spec order (staging, dimensions, then the fact).
+
+    Each table's files live in a new folder under ``location_root`` (by default a new
+    folder under the shared folder), so the catalog entry can later be dropped without
+    deleting data that an earlier run wrote.
+    """
     n = buckets or default_buckets(spark)
+    root = location_root or new_run_dir(spark, f"tables_{database}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for spec in specs:
         layout = ""
         if spec.distribute_by:
             sort = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
             layout = f" CLUSTERED BY ({', '.join(spec.distribute_by)}){sort} INTO {n} BUCKETS"
-        spark.sql(f"CREATE TABLE {qualified(database, spec)} ({spec.ddl()}) USING parquet{layout}")
+        spark.sql(
+            f"CREATE TABLE {qualified(database, spec)} ({spec.ddl()}) USING parquet{layout} "
+            f"LOCATION '{root}/{spec.name}'"
+        )
 
 
 def drop_tables(spark: SparkSession, database: str, specs: Sequence[TableSpec] = ALL_SPECS) -> None:
-    """Drop the tables if present, the fact before the dimensions it references."""
+    """Remove the tables from the catalog if present, the fact before the dimensions.
+
+    Tables made here are external, so their files stay where they are; a managed table
+    (whose files the drop would delete) is refused.
+    """
     for spec in reversed(list(specs)):
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, spec)}")
+        drop_table_entry(spark, database, spec.name)
+
+
+def drop_table_entry(spark: SparkSession, database: str, name: str) -> None:
+    """Drop an external table's catalog entry, leaving its files."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return
+    kind = spark.catalog.getTable(f"{database}.{name}").tableType
+    if kind != "EXTERNAL":
+        raise RuntimeError(f"{database}.{name} is a {kind} table; dropping it would delete its files")
+    spark.sql(f"DROP TABLE {qualified(database, name)}")
+
+
+def append_quarantine(df: DataFrame, database: str, name: str) -> int:
+    """Append rejected rows to an external quarantine table; returns how many."""
+    spark = df.sparkSession
+    obs = Observation(f"quarantine_{name}")
+    data = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = data.write.mode("append")
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        writer = writer.option("path", new_run_dir(spark, f"quarantine_{name}"))
+    writer.saveAsTable(qualified(database, name))
+    return int(obs.get["rows"])
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

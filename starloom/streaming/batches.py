@@ -1,42 +1,73 @@
 """Exactly-once micro-batch output.
 
 A streaming query's checkpoint records which input files each micro-batch read and which
-batches finished. Each batch writes its output to its own folder ``batch_id=<n>`` with
-overwrite, so a batch that is rerun after a stop replaces its partial output instead of
-adding to it, and readers see each batch once.
+batches finished. Each batch writes its output to a new attempt folder and commits it with
+a marker; a batch rerun after a stop commits a second, identical attempt, and readers take
+one committed attempt per batch, so each batch is seen once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
 
 
 class BatchStore:
-    """Per-batch Parquet folders under ``root``; readable as one table with ``batch_id``."""
+    """Per-batch Parquet output under ``root``, readable as one table with ``batch_id``.
+
+    Every write goes to a new attempt folder, ``data/batch_id=<n>/attempt=<id>``, and is
+    then committed by appending a marker row to ``commits``. Readers take one committed
+    attempt per batch. Nothing is ever overwritten or deleted: a batch rerun after a stop
+    writes a fresh attempt, and an attempt that never committed is never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        # An empty batch -1 makes the folder readable before the first real batch lands.
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.root}/{BATCH_COL}=-1")
+        self._commit_schema = StructType(
+            [StructField(BATCH_COL, LongType()), StructField(ATTEMPT_COL, StringType())]
+        )
+        # Appending nothing makes both folders exist without touching earlier output.
+        spark.createDataFrame([], self._commit_schema).write.mode("append").parquet(self._commits)
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{self._data}/{BATCH_COL}=-1/{ATTEMPT_COL}=none")
+
+    @property
+    def _data(self) -> str:
+        return f"{self.root}/data"
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/commits"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/{BATCH_COL}={int(batch_id)}")
+        attempt = uuid.uuid4().hex
+        df.select(*self.schema.fieldNames()).write.parquet(
+            f"{self._data}/{BATCH_COL}={int(batch_id)}/{ATTEMPT_COL}={attempt}"
+        )
+        self.spark.createDataFrame([(int(batch_id), attempt)], self._commit_schema).write.mode("append").parquet(
+            self._commits
+        )
 
     def read(self, before: int | None = None) -> DataFrame:
-        full = StructType(list(self.schema.fields) + [StructField(BATCH_COL, LongType())])
-        df = self.spark.read.schema(full).parquet(self.root)
-        df = df.where(F.col(BATCH_COL) >= 0)
+        full = StructType(
+            list(self.schema.fields) + [StructField(BATCH_COL, LongType()), StructField(ATTEMPT_COL, StringType())]
+        )
+        commits = self.spark.read.schema(self._commit_schema).parquet(self._commits)
+        chosen = commits.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
+        df = self.spark.read.schema(full).parquet(self._data).where(F.col(BATCH_COL) >= 0)
         if before is not None:
             df = df.where(F.col(BATCH_COL) < F.lit(int(before)))
-        return df
+            chosen = chosen.where(F.col(BATCH_COL) < F.lit(int(before)))
+        return df.join(F.broadcast(chosen), [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
 
 
 def file_stream(

@@ -24,6 +24,7 @@ CASES = [
     ("sessionize_by_gap", A.SESSIONIZE_BY_GAP_SQL),
     ("skip_rate_by_song", A.SKIP_RATE_BY_SONG_SQL),
     ("level_transitions", A.LEVEL_TRANSITIONS_SQL),
+    ("skip_rate_by_user", A.SKIP_RATE_BY_USER_SQL),
     ("churned_users", A.CHURNED_USERS_SQL),
     ("registration_cohort_retention", A.REGISTRATION_COHORT_RETENTION_SQL),
     ("peak_concurrent_sessions", A.PEAK_CONCURRENT_SESSIONS_SQL),
