@@ -218,3 +218,27 @@ def test_week_and_hour_starts_are_zone_independent(spark):
     assert utc == other
     assert str(utc[0][0]) == "2018-12-24" and str(utc[0][1]) == "2018-12-30 23:00:00"
     assert str(utc[3][0]) == "1969-12-29" and str(utc[3][1]) == "1969-12-31 23:00:00"
+
+
+def test_incremental_refresh_ignores_a_stopped_attempt(spark):
+    from starloom.plans import pipeline
+    from starloom.session import new_database
+    from starloom.specs import SONGPLAYS, TIME
+
+    d = Inputs(spark, data_dir("sf0.001"))
+    db = new_database(spark, "resume")
+    assert pipeline.incremental_refresh(spark, db, d.listen_log, d.song_catalog, max_files=100) > 0
+    # A run that stopped midway: rows of batch 1 written under an attempt never committed.
+    events = Inputs(spark, data_dir("sf0.001")).staged_events
+    pipeline._write_attempt(star.build_time(events), db, TIME, 1, "stopped")
+    pipeline._write_attempt(
+        star.build_songplays(events, Inputs(spark, data_dir("sf0.001")).catalogue), db, SONGPLAYS, 1, "stopped"
+    )
+    while pipeline.incremental_refresh(spark, db, d.listen_log, d.song_catalog, max_files=100):
+        pass
+    got = {r["table_name"]: r["row_count"] for r in pipeline.incremental_counts(spark, db).collect()}
+    want = {
+        "users": d.users.count(), "songs": d.songs.count(), "artists": d.artists.count(),
+        "time": star.build_time(d.staged_events).count(), "songplays": d.songplays.count(),
+    }
+    assert got == want
