@@ -32,68 +32,71 @@ DECIMAL_18_MAX = 10**18 - 1
 
 @dataclass
 class _Typed:
-    value: Column
-    missing: Column
-    not_a_number: Column
-    out_of_range: Column
-    too_wide: Column
+    """SQL text of one column's typed value and of its rule flags (None: cannot fire)."""
 
+    value: str
+    missing: str | None
+    not_a_number: str | None
+    out_of_range: str | None
+    too_wide: str | None
 
-def _false() -> Column:
-    return F.lit(False)
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def _type_column(raw: Column, spec_col: SpecColumn, is_text_source: bool, required: bool) -> _Typed:
-    """Typed value and rule flags for one column."""
+
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text`` (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _type_column(name: str, spec_col: SpecColumn, is_text_source: bool, required: bool) -> _Typed:
+    """Typed value and rule flags for one column, as SQL expressions."""
+    raw = _quote(name)
     kind = spec_col.kind
     if kind == "text":
-        value = raw if is_text_source else raw.cast("string")
-        too_wide = F.coalesce(F.octet_length(value) > F.lit(spec_col.width), _false())
-        missing = value.isNull() if required else _false()
-        return _Typed(value, missing, _false(), _false(), too_wide)
+        value = raw if is_text_source else f"CAST({raw} AS STRING)"
+        too_wide = f"coalesce(octet_length({value}) > {spec_col.width}, false)"
+        return _Typed(value, f"({value} IS NULL)" if required else None, None, None, too_wide)
 
     if kind == "digits":
-        text = raw if is_text_source else raw.cast("string")
-        present = text.isNotNull() & (text != F.lit(""))
-        all_digits = text.rlike(r"^[0-9]+$")
-        too_long = F.length(text) > F.lit(spec_col.max_digits)
-        not_a_number = F.coalesce(present & ~all_digits, _false())
-        out_of_range = F.coalesce(present & all_digits & too_long, _false())
-        value = F.when(present & all_digits & ~too_long, text.cast("bigint"))
-        missing = ~present if required else _false()
-        return _Typed(value, missing, not_a_number, out_of_range, _false())
+        text = raw if is_text_source else f"CAST({raw} AS STRING)"
+        present = f"({text} IS NOT NULL AND {text} <> '')"
+        digits = f"({text} RLIKE '^[0-9]+$')"
+        too_long = f"(length({text}) > {spec_col.max_digits})"
+        value = f"CASE WHEN {present} AND {digits} AND NOT {too_long} THEN CAST({text} AS BIGINT) END"
+        return _Typed(
+            value,
+            f"(NOT {present})" if required else None,
+            f"coalesce({present} AND NOT {digits}, false)",
+            f"coalesce({present} AND {digits} AND {too_long}, false)",
+            None,
+        )
 
     # Numbers: text may be blank (treated as null), plain or in exponent notation.
     if is_text_source:
-        cleaned = F.when(F.trim(raw) == F.lit(""), F.lit(None).cast("string")).otherwise(raw)
-        is_number = cleaned.isNull() | cleaned.rlike(NUMBER_PATTERN)
-        whole = cleaned.try_cast("decimal(38,6)").try_cast("bigint")
+        cleaned = f"(CASE WHEN trim({raw}) = '' THEN NULL ELSE {raw} END)"
+        is_number = f"({cleaned} IS NULL OR {cleaned} RLIKE {_sql_string(NUMBER_PATTERN)})"
+        whole = f"try_cast(try_cast({cleaned} AS DECIMAL(38,6)) AS BIGINT)"
     else:
         cleaned = raw
-        is_number = F.lit(True)
-        whole = raw.try_cast("bigint")
-    present = cleaned.isNotNull()
-    not_a_number = F.coalesce(present & ~is_number, _false())
-    overflow = present & is_number & whole.isNull()
+        is_number = "true"
+        whole = f"try_cast({raw} AS BIGINT)"
+    present = f"({cleaned} IS NOT NULL)"
+    not_a_number = f"coalesce({present} AND NOT {is_number}, false)" if is_text_source else None
+    overflow = [f"({present} AND {is_number} AND {whole} IS NULL)"]
     if kind == "whole":
-        overflow = overflow | (F.abs(whole) > F.lit(DECIMAL_18_MAX))
-        value = whole.cast("decimal(18,0)")
-    else:
-        if spec_col.int_range is not None:
-            lo, hi = spec_col.int_range
-            overflow = overflow | (whole < F.lit(lo)) | (whole > F.lit(hi))
-        value = whole.cast(spec_col.sql_type)
-    out_of_range = F.coalesce(overflow, _false())
-    missing = ~present if required else _false()
-    value = F.when(~(not_a_number | out_of_range), value)
-    return _Typed(value, missing, not_a_number, out_of_range, _false())
+        overflow.append(f"(abs({whole}) > {DECIMAL_18_MAX})")
+    elif spec_col.int_range is not None:
+        lo, hi = spec_col.int_range
+        overflow.append(f"({whole} < {lo} OR {whole} > {hi})")
+    out_of_range = f"coalesce({' OR '.join(overflow)}, false)"
+    bad = " OR ".join(x for x in (not_a_number, out_of_range) if x)
+    value = f"CASE WHEN NOT ({bad}) THEN CAST({whole} AS {spec_col.sql_type.upper()}) END"
+    return _Typed(value, f"(NOT {present})" if required else None, not_a_number, out_of_range, None)
 
 
-def _first_flagged(flags: list[tuple[str, Column]]) -> Column:
-    expr = None
-    for name, flag in flags:
-        expr = F.when(flag, F.lit(name)) if expr is None else expr.when(flag, F.lit(name))
-    return expr if expr is not None else F.lit(None).cast("string")
+RULES = ("missing_required", "not_a_number", "out_of_range", "too_wide")
 
 
 def check_records(
@@ -107,62 +110,54 @@ def check_records(
     ``df`` must have a column for every input column of ``spec`` (missing keys as null).
     ``prior_reason`` is an earlier verdict (e.g. from JSON framing) that takes precedence.
     The raw values are kept in a struct so the quarantine can show what arrived.
+
+    The checks are written as SQL expressions and applied with ``selectExpr``: a few
+    calls into the JVM per plan instead of one per expression node.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
-    typed: dict[str, _Typed] = {}
-    for c in spec.columns:
-        is_text = isinstance(fields[c.name], StringType)
-        typed[c.name] = _type_column(F.col(c.name), c, is_text, c.name in spec.required)
+    source = df if prior_reason is None else df.withColumn("_prior", prior_reason)
 
     # Each rule flag is computed once, as its own column; only rules that can fire are kept.
-    rules = ("missing_required", "not_a_number", "out_of_range", "too_wide")
-    flag_cols: dict[str, list[tuple[str, str]]] = {r: [] for r in rules}
-    first = [F.col(p) for p in passthrough]
-    for name, t in typed.items():
-        first.append(t.value.alias(f"_v_{name}"))
-        for rule, flag in zip(rules, (t.missing, t.not_a_number, t.out_of_range, t.too_wide)):
-            if _is_false(flag):
+    first = [_quote(p) for p in passthrough]
+    flag_cols: dict[str, list[tuple[str, str]]] = {r: [] for r in RULES}
+    for c in spec.columns:
+        t = _type_column(c.name, c, isinstance(fields[c.name], StringType), c.name in spec.required)
+        first.append(f"{t.value} AS {_quote('_v_' + c.name)}")
+        for rule, flag in zip(RULES, (t.missing, t.not_a_number, t.out_of_range, t.too_wide)):
+            if flag is None:
                 continue
-            col_name = f"_f_{rule}_{name}"
-            first.append(flag.alias(col_name))
-            flag_cols[rule].append((name, col_name))
-    first.append(F.struct(*[F.col(c.name) for c in spec.columns]).alias(RAW_COL))
+            col_name = f"_f_{rule}_{c.name}"
+            first.append(f"{flag} AS {_quote(col_name)}")
+            flag_cols[rule].append((c.name, col_name))
+    first.append(f"named_struct({', '.join(f'{_sql_string(c.name)}, {_quote(c.name)}' for c in spec.columns)}) AS {RAW_COL}")
     if prior_reason is not None:
-        first.append(prior_reason.alias("_prior"))
-    flagged = df.select(*first)
+        first.append("_prior")
+    flagged = source.selectExpr(*first)
 
-    reason = None
-    where = None
-    for rule in rules:
-        if not flag_cols[rule]:
+    reason_terms, where_terms = [], []
+    for rule in RULES:
+        flags = flag_cols[rule]
+        if not flags:
             continue
-        any_flag = None
-        for _, cn in flag_cols[rule]:
-            any_flag = F.col(cn) if any_flag is None else (any_flag | F.col(cn))
-        col_of_rule = _first_flagged([(n, F.col(cn)) for n, cn in flag_cols[rule]])
-        reason = F.when(any_flag, F.lit(rule)) if reason is None else reason.when(any_flag, F.lit(rule))
-        where = F.when(any_flag, col_of_rule) if where is None else where.when(any_flag, col_of_rule)
-    if reason is None:
-        reason = F.lit(None).cast("string")
-        where = F.lit(None).cast("string")
+        any_flag = " OR ".join(_quote(cn) for _, cn in flags)
+        which = " ".join(f"WHEN {_quote(cn)} THEN {_sql_string(n)}" for n, cn in flags)
+        reason_terms.append(f"WHEN {any_flag} THEN {_sql_string(rule)}")
+        where_terms.append(f"WHEN {any_flag} THEN CASE {which} END")
+    reason = f"CASE {' '.join(reason_terms)} END" if reason_terms else "CAST(NULL AS STRING)"
+    where = f"CASE {' '.join(where_terms)} END" if where_terms else "CAST(NULL AS STRING)"
     if prior_reason is not None:
-        reason = F.coalesce(F.col("_prior"), reason)
-        where = F.when(F.col("_prior").isNull(), where)
-
-    row = F.struct(
-        *[F.col(f"_v_{c.name}").alias(c.name) for c in spec.columns],
-        reason.alias(REASON_COL),
-        where.alias(REASON_COLUMN_COL),
-        F.col(RAW_COL),
+        reason = f"coalesce(_prior, {reason})"
+        where = f"CASE WHEN _prior IS NULL THEN {where} END"
+
+    row = ", ".join(
+        [f"{_sql_string(c.name)}, {_quote('_v_' + c.name)}" for c in spec.columns]
+        + [f"{_sql_string(REASON_COL)}, {reason}", f"{_sql_string(REASON_COLUMN_COL)}, {where}",
+           f"{_sql_string(RAW_COL)}, {RAW_COL}"]
     )
     # The checked row is produced by a one-row generator. A filter on its reason then stays
     # above the generator instead of being pushed down with every rule (and the parse
     # behind them) copied into the filter condition, so each row is checked once.
-    return flagged.select(*[F.col(p) for p in passthrough], F.inline(F.array(row)))
-
-
-def _is_false(c: Column) -> bool:
-    return str(c) == str(F.lit(False))
+    return flagged.selectExpr(*[_quote(p) for p in passthrough], f"inline(array(named_struct({row})))")
 
 
 def accepted_rows(checked: DataFrame, spec: TableSpec, key_offset: int | Column = 0) -> DataFrame:
