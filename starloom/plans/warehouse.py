@@ -107,11 +107,12 @@ def write_sorted(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
-def replicate_dimension(df: DataFrame, row_count: int | None, max_rows: int = 2_000_000) -> DataFrame:
+def replicate_dimension(df: DataFrame, row_count: int | None, max_rows: int = 500_000) -> DataFrame:
     """Mark a dimension for broadcast joins when its known row count is small enough.
 
-    Without a known count, or above the limit, the planner and adaptive execution decide
-    from measured sizes instead.
+    The default limit keeps a broadcast of these dimensions (about 100 bytes a row) near
+    50 MB. Without a known count, or above the limit, the planner and adaptive execution
+    decide from measured sizes instead, falling back to a shuffled join with skew splitting.
     """
     if row_count is not None and row_count <= max_rows:
         return F.broadcast(df)
