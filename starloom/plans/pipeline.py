@@ -3,7 +3,8 @@
 ``load_staging`` appends raw input to the staging tables, ``populate_star`` builds and
 appends the star tables from staging, ``full_refresh`` resets and runs both. Dimensions
 are written before the fact, and the fact is matched against the *written* songs and
-artists, read back from their tables. Row counts come from the writes themselves.
+artists this run wrote. Rows added are counted from table metadata before and after each
+append.
 
 ``incremental_refresh`` processes only log files it has not processed before. Each batch
 appends its rows as a new (``batch_id``, ``attempt``) partition and commits by appending
@@ -63,7 +64,7 @@ def ensure_tables(spark: SparkSession, database: str, specs=ALL_SPECS) -> None:
 
 def _append_staged(spark: SparkSession, database: str, staged: Staged) -> tuple[int, int]:
     """Append accepted rows (keys continuing after the table's largest) and quarantine the
-    rest; returns (loaded, rejected) as observed during the two writes."""
+    rest; returns (loaded, rejected), the rows each of the two appends added."""
     spec = staged.spec
     offset = max_key(spark, database, spec, spec.generated_key) + 1
     loaded = append_rows(staged.accepted(offset), database, spec)

@@ -3,14 +3,15 @@
 Tables are Parquet tables in a catalog database. Fact-like tables with a distribution key
 (``songplays``, ``time``) are bucketed on it and sorted within buckets; dimensions are
 range-partitioned and sorted on their sort key so Parquet min/max statistics skip files.
-Row counts come from an observation attached to the write itself, not a second scan.
+Rows added are the table's row count after the append minus before; Parquet answers those
+counts from file footers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.session import new_run_dir
@@ -74,16 +75,23 @@ def drop_table_entry(spark: SparkSession, database: str, name: str) -> None:
     spark.sql(f"DROP TABLE {qualified(database, name)}")
 
 
+def table_rows(spark: SparkSession, database: str, name: str) -> int:
+    """Rows in a table (0 when it does not exist). Parquet answers a bare count from file
+    footers, without reading column data."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return 0
+    return spark.table(qualified(database, name)).count()
+
+
 def append_quarantine(df: DataFrame, database: str, name: str) -> int:
     """Append rejected rows to an external quarantine table; returns how many."""
     spark = df.sparkSession
-    obs = Observation(f"quarantine_{name}")
-    data = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = data.write.mode("append")
+    before = table_rows(spark, database, name)
+    writer = df.write.mode("append")
     if not spark.catalog.tableExists(f"{database}.{name}"):
         writer = writer.option("path", new_run_dir(spark, f"quarantine_{name}"))
     writer.saveAsTable(qualified(database, name))
-    return int(obs.get["rows"])
+    return table_rows(spark, database, name) - before
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -127,10 +135,9 @@ def append_rows(df: DataFrame, database: str, spec: TableSpec, buckets: int | No
         data = write_distributed(data, spec, buckets or _table_buckets(spark, database, spec))
     elif spec.sort_by:
         data = write_sorted(data, spec)
-    obs = Observation(f"append_{spec.name}")
-    data = data.observe(obs, F.count(F.lit(1)).alias("rows"))
+    before = table_rows(spark, database, spec.name)
     data.write.insertInto(qualified(database, spec))
-    return int(obs.get["rows"])
+    return table_rows(spark, database, spec.name) - before
 
 
 def _table_buckets(spark: SparkSession, database: str, spec: TableSpec) -> int:
