@@ -6,6 +6,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans import star
 from starloom.sources.staging import Staged, stage_table
@@ -64,6 +65,25 @@ class Inputs:
     def catalogue(self) -> DataFrame:
         return star.song_catalogue(self.songs, self.artists)
 
+    # Staging checks each row on its own and keeps text unchanged, so a condition on raw
+    # text columns (or on a column being null) selects the same staged rows whether it is
+    # applied before staging or after. Applying it to the raw table lets the Parquet scan
+    # skip data; after staging it could not be pushed below the checks.
+
+    @cached_property
+    def match_candidates(self) -> DataFrame:
+        """Staged records that can match the catalogue: song, artist and length present."""
+        raw = self.listen_log.where(
+            F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()
+        )
+        return stage_table(raw, STAGING_EVENTS, passthrough=("src_file",)).accepted()
+
+    @cached_property
+    def song_page_staging(self) -> Staged:
+        """Staging of song-play records only (page 'NextSong')."""
+        raw = self.listen_log.where(F.col("page") == F.lit(star.SONG_PAGE))
+        return stage_table(raw, STAGING_EVENTS, passthrough=("src_file",))
+
     @cached_property
     def songplays(self) -> DataFrame:
-        return star.build_songplays(self.staged_events, self.catalogue)
+        return star.build_songplays(self.match_candidates, self.catalogue)

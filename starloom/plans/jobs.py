@@ -107,7 +107,7 @@ def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_songplays_song_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """songplays from song-play records (page 'NextSong') only."""
     d = Inputs(spark, data_dir)
-    return star.build_songplays(d.staged_events, d.catalogue, page=star.SONG_PAGE)
+    return star.build_songplays(d.song_page_staging.accepted(), d.catalogue, page=star.SONG_PAGE)
 
 
 # Analytics over the star schema ----------------------------------------------------------
@@ -457,13 +457,13 @@ def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song plays without a catalogue match, per reported title and artist."""
     d = Inputs(spark, data_dir)
-    return catalogue.unmatched_plays(d.staged_events, d.catalogue)
+    return catalogue.unmatched_plays(d.song_page_staging.accepted(), d.catalogue)
 
 
 def match_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches under the whole-second, rounded, exact and relaxed rules."""
     d = Inputs(spark, data_dir)
-    return catalogue.match_mode_comparison(d.staging_events, d.staging_songs, d.songs, d.catalogue)
+    return catalogue.match_mode_comparison(d.song_page_staging, d.staging_songs, d.songs, d.catalogue)
 
 
 # Listener graphs and models ----------------------------------------------------------------
