@@ -210,3 +210,16 @@ INCREMENTAL_REFRESH_SQL = with_star(
        UNION ALL SELECT 'artists', count(*) FROM artists UNION ALL SELECT 'time', count(*) FROM time_dim
        UNION ALL SELECT 'songplays', count(*) FROM songplays"""
 )
+
+_MATCH = "rtrim(p.song) = rtrim(e.song) AND rtrim(p.artist) = rtrim(e.artist)"
+_RELAXED = ("lower(nfc_normalize(rtrim(p.song))) = lower(nfc_normalize(rtrim(e.song))) AND "
+            "lower(nfc_normalize(rtrim(p.artist))) = lower(nfc_normalize(rtrim(e.artist)))")
+MATCH_MODE_COMPARISON_SQL = with_star(
+    f"""SELECT mode, count(*) AS facts, count(DISTINCT pid) AS matched_plays FROM (
+         SELECT 'truncate' AS mode, p.pid FROM plays p JOIN entries e ON {_MATCH} AND p.length = e.length
+         UNION ALL SELECT 'round', p.pid FROM plays p JOIN entries e
+           ON {_MATCH} AND round(p.raw_length) = round(e.dur_raw)
+         UNION ALL SELECT 'exact', p.pid FROM plays p JOIN entries e ON {_MATCH} AND p.raw_length = e.dur_raw
+         UNION ALL SELECT 'relaxed', p.pid FROM plays p JOIN entries e ON {_RELAXED} AND p.length = e.length)
+       GROUP BY mode""",
+)

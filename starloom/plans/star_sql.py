@@ -13,7 +13,7 @@ staged_events AS (
          CAST(trunc(registration) AS DECIMAL(18,0)) AS registration, sessionId, song,
          CAST(status AS SMALLINT) AS status, ts, userAgent,
          CASE WHEN userId = '' THEN NULL ELSE CAST(userId AS BIGINT) END AS userId,
-         src_file
+         src_file, listen_log.length AS raw_length
   FROM listen_log
   WHERE (userId IS NULL OR userId = '' OR regexp_full_match(userId, '[0-9]{1,18}'))
     AND (itemInSession IS NULL OR itemInSession BETWEEN -32768 AND 32767)
@@ -33,7 +33,8 @@ staged_songs AS (
          CAST(trunc(artist_latitude) AS DECIMAL(18,0)) AS artist_latitude,
          CAST(trunc(artist_longitude) AS DECIMAL(18,0)) AS artist_longitude,
          artist_location, artist_name, song_id, title,
-         CAST(trunc(duration) AS DECIMAL(18,0)) AS duration, CAST(year AS SMALLINT) AS year
+         CAST(trunc(duration) AS DECIMAL(18,0)) AS duration, CAST(year AS SMALLINT) AS year,
+         song_catalog.duration AS raw_duration
   FROM song_catalog
   WHERE num_songs IS NOT NULL AND artist_id IS NOT NULL AND artist_name IS NOT NULL
     AND song_id IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL AND year IS NOT NULL
@@ -97,8 +98,23 @@ time_dim AS (
   FROM time_rows
 )"""
 
+# Song-play records with their full-precision length, and catalogue entries with the
+# full-precision duration of the record each kept song came from (the smallest on ties).
+MATCH_INPUT_CTES = """
+plays AS (
+  SELECT row_number() OVER () AS pid, song, artist, length, raw_length FROM staged_events WHERE page = 'NextSong'
+),
+kept AS (
+  SELECT s.song_id, min(ss.raw_duration) AS dur_raw FROM songs s JOIN staged_songs ss
+    ON s.song_id = ss.song_id AND s.title = ss.title AND s.artist_id = ss.artist_id AND s.year = ss.year
+   AND s.duration = ss.duration
+  GROUP BY s.song_id
+),
+entries AS (SELECT c.*, k.dur_raw FROM catalogue c LEFT JOIN kept k USING (song_id))"""
+
 STAR_CTES = ",".join(
-    [STAGED_EVENTS_CTE, STAGED_SONGS_CTE, USERS_CTE, SONGS_CTE, ARTISTS_CTE, CATALOGUE_CTE, SONGPLAYS_CTE, TIME_CTE]
+    [STAGED_EVENTS_CTE, STAGED_SONGS_CTE, USERS_CTE, SONGS_CTE, ARTISTS_CTE, CATALOGUE_CTE, SONGPLAYS_CTE, TIME_CTE,
+     MATCH_INPUT_CTES]
 )
 
 
@@ -111,7 +127,7 @@ STAGED_EVENTS_SQL = with_star(
     "SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, "
     "page, registration, sessionId, song, status, ts, userAgent, userId FROM staged_events"
 )
-STAGED_SONGS_SQL = with_star("SELECT * FROM staged_songs")
+STAGED_SONGS_SQL = with_star("SELECT * EXCLUDE (raw_duration) FROM staged_songs")
 USERS_SQL = with_star("SELECT * FROM users")
 USERS_LATEST_SQL = with_star(
     """SELECT user_id, first_name, last_name, gender, level FROM (

@@ -39,6 +39,7 @@ CASES = [
     ("populate_star", A.POPULATE_STAR_SQL),
     ("incremental_refresh", A.INCREMENTAL_REFRESH_SQL),
     ("top_artists", analytics_sql.TOP_ARTISTS_SQL),
+    ("match_mode_comparison", A.MATCH_MODE_COMPARISON_SQL),
 ]
 
 
