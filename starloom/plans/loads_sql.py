@@ -133,3 +133,37 @@ SELECT json_key, CASE lower(json_key) {' '.join(f"WHEN '{n.lower()}' THEN '{n}'"
 FROM (SELECT DISTINCT line_no, src_file, unnest(json_keys(line)) AS json_key FROM log_lines
       WHERE json_valid(line) AND json_type(line) = 'OBJECT')
 GROUP BY json_key"""
+
+_EVENT_WIDTHS = [(n, w) for n, k, w in EVENT_COLUMNS if k == "text"]
+_SONG_WIDTHS = [(n, w) for n, k, w in SONG_COLUMNS if k == "text"]
+
+
+def _too_wide(widths) -> str:
+    return " OR ".join(f'coalesce(strlen("{n}") > {w}, false)' for n, w in widths)
+
+
+# First applicable reason of each parsed listen_log row and song_catalog row.
+_PARSED_REASONS = f"""
+listen_reasons AS (
+  SELECT CASE
+    WHEN userId <> '' AND NOT regexp_full_match(userId, '[0-9]+') THEN 'not_a_number'
+    WHEN regexp_full_match(userId, '[0-9]{{19,}}') OR itemInSession NOT BETWEEN -32768 AND 32767
+      OR status NOT BETWEEN -32768 AND 32767 THEN 'out_of_range'
+    WHEN {_too_wide(_EVENT_WIDTHS)} THEN 'too_wide' END AS reason
+  FROM listen_log
+),
+catalog_reasons AS (
+  SELECT CASE
+    WHEN num_songs IS NULL OR artist_id IS NULL OR artist_name IS NULL OR song_id IS NULL OR title IS NULL
+      OR duration IS NULL OR year IS NULL THEN 'missing_required'
+    WHEN num_songs NOT BETWEEN -2147483648 AND 2147483647 OR year NOT BETWEEN -32768 AND 32767 THEN 'out_of_range'
+    WHEN {_too_wide(_SONG_WIDTHS)} THEN 'too_wide' END AS reason
+  FROM song_catalog
+)"""
+
+REJECTION_REPORT_SQL = f"""WITH {_events_checked('insensitive')}, songs_checked AS (
+  SELECT * FROM ({_SONGS_CHECKED.replace('checked AS (', '(', 1)})), {_PARSED_REASONS}
+SELECT 'listen_log' AS table_name, reason, count(*) AS rejected FROM listen_reasons WHERE reason IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'song_catalog', reason, count(*) FROM catalog_reasons WHERE reason IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'log_lines', reason, count(*) FROM checked WHERE reason IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'song_files', reason, count(*) FROM songs_checked WHERE reason IS NOT NULL GROUP BY 2"""

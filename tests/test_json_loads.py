@@ -23,6 +23,7 @@ CASES = [
     ("load_audit_by_file", loads_sql.LOAD_AUDIT_BY_FILE_SQL),
     ("load_staging", loads_sql.LOAD_STAGING_SQL),
     ("json_key_variants", loads_sql.JSON_KEY_VARIANTS_SQL),
+    ("rejection_report", loads_sql.REJECTION_REPORT_SQL),
 ]
 
 
