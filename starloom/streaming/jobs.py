@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.functions.time import epoch_millis_to_timestamp, hour_start
 from starloom.operators.sequence import gap_sessions
@@ -19,7 +18,7 @@ from starloom.plans import star
 from starloom.plans.loads import load_staging_events
 from starloom.sources.staging import stage_table
 from starloom.specs import STAGING_EVENTS, STAGING_SONGS
-from starloom.streaming.batches import BATCH_COL, BatchStore, file_stream, latest_per_key, run_batches
+from starloom.streaming.batches import BATCH_COL, BatchStore, latest_per_key, run_batches
 
 SONG_PAGE = "NextSong"
 # Generated ids of a batch: the batch number above bit 50, the per-batch id below.
@@ -40,10 +39,6 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def _schema_of(df: DataFrame) -> StructType:
-    return df.schema
-
-
 def stream_staging_events(spark: SparkSession, lines: DataFrame, paths: StreamPaths) -> DataFrame:
     """Raw log lines (``src_file``, ``line_no``, ``line``) arriving as files, loaded into
     staging rows batch by batch; rejected lines go to a quarantine store.
