@@ -23,8 +23,20 @@ def qualified(database: str, spec: TableSpec | str) -> str:
     return f"`{database}`.`{name}`"
 
 
+BUCKETS_SETTING = "starloom.buckets"
+
+
 def default_buckets(spark: SparkSession) -> int:
-    """Bucket count for distributed tables: the session's shuffle partition count."""
+    """Bucket count for distributed tables: the ``starloom.buckets`` setting when present,
+    else the session's shuffle partition count.
+
+    Each bucket is written as one file per append, so on large data set it to about the
+    table size divided by the file size wanted (e.g. 1 GB): 100 TB of facts wants tens of
+    thousands of buckets, not the 200 shuffle partitions a session starts with.
+    """
+    configured = spark.conf.get(BUCKETS_SETTING, None)
+    if configured:
+        return int(configured)
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
