@@ -131,15 +131,26 @@ def _new_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
 def stream_dedup_events(spark: SparkSession, log: DataFrame, paths: StreamPaths) -> DataFrame:
     """Each log record passed on once, with the file it first arrived in, files being read
-    in ascending name order. The records already passed on are the dedup state, kept in
-    the output store across restarts."""
-    schema = log.select("src_file", *_record_columns(log)).schema
-    out = BatchStore(spark, paths.output("records"), schema)
+    in ascending name order.
+
+    The seen-record state lives in the streaming state store: one aggregate per distinct
+    record keeps its smallest file and the first and last batch times it was seen (the
+    batch time is fixed per micro-batch, also when a batch is rerun). A record whose first
+    and last times are equal arrived in this batch for the first time and is passed on; a
+    repeat only updates the state. Each batch reads no earlier output.
+    """
+    cols = _record_columns(log)
+    stamped = log.withColumn("_seen_at", F.current_timestamp())
+    seen = stamped.groupBy(*cols).agg(
+        F.min("src_file").alias("src_file"), F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen")
+    )
+    out = BatchStore(spark, paths.output("records"), log.select("src_file", *cols).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out.write(_new_records(batch, out.read(before=batch_id)), batch_id)
+        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        out.write(fresh.select("src_file", *cols), batch_id)
 
-    run_batches(log, handle, paths.checkpoint)
+    run_batches(seen, handle, paths.checkpoint, output_mode="update")
     return out.read().drop(BATCH_COL).select(*log.columns)
 
 
