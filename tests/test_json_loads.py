@@ -121,3 +121,16 @@ def test_song_files_one_object_per_file(spark):
     assert rejected == {"three.json": "missing_required", "four.json": "malformed"}
     rows = {r["song_id"]: r for r in staged.accepted().collect()}
     assert int(rows["S1"]["duration"]) == 200 and rows["S2"]["year"] == 1999 and int(rows["S2"]["duration"]) == 99
+
+
+def test_splittable_reader_keeps_every_line(spark):
+    root = tempfile.mkdtemp(prefix="big-logs-")
+    lines = [_line(itemInSession=i) for i in range(50)]
+    _write(root, "2025/12/01/2025-12-01-00-a-events.json", "\n".join(lines) + "\n")
+    _write(root, "2025/12/01/2025-12-01-01-a-events.json", "\n".join(lines[:7]) + "\n")
+    whole = read_log_lines(spark, root)
+    split = read_log_lines(spark, root, whole_files=False)
+    assert split.where("line_no IS NOT NULL").count() == 0
+    assert sorted(r["line"] for r in split.collect()) == sorted(r["line"] for r in whole.collect())
+    staged = loads.load_staging_events(split)
+    assert staged.accepted().count() == 57
