@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import epoch_to_timestamp
 from starloom.operators import quality
 from starloom.operators.sketches import heavy_hitters, sample_rows
-from starloom.plans import activity, analytics, catalogue, listeners, loads, pipeline, star
+from starloom.plans import activity, analytics, catalogue, listeners, loads, refresh, star
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import append_quarantine, append_rows, create_tables, qualified
 from starloom.session import new_database, new_run_dir
@@ -248,22 +248,22 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines, then raw song files, appended to staging; loaded and rejected counts."""
     d = Inputs(spark, data_dir)
     db = new_database(spark, "load_staging")
-    return pipeline.load_staging(spark, db, d.table("log_lines"), d.table("song_files"))
+    return refresh.load_staging(spark, db, d.table("log_lines"), d.table("song_files"))
 
 
 def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging from the parsed inputs, then the five star tables; rows added per table."""
     d = Inputs(spark, data_dir)
     db = new_database(spark, "populate_star")
-    pipeline.stage_parsed(spark, db, d.listen_log, d.song_catalog)
-    return pipeline.populate_star(spark, db)
+    refresh.stage_parsed(spark, db, d.listen_log, d.song_catalog)
+    return refresh.populate_star(spark, db)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset, load raw inputs, populate; final row counts of all seven tables."""
     d = Inputs(spark, data_dir)
     db = new_database(spark, "full_refresh")
-    return pipeline.full_refresh(spark, db, d.table("log_lines"), d.table("song_files"))
+    return refresh.full_refresh(spark, db, d.table("log_lines"), d.table("song_files"))
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -273,9 +273,9 @@ def incremental_refresh(spark: SparkSession, data_dir: str, files_per_batch: int
     if files_per_batch is None:
         n_files = d.listen_log.select("src_file").distinct().count()
         files_per_batch = max(1, -(-n_files // 3))
-    while pipeline.incremental_refresh(spark, db, d.listen_log, d.song_catalog, files_per_batch):
+    while refresh.incremental_refresh(spark, db, d.listen_log, d.song_catalog, files_per_batch):
         pass
-    return pipeline.incremental_counts(spark, db)
+    return refresh.incremental_counts(spark, db)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,14 +170,14 @@ def test_full_refresh_is_repeatable(spark):
 
 
 def test_populate_twice_appends_again(spark):
-    from starloom.plans import pipeline
+    from starloom.plans import refresh
     from starloom.session import new_database
 
     d = Inputs(spark, data_dir("sf0.001"))
     db = new_database(spark, "twice")
-    pipeline.stage_parsed(spark, db, d.listen_log, d.song_catalog)
-    once = {r["table_name"]: r["rows_added"] for r in pipeline.populate_star(spark, db).collect()}
-    again = {r["table_name"]: r["rows_added"] for r in pipeline.populate_star(spark, db).collect()}
+    refresh.stage_parsed(spark, db, d.listen_log, d.song_catalog)
+    once = {r["table_name"]: r["rows_added"] for r in refresh.populate_star(spark, db).collect()}
+    again = {r["table_name"]: r["rows_added"] for r in refresh.populate_star(spark, db).collect()}
     assert once == again
     total = spark.table(f"`{db}`.`users`").count()
     assert total == 2 * once["users"]
@@ -221,22 +221,22 @@ def test_week_and_hour_starts_are_zone_independent(spark):
 
 
 def test_incremental_refresh_ignores_a_stopped_attempt(spark):
-    from starloom.plans import pipeline
+    from starloom.plans import refresh
     from starloom.session import new_database
     from starloom.specs import SONGPLAYS, TIME
 
     d = Inputs(spark, data_dir("sf0.001"))
     db = new_database(spark, "resume")
-    assert pipeline.incremental_refresh(spark, db, d.listen_log, d.song_catalog, max_files=100) > 0
+    assert refresh.incremental_refresh(spark, db, d.listen_log, d.song_catalog, max_files=100) > 0
     # A run that stopped midway: rows of batch 1 written under an attempt never committed.
     events = Inputs(spark, data_dir("sf0.001")).staged_events
-    pipeline._write_attempt(star.build_time(events), db, TIME, 1, "stopped")
-    pipeline._write_attempt(
+    refresh._write_attempt(star.build_time(events), db, TIME, 1, "stopped")
+    refresh._write_attempt(
         star.build_songplays(events, Inputs(spark, data_dir("sf0.001")).catalogue), db, SONGPLAYS, 1, "stopped"
     )
-    while pipeline.incremental_refresh(spark, db, d.listen_log, d.song_catalog, max_files=100):
+    while refresh.incremental_refresh(spark, db, d.listen_log, d.song_catalog, max_files=100):
         pass
-    got = {r["table_name"]: r["row_count"] for r in pipeline.incremental_counts(spark, db).collect()}
+    got = {r["table_name"]: r["row_count"] for r in refresh.incremental_counts(spark, db).collect()}
     want = {
         "users": d.users.count(), "songs": d.songs.count(), "artists": d.artists.count(),
         "time": star.build_time(d.staged_events).count(), "songplays": d.songplays.count(),
