@@ -39,36 +39,49 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``nodes``: column ``id``. ``edges``: columns ``src``, ``dst`` (undirected). Each round
-    takes the minimum label over each node's neighbours, then jumps every label to its own
-    label's label, which shortens long chains; it stops when no label changes.
+    ``nodes``: column ``id``. ``edges``: columns ``src``, ``dst`` (undirected). Edges are
+    rewired until every node points at its component's smallest node: in turn, each node's
+    larger neighbours and then its smaller ones are linked to the smallest node it sees.
+    Long chains shrink by a factor per round, so few rounds are needed, and the loop ends
+    only when the edges no longer change.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _checkpointed(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = _checkpointed(nodes.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        from_neighbours = und.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        proposed = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        parent = proposed.select(F.col("id").alias("label"), F.col("label").alias("parent_label"))
-        jumped = proposed.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
-        )
-        jumped = _checkpointed(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    links = _checkpointed(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to"))
+        .distinct()
+    )
+    state = _edge_state(links)
+    while True:
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        links = _checkpointed(_link_to_smallest(both, both.where(F.col("to") > F.col("node"))))
+        links = _checkpointed(_link_to_smallest(links, links))
+        before, state = state, _edge_state(links)
+        if state == before:
             break
-    return labels.select(F.col("id"), F.col("label").alias("component"))
+    labels = links.select(F.col("node").alias("id"), F.col("to").alias("component"))
+    return (
+        nodes.select("id")
+        .distinct()
+        .join(labels, "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
+    )
+
+
+def _link_to_smallest(seen: DataFrame, moved: DataFrame) -> DataFrame:
+    """Link each node, and the ``to`` ends of its ``moved`` edges, to the smallest node it sees."""
+    smallest = seen.groupBy("node").agg(F.min("to").alias("low")).withColumn("low", F.least("low", "node"))
+    rewired = moved.join(smallest, "node").select(F.col("to").alias("node"), F.col("low").alias("to"))
+    own = smallest.select("node", F.col("low").alias("to"))
+    return rewired.unionByName(own).where(F.col("node") != F.col("to")).distinct()
+
+
+def _edge_state(links: DataFrame) -> tuple:
+    """Number of edges and a checksum of them, to tell whether a round changed anything."""
+    bits = F.xxhash64("node", "to")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(bits.cast("decimal(38,0)")), F.bit_xor(bits)).first())
 
 
 def pagerank(
@@ -119,5 +132,5 @@ def pagerank(
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old_rank")))).first()[0] or 0.0
         ranks = new.drop("old_rank")
         if delta < tol:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still changed by {delta} after {max_rounds} rounds; allow more rounds or a larger tol")
