@@ -24,3 +24,14 @@ def word_pieces(text: Column) -> Column:
     White space after the last word makes a piece of its own, so joined pieces are the text.
     """
     return F.split(clean(text), f"(?<=[^{SPACE}])(?=[{SPACE}])")
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def words(text: Column) -> Column:
+    """The words of a text as an array; empty for null."""
+    bare = F.btrim(clean(text), F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"[{SPACE}]+"))
