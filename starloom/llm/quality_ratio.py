@@ -1,6 +1,6 @@
 """Keep documents whose n-grams look like trusted text rather than like the raw corpus.
 
-Words, numbers and runs of symbols, and pairs of neighbouring ones, are hashed into slots. Two
+Pairs of neighbouring tokens (words, numbers and runs of symbols) are hashed into slots. Two
 multinomials over the slots are counted, one over trusted documents and one over the whole
 corpus. A document's score is the log-likelihood ratio of the two over its n-grams, divided by
 their number. The threshold is a low quantile of the trusted documents' own scores, so it is
@@ -21,31 +21,32 @@ from pyspark.sql import functions as F
 from starloom.llm.text import SPACE, clean, let, words
 from starloom.session import shared_dir
 
-SLOTS = 1 << 16
+SLOTS = 1 << 14
 TRUSTED_DOCS = 50_000
 #: Share of trusted documents that may fall below the threshold.
 TRUSTED_LOSS = 0.002
 MIN_WORDS = 20
+#: Built by doubling three times.
 WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 _TOKEN = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]+"
 
 
 def gram_slots(text: Column) -> Column:
-    """Slots of a text's tokens and of its pairs of neighbouring tokens."""
+    """Slots of a text's pairs of neighbouring tokens."""
 
     def slots(t):
-        pairs = F.zip_with(t, F.slice(t, 2, F.greatest(F.size(t), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+        second = F.slice(t, 2, F.greatest(F.size(t), F.lit(1)))
+        pairs = F.zip_with(t, second, lambda a, b: F.pmod(F.hash(a, b), F.lit(SLOTS)))
         # The last token has no right neighbour; its pair is cut off again.
-        pairs = F.slice(pairs, 1, F.greatest(F.size(t) - 1, F.lit(0)))
-        one = F.transform(t, lambda a: F.xxhash64(a))
-        return F.transform(F.concat(one, pairs), lambda h: F.pmod(h, F.lit(SLOTS)).cast("int"))
+        return F.slice(pairs, 1, F.greatest(F.size(t) - 1, F.lit(0)))
 
     return let(F.regexp_extract_all(clean(text), F.lit(_TOKEN), F.lit(0)), slots)
 
 
-def repeated_words(found: Column, window: int = WINDOW) -> Column:
-    """How many words lie in a window of neighbouring words that the text holds more than once."""
+def repeated_words(found: Column) -> Column:
+    """How many words lie in a window of eight words that the text holds more than once."""
+    window = WINDOW
 
     def covered(sorted_windows):
         last = F.size(sorted_windows) - 1
@@ -63,9 +64,14 @@ def repeated_words(found: Column, window: int = WINDOW) -> Column:
 
         return F.aggregate(starts, nothing, add, lambda seen: seen["words"])
 
+    def doubled(hashes, width):
+        # Hashes of twice the width, from each hash and the one `width` places on.
+        right = F.slice(hashes, width + 1, F.size(hashes))
+        both = F.zip_with(hashes, right, lambda a, b: F.xxhash64(a, b))
+        return F.slice(both, 1, F.size(hashes) - width)
+
     def windows(hashes):
-        starts = F.sequence(F.lit(1), F.size(hashes) - (window - 1))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, window)))
+        return let(let(doubled(hashes, 1), lambda h: doubled(h, 2)), lambda h: doubled(h, 4))
 
     def count(hashes):
         placed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
@@ -79,11 +85,18 @@ def base_measures(docs: DataFrame) -> DataFrame:
     """Add the counts that the fixed rules use, and ``base_failed``."""
     text = clean(F.col("text"))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
-    counts = let(words(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("again")))
+    counts = let(
+        words(text),
+        lambda w: F.struct(
+            F.size(w).cast("long").alias("n"),
+            F.length(F.array_join(w, "")).cast("long").alias("chars"),
+            repeated_words(w).alias("again"),
+        ),
+    )
     return (
         docs.withColumn("_counts", counts)
         .withColumn("n_words", F.col("_counts.n"))
-        .withColumn("word_chars", F.length(F.regexp_replace(text, f"[{SPACE}]+", "")).cast("long"))
+        .withColumn("word_chars", F.col("_counts.chars"))
         .withColumn("n_symbols", F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"))
         .withColumn("n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
         .withColumn("n_repeat_words", F.col("_counts.again"))
@@ -132,7 +145,8 @@ def quality_rules(docs: DataFrame, labels: DataFrame, trusted_docs: int = TRUSTE
         labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_docs)
     ).checkpoint()
     # The weights are one constant for the whole job; the optimizer moves them into the sum.
-    docs = docs.withColumn("_weights", slot_weights(docs, trusted).scalar())
+    weights = slot_weights(docs, trusted).scalar()
+    docs = docs.withColumn("_weights", weights)
 
     def ratio(slots):
         total = F.aggregate(slots, F.lit(0.0), lambda s, slot: s + F.get(F.col("_weights"), slot))
@@ -140,8 +154,10 @@ def quality_rules(docs: DataFrame, labels: DataFrame, trusted_docs: int = TRUSTE
 
     score = let(gram_slots(F.col("text")), ratio)
     least = (
-        docs.select("doc_id", F.when(F.col("doc_id").isNotNull(), score).alias("score"))
+        docs.drop("_weights")
         .join(F.broadcast(trusted), "doc_id", "left_semi")
+        .withColumn("_weights", weights)
+        .select(score.alias("score"))
         .agg(F.percentile("score", F.lit(TRUSTED_LOSS)).alias("least"))
         .checkpoint()
         .scalar()
