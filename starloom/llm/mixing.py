@@ -128,7 +128,7 @@ def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     step = 1 << 14
     runs = passes.withColumn(
         "run", F.explode(F.sequence(F.lit(0), F.floor((F.ceil(F.col("words") / block_words) - 1) / step)))
-    ).repartition("source", "pass", "run")
+    ).repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "pass", "run")
     last = F.least((F.col("run") + 1) * step, F.ceil(F.col("words") / block_words)) - 1
     slots = runs.withColumn("slot", F.explode(F.sequence(F.col("run") * step, last)))
     whole = F.floor(size / block_words)
@@ -159,6 +159,8 @@ def mixed_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     slots = drawn_slots(targets, block_words, seed).select(
         F.col("source").alias("s"), F.col("block").alias("b"), "pass", "shard", "take"
     )
+    # Slots grow with the corpus, which the optimizer cannot see: never broadcast them.
+    slots = slots.hint("merge")
     taken = F.least("end", F.col("block") * block_words + F.col("take")) - F.col("at")
     return (
         blocks.join(slots, (F.col("block") == F.col("b")) & F.col("source").eqNullSafe(F.col("s")))
