@@ -181,6 +181,8 @@ def main_text(html: str | None) -> str:
     """The main text of one page."""
     parser = _Blocks()
     parser.feed(html or "")
+    if parser.rawdata.startswith("<!--"):
+        parser.rawdata = ""  # a comment that never ends hides the rest of the page
     parser.close()
     parser.end_block()
     blocks, tree = parser.found, block_classifier()

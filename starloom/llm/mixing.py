@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.text import clean, word_count, word_pieces
+from starloom.llm.text import clean, with_new_text, word_count, word_pieces
 from starloom.session import shared_dir
 
 WEIGHTS = (5, 2, 1)
@@ -211,8 +211,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("parts", "taken")).alias("passes"))
     )
     first = Window.partitionBy("doc_id").orderBy("_key")
+    # The input's own columns stay inside one, where they can't clash with those made here.
     rows = (
-        docs.withColumn("_key", F.xxhash64(clean(F.col("text"))))
+        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "doc_id", "text")
+        .withColumn("_key", F.xxhash64(clean(F.col("text"))))
         .withColumn("_row", F.row_number().over(first))
         .where("_row = 1")
         .join(plan, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("_key") == F.col("k")))
@@ -230,8 +232,4 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     pieces = F.transform(F.array(word_pieces(F.col("text"))), cut)[0]
     text = F.when(F.col("_pass.taken") == F.col("_size"), F.col("text")).otherwise(pieces)
-    columns = [F.col(c) for c in docs.columns if c not in ("text", "n_chars")]
-    rows = rows.select(*columns, text.alias("text"))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    return with_new_text(rows.withColumn("text", text), docs)

@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.text import clean, let
+from starloom.llm.text import clean, let, with_new_text
 
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _IP = r"[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
@@ -258,7 +258,6 @@ def masked(docs: DataFrame) -> DataFrame:
     hidden = F.aggregate(
         "spans", start, add, lambda seen: F.concat(seen["text"], F.substring(text, seen["at"] + 1, F.length(text)))
     )
-    out = found_spans(docs).withColumn("text", F.when(F.size("spans") > 0, hidden).otherwise(text))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "text")
+    out = found_spans(held).withColumn("text", F.when(F.size("spans") > 0, hidden).otherwise(text))
+    return with_new_text(out, docs)

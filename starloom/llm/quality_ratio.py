@@ -3,8 +3,8 @@
 Pairs of neighbouring tokens (words, numbers and runs of symbols) are hashed into slots. Two
 multinomials over the slots are counted, one over trusted documents and one over the whole
 corpus. A document's score is the log-likelihood ratio of the two over its n-grams, divided by
-their number. The threshold is a low quantile of the trusted documents' own scores, so it is
-the same on every run. Fixed rules on length and repetition come first.
+their number. The threshold lies a little below nearly all scores of trusted documents that were not
+counted, so it is the same on every run. Fixed rules on length and repetition come first.
 
 The trusted side is fitted on at most ``trusted_docs`` documents, chosen by a hash of their id;
 the corpus side counts every document.
@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.text import SPACE, clean, let, words
+from starloom.llm.text import SPACE, clean, let, word_count, words
 from starloom.session import shared_dir
 
 SLOTS = 1 << 14
 TRUSTED_DOCS = 50_000
 #: Share of trusted documents that may fall below the threshold.
-TRUSTED_LOSS = 0.002
+TRUSTED_LOSS = 0.005
+#: How far below that quantile the threshold lies, as a share of the quantile's distance to the median.
+MARGIN = 0.25
 MIN_WORDS = 20
 #: Built by doubling three times.
 WINDOW = 8
@@ -145,7 +147,8 @@ def quality_rules(docs: DataFrame, labels: DataFrame, trusted_docs: int = TRUSTE
         labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_docs)
     ).checkpoint()
     # The weights are one constant for the whole job; the optimizer moves them into the sum.
-    weights = slot_weights(docs, trusted).scalar()
+    counted = F.pmod(F.xxhash64("doc_id", F.lit("counted")), F.lit(4)) > 0
+    weights = slot_weights(docs, trusted.where(counted)).scalar()
     docs = docs.withColumn("_weights", weights)
 
     def ratio(slots):
@@ -155,10 +158,12 @@ def quality_rules(docs: DataFrame, labels: DataFrame, trusted_docs: int = TRUSTE
     score = let(gram_slots(F.col("text")), ratio)
     least = (
         docs.drop("_weights")
-        .join(F.broadcast(trusted), "doc_id", "left_semi")
+        .join(F.broadcast(trusted.where(~counted)), "doc_id", "left_semi")
+        .where(word_count(F.col("text")) >= MIN_WORDS)  # shorter ones fail anyway
         .withColumn("_weights", weights)
         .select(score.alias("score"))
-        .agg(F.percentile("score", F.lit(TRUSTED_LOSS)).alias("least"))
+        .agg(F.percentile("score", F.lit(TRUSTED_LOSS)).alias("low"), F.percentile("score", F.lit(0.5)).alias("middle"))
+        .select((F.col("low") - MARGIN * (F.col("middle") - F.col("low"))).alias("least"))
         .checkpoint()
         .scalar()
     )

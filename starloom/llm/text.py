@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
@@ -35,3 +35,13 @@ def words(text: Column) -> Column:
     """The words of a text as an array; empty for null."""
     bare = F.btrim(clean(text), F.lit(" \t\n\x0b\x0c\r"))
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"[{SPACE}]+"))
+
+
+def with_new_text(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, held in ``_doc``, with ``text`` from ``rows`` and its length."""
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed = ~F.col("text").eqNullSafe(F.col("_doc.text"))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(changed, length).otherwise(F.col("_doc.n_chars"))
+    return rows.select(*[new.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns])
