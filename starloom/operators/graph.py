@@ -19,7 +19,7 @@ def cooccurrence_counts(df: DataFrame, group_col: str, item_col: str, count_name
     Output: ``item``, ``other_item``, ``count_name``. Each unordered pair is generated
     once per shared group (``item < other_item``), counted with a partial aggregate, then
     mirrored, so the join emits half the pairs. A group with m distinct items still yields
-    m(m-1)/2 pairs; adaptive skew handling splits such a group's join partition over tasks.
+    m(m-1)/2 pairs, which one task makes unless its input is large enough to be split.
     """
     members = df.select(F.col(group_col).alias("_g"), F.col(item_col).alias("_i")).distinct()
     left = members.select("_g", F.col("_i").alias("item"))

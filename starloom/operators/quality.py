@@ -45,7 +45,7 @@ def domain_rules(spec: TableSpec, smallint_columns: Sequence[str] = ()) -> dict[
             rules[(c.name, "too_wide")] = F.octet_length(col) > F.lit(c.width)
         elif c.kind == "digits":
             text = col.cast("string")
-            digits = text.rlike(r"^[0-9]+$")
+            digits = text.rlike(r"^[0-9]+\z")
             rules[(c.name, "not_a_number")] = (text != F.lit("")) & ~digits
             if c.name in small:
                 value = text.try_cast("decimal(38,0)")

@@ -5,21 +5,25 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _HASH_BITS = 53
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+def sample_rows(df: DataFrame, fraction: float, seed: int = 0, generated: tuple[str, ...] = ()) -> DataFrame:
     """Keep each row independently with probability ``fraction``, reproducibly.
 
-    The decision is a hash of the seed and the row's values, so the same seed and input
-    keep the same rows however the input is partitioned or retried.
+    The decision is a hash of the seed, the row's values and its number among equal rows, so
+    the same seed and input keep the same rows however the input is partitioned or joined.
+    Columns in ``generated`` hold ids that depend on the layout and don't count as values.
     """
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns])
+    values = [F.col(c) for c in df.columns if c not in generated]
+    equal = F.row_number().over(Window.partitionBy("_values").orderBy("_values"))
+    df = df.withColumn("_values", F.xxhash64(F.lit(int(seed)), *values)).withColumn("_equal", equal)
+    h = F.xxhash64("_values", "_equal")
     u = (h.bitwiseAND(F.lit((1 << _HASH_BITS) - 1))).cast("double") / float(1 << _HASH_BITS)
-    return df.where(u < F.lit(float(fraction)))
+    return df.where(u < F.lit(float(fraction))).drop("_values", "_equal")
 
 
 def _summary_schema(item_type: str) -> str:

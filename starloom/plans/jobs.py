@@ -187,7 +187,7 @@ def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_plays(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A reproducible 1% sample of songplays."""
-    return sample_rows(Inputs(spark, data_dir).songplays, 0.01, seed)
+    return sample_rows(Inputs(spark, data_dir).songplays, 0.01, seed, generated=("songplay_id",))
 
 
 # Raw JSON loads ----------------------------------------------------------------------------
@@ -508,9 +508,10 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The input table's files under ``data_dir`` read as a file stream."""
+    """The input table, a file or a folder of files, read as a file stream."""
     schema = Inputs(spark, data_dir).table(name).schema
-    return batches.file_stream(spark, data_dir, schema, glob=f"{name}.parquet", files_per_batch=files_per_batch)
+    # A pattern, since streams take a single file only as the match of one.
+    return batches.file_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema, files_per_batch=files_per_batch)
 
 
 def _stream_paths(spark: SparkSession, purpose: str) -> streams.StreamPaths:

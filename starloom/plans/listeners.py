@@ -185,19 +185,18 @@ def listener_segments(log: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 HOURS_PER_WEEK = 168
 
 
-def traffic_forecast(songplays: DataFrame, horizon_hours: int = HOURS_PER_WEEK, history_weeks: int = 4) -> DataFrame:
+def traffic_forecast(songplays: DataFrame, horizon_hours: int = HOURS_PER_WEEK) -> DataFrame:
     """Hourly plays for the ``horizon_hours`` after the last played hour: the mean of the
-    same hour of the week over the last ``history_weeks`` weeks (hours without plays count
-    as zero). Output: hour_start, forecast_plays."""
+    same hour of the week over the whole history, from the first played hour on (hours without
+    plays since then count as zero). Output: hour_start, forecast_plays."""
     hourly = (
         songplays.where(F.col("start_time").isNotNull())
         .select(F.floor(F.col("start_time") / 3_600_000).cast("bigint").alias("h"))
         .groupBy("h")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
-    last = hourly.agg(F.max("h").alias("last"))
-    span = history_weeks * HOURS_PER_WEEK
-    grid = last.select(F.explode(F.sequence(F.col("last") - F.lit(span - 1), F.col("last"))).alias("h"))
+    last = hourly.agg(F.min("h").alias("first"), F.max("h").alias("last")).where("last IS NOT NULL")
+    grid = last.select(F.explode(F.sequence("first", "last")).alias("h"))
     history = grid.join(hourly, "h", "left").select("h", F.coalesce("plays", F.lit(0)).alias("plays"))
     # 1970-01-01 was a Thursday; hour-of-week counted from Monday 00:00.
     how = ((F.col("h") + F.lit(72)) % F.lit(HOURS_PER_WEEK)).cast("int")

@@ -231,7 +231,7 @@ def incremental_refresh(
     if n_files == 0:
         return 0
 
-    batch_log = listen_log.join(F.broadcast(new_files) if max_files is not None else new_files, "src_file", "left_semi")
+    batch_log = listen_log.join(new_files, "src_file", "left_semi")
     events = stage_table(batch_log, STAGING_EVENTS, ("src_file",)).accepted()
 
     if last is None:

@@ -117,8 +117,14 @@ def _declared(spec: TableSpec) -> list[tuple[str, str]]:
 
 
 def write_distributed(df: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
-    """Hash-distribute rows on the spec's distribution key so each task writes one bucket."""
-    return df.repartition(buckets, *[F.col(c) for c in spec.distribute_by])
+    """Hash-distribute rows on the spec's distribution key so each task writes one bucket.
+
+    Rows without a key are spread over all tasks. Hashing skips nulls, so the extra column, which
+    is null wherever there is a key, moves no other row.
+    """
+    keys = [F.col(c) for c in spec.distribute_by]
+    keyless = F.when(F.coalesce(*keys).isNull(), F.xxhash64(*df.columns))
+    return df.repartition(buckets, *keys, keyless)
 
 
 def write_sorted(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -62,7 +62,7 @@ def _type_column(name: str, spec_col: SpecColumn, is_text_source: bool, required
     if kind == "digits":
         text = raw if is_text_source else f"CAST({raw} AS STRING)"
         present = f"({text} IS NOT NULL AND {text} <> '')"
-        digits = f"({text} RLIKE '^[0-9]+$')"
+        digits = f"({text} RLIKE '^[0-9]+\\\\z')"
         too_long = f"(length({text}) > {spec_col.max_digits})"
         value = f"CASE WHEN {present} AND {digits} AND NOT {too_long} THEN CAST({text} AS BIGINT) END"
         return _Typed(
@@ -77,7 +77,7 @@ def _type_column(name: str, spec_col: SpecColumn, is_text_source: bool, required
     if is_text_source:
         cleaned = f"(CASE WHEN trim({raw}) = '' THEN NULL ELSE {raw} END)"
         is_number = f"({cleaned} IS NULL OR {cleaned} RLIKE {_sql_string(NUMBER_PATTERN)})"
-        whole = f"try_cast(try_cast({cleaned} AS DECIMAL(38,6)) AS BIGINT)"
+        whole = f"try_cast(try_cast({cleaned} AS DECIMAL(38,18)) AS BIGINT)"
     else:
         cleaned = raw
         is_number = "true"
