@@ -1,7 +1,6 @@
 """Column-level functions (``Column -> Column``), all built from Spark's own expressions."""
 
-from starloom.functions.numeric import parse_number, truncate_whole
-from starloom.functions.text import byte_width, match_key, platform_of_agent, state_codes
+from starloom.functions.text import match_key, platform_of_agent, state_codes
 from starloom.functions.time import (
     epoch_millis_to_timestamp,
     epoch_to_timestamp,
@@ -17,7 +16,6 @@ from starloom.functions.time import (
 )
 
 __all__ = [
-    "byte_width",
     "epoch_millis_to_timestamp",
     "epoch_to_timestamp",
     "extract_day",
@@ -27,10 +25,8 @@ __all__ = [
     "extract_weekday",
     "extract_year",
     "match_key",
-    "parse_number",
     "platform_of_agent",
     "state_codes",
-    "truncate_whole",
     "utc_date",
     "hour_start",
     "week_start",

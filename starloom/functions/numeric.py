@@ -1,31 +1,7 @@
-"""Number parsing and truncation used when staging loosely typed input."""
+"""The form of numbers written as text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
-
 # A JSON-style number written as text: optional sign, digits with an optional fraction,
 # optional exponent. Surrounding blanks are allowed.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-
-
-def parse_number(c: Column, source_type: DataType) -> tuple[Column, Column]:
-    """Return ``(is_number, value)`` for a column of text or of a numeric type.
-
-    ``value`` is a ``decimal(38,6)`` (null when the text is not a number or is too large);
-    ``is_number`` is false only for non-null text that is not a number.
-    """
-    if isinstance(source_type, StringType):
-        is_number = c.isNull() | c.rlike(NUMBER_PATTERN)
-        return is_number, c.try_cast("decimal(38,6)")
-    return F.lit(True), c.try_cast("decimal(38,6)")
-
-
-def truncate_whole(c: Column, source_type: DataType) -> Column:
-    """Truncate toward zero to a whole number, as ``bigint``; null when out of range."""
-    if isinstance(source_type, StringType):
-        return c.try_cast("decimal(38,6)").try_cast("bigint")
-    # A double or decimal casts to bigint by dropping the fraction.
-    return c.try_cast("bigint")

@@ -1,4 +1,4 @@
-"""Text functions: byte widths, key matching, user-agent platforms and US state codes."""
+"""Text functions: key matching, user-agent platforms and US state codes."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def byte_width(c: Column) -> Column:
-    """Length of the text in UTF-8 bytes, as column widths are declared."""
-    return F.octet_length(c)
-
-
 def match_key(c: Column) -> Column:
     """Join form of a text key: trailing spaces do not count when comparing."""
     return F.rtrim(c)

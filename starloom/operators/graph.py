@@ -13,20 +13,31 @@ from pyspark.sql import functions as F
 from starloom.session import shared_dir
 
 
-def cooccurrence_counts(df: DataFrame, group_col: str, item_col: str, count_name: str = "groups") -> DataFrame:
+def cooccurrence_counts(
+    df: DataFrame, group_col: str, item_col: str, count_name: str = "groups", block_items: int = 1000
+) -> DataFrame:
     """For every ordered pair of different items: in how many groups both occur.
 
     Output: ``item``, ``other_item``, ``count_name``. Each unordered pair is generated
     once per shared group (``item < other_item``), counted with a partial aggregate, then
-    mirrored, so the join emits half the pairs. A group with m distinct items still yields
-    m(m-1)/2 pairs, which one task makes unless its input is large enough to be split.
+    mirrored, so the join emits half the pairs. The items of a large group are dealt into
+    blocks of about ``block_items``, and each pair of blocks is joined on its own, so the
+    pairs of one group are made by many tasks.
     """
     members = df.select(F.col(group_col).alias("_g"), F.col(item_col).alias("_i")).distinct()
-    left = members.select("_g", F.col("_i").alias("item"))
-    right = members.select("_g", F.col("_i").alias("other_item"))
+    blocks = members.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_items)).alias("_blocks"))
+    dealt = members.join(blocks, "_g").select(
+        "_g", "_i", F.pmod(F.xxhash64("_i"), "_blocks").alias("_block"),
+        F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"),
+    )
+    cells = dealt.select(
+        "_g", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"), "_i", "_block"
+    )
+    left = cells.withColumnsRenamed({"_i": "item", "_block": "_left"})
+    right = cells.withColumnsRenamed({"_i": "other_item", "_block": "_right"})
     half = (
-        left.join(right, "_g")
-        .where(F.col("item") < F.col("other_item"))
+        left.join(right, ["_g", "_low", "_high"])
+        .where((F.col("item") < F.col("other_item")) & ((F.col("_low") == F.col("_high")) | (F.col("_left") != F.col("_right"))))
         .groupBy("item", "other_item")
         .agg(F.count(F.lit(1)).alias(count_name))
     )

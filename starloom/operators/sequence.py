@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import epoch_millis_to_timestamp
 
 DEFAULT_BUCKET_MS = 3_600_000
+SLICE_MS = 60_000
 
 
 def _bucket(time_col: str, bucket_ms: int) -> Column:
@@ -113,13 +114,53 @@ def gap_sessions(
     )
 
 
+def value_runs(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    counted: Column,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """Unbroken runs of equal ``value`` in each key's rows by ``order`` (the first column is a
+    millisecond time).
+
+    Output: key, ``run_no`` (1, 2, ...), the value, ``start_ts``, ``next_start_ts`` (null for
+    the last run) and ``counted``, the run's rows for which that condition holds. Rows with a
+    null time are ignored. Runs are found inside (key, time bucket) partitions and then joined
+    up per key.
+    """
+    time_col = order[0]
+    rows = df.where(F.col(time_col).isNotNull()).withColumns({"_bkt": _bucket(time_col, bucket_ms), "_hit": counted})
+    upto = (Window.unboundedPreceding, Window.currentRow)
+
+    def numbered(frame: DataFrame, w, name: str) -> DataFrame:
+        same = F.col(value).eqNullSafe(F.lag(value).over(w)) & (F.row_number().over(w) > 1)
+        starts = frame.withColumn("_starts", F.when(same, 0).otherwise(1))
+        return starts.withColumn(name, F.sum("_starts").over(w.rowsBetween(*upto)))
+
+    pieces = (
+        numbered(rows, Window.partitionBy(key, "_bkt").orderBy(*order), "_piece")
+        .groupBy(key, "_bkt", "_piece", value)
+        .agg(F.min(time_col).alias("_start"), F.count_if("_hit").alias("_hits"))
+    )
+    runs = (
+        numbered(pieces, Window.partitionBy(key).orderBy("_bkt", "_piece"), "run_no")
+        .groupBy(key, "run_no", value)
+        .agg(F.min("_start").alias("start_ts"), F.sum("_hits").alias("counted"))
+    )
+    following = F.lead("start_ts").over(Window.partitionBy(key).orderBy("run_no"))
+    return runs.select(key, F.col("run_no").cast("int"), value, "start_ts", following.alias("next_start_ts"), "counted")
+
+
 def peak_overlap_per_day(intervals: DataFrame, start_col: str = "start_ts", end_col: str = "end_ts") -> DataFrame:
     """For each UTC date some interval overlaps: ``day`` and ``peak``, the largest number of
     intervals open at one instant of that date. Intervals are closed ``[start, end]`` in
     epoch milliseconds, so one ending at the instant another starts overlaps it.
 
-    Within a date, a running sum over +1 (start) and -1 (just after end) events, ordered
-    with ends first at equal times, counts the intervals that start or end there. Intervals
+    Within a date, starts count +1 and the instants just after ends -1. These changes are
+    summed per instant and run up inside slices of a minute, then over the slices, so no task
+    sorts all intervals of a date. Intervals
     carried over from earlier dates are counted by a running sum over per-date deltas; that
     sum runs over distinct calendar dates only, whose number does not grow with the data.
     """
@@ -156,8 +197,16 @@ def peak_overlap_per_day(intervals: DataFrame, start_col: str = "start_ts", end_
             )
         ).alias("x")
     ).select("x.d", "x.t", "x.delta")
-    we = Window.partitionBy("d").orderBy("t", "delta").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_day = events.withColumn("run", F.sum("delta").over(we)).groupBy("d").agg(F.max("run").alias("max_run"))
+    instants = events.groupBy("d", "t").agg(F.sum("delta").alias("delta")).withColumn("slice", _bucket("t", SLICE_MS))
+    in_slice = Window.partitionBy("d", "slice").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = (
+        instants.withColumn("run", F.sum("delta").over(in_slice))
+        .groupBy("d", "slice")
+        .agg(F.sum("delta").alias("delta"), F.max("run").alias("highest"))
+    )
+    earlier = Window.partitionBy("d").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    highest = F.coalesce(F.sum("delta").over(earlier), F.lit(0)) + F.col("highest")
+    in_day = slices.select("d", highest.alias("run")).groupBy("d").agg(F.max("run").alias("max_run"))
     both = in_day.join(carry, "d", "full")
     peak = F.coalesce("carry_in", F.lit(0)) + F.greatest(F.lit(0), F.coalesce("max_run", F.lit(0)))
     return both.select(F.col("d").alias("day"), peak.cast("bigint").alias("peak"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,52 +25,18 @@ def sample_rows(df: DataFrame, fraction: float, seed: int = 0, generated: tuple[
     return df.where(u < F.lit(float(fraction))).drop("_values", "_equal")
 
 
-def _summary_schema(item_type: str) -> str:
-    return f"item {item_type}, est long, seen long"
-
-
 def heavy_hitters(df: DataFrame, item_col: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Items holding at least ``support`` of all rows, with approximate counts, in one pass.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters, folded batch
-    by batch so memory stays bounded whatever the partition size; summaries are then
-    summed per item. An estimate never exceeds the true count and falls short by at most
-    ``error * N``. Reported: items whose estimate reaches ``(support - error) * N``, which
-    includes every item at ``support`` and no item below ``support - 2 * error``.
+    Counts come from Spark's frequent-items sketch, sized so that each is within ``error`` of
+    all rows. Reported: items whose estimate reaches ``(support - error) * N``, which includes
+    every item at ``support`` and no item below ``support - 2 * error``. Nulls are no item.
     """
-    k = int(math.ceil(1.0 / error))
-    item_type = dict(df.dtypes)[item_col]
-
-    def summarise(batches):
-        counters: dict = {}
-        seen = 0
-        for pdf in batches:
-            col = pdf[item_col]
-            seen += len(col)
-            vc = col.dropna().value_counts()
-            for key, cnt in vc.items():
-                counters[key] = counters.get(key, 0) + int(cnt)
-            nulls = int(col.isna().sum())
-            if nulls:
-                counters[None] = counters.get(None, 0) + nulls
-            if len(counters) > k:
-                ordered = sorted(counters.values(), reverse=True)
-                cut = ordered[k]
-                counters = {key: c - cut for key, c in counters.items() if c - cut > 0}
-        rows = [(key, c, 0) for key, c in counters.items()]
-        rows.append((None, 0, seen))
-        yield pd.DataFrame(rows, columns=["item", "est", "seen"])
-
-    summaries = df.select(item_col).mapInPandas(summarise, _summary_schema(item_type))
-    total = summaries.agg(F.sum("seen").alias("n")).withColumn("_one", F.lit(1))
-    merged = (
-        summaries.where(F.col("est") > 0)
-        .groupBy("item")
-        .agg(F.sum("est").alias("est"))
-        .withColumn("_one", F.lit(1))
-    )
-    # The total is a single row, joined to every item on a constant key.
-    flagged = merged.join(F.broadcast(total), "_one")
-    return flagged.where(F.col("est") >= F.lit(support - error) * F.col("n")).select(
-        F.col("item").alias(item_col), F.col("est").alias("approx_count")
+    tracked = math.ceil(4 / error)
+    most = math.ceil(1 / (support - 2 * error))
+    top = df.agg(
+        F.expr(f"approx_top_k(`{item_col}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    ).select(F.explode("top").alias("top"), "n")
+    return top.where(F.col("top.count") >= F.lit(support - error) * F.col("n")).select(
+        F.col("top.item").alias(item_col), F.col("top.count").alias("approx_count")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import platform_of_agent
 from starloom.functions.time import epoch_millis_to_timestamp, epoch_start, utc_date, week_start
 from starloom.operators.dedupe import dedupe_deliveries, repeated_deliveries
-from starloom.operators.sequence import gap_sessions, peak_overlap_per_day, with_next
+from starloom.operators.sequence import gap_sessions, peak_overlap_per_day, value_runs, with_next
 
 SONG_PAGE = "NextSong"
 CANCEL_PAGES = ("Cancel", "Cancellation Confirmation")
@@ -205,6 +205,20 @@ def level_transitions(log: DataFrame) -> DataFrame:
     )
 
 
+def user_level_history(log: DataFrame) -> DataFrame:
+    """Per known listener, one row for each unbroken period on a level: user_id, period_no,
+    level, valid_from, valid_to (the next period's start, null for the last) and plays."""
+    rows = dedupe_log_records(log).where(F.col("ts").isNotNull() & _known_user())
+    runs = value_runs(
+        rows.select("userId", "ts", "sessionId", "itemInSession", "level", "page"),
+        "userId", ["ts", "sessionId", "itemInSession", "level"], "level", F.col("page") == F.lit(SONG_PAGE),
+    )
+    return runs.select(
+        F.col("userId").alias("user_id"), F.col("run_no").alias("period_no"), "level",
+        F.col("start_ts").alias("valid_from"), F.col("next_start_ts").alias("valid_to"), F.col("counted").alias("plays"),
+    )
+
+
 def churned_users(log: DataFrame) -> DataFrame:
     """Listeners who confirmed a cancellation: when, at which level, and songs played before."""
     rows = dedupe_log_records(log).where(_known_user())

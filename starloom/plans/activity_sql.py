@@ -63,6 +63,17 @@ n AS (SELECT *, sum(new) OVER (PARTITION BY userId ORDER BY ts ROWS BETWEEN UNBO
 SELECT userId AS user_id, CAST(session_no AS INTEGER) AS session_no, min(ts) AS start_ts, max(ts) AS end_ts,
        count(*) AS events, count(DISTINCT sessionId) AS source_sessions
 FROM n GROUP BY 1, 2"""
+USER_LEVEL_HISTORY_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, level) AS n
+           FROM {DEDUPED_LOG} WHERE ts IS NOT NULL AND {KNOWN_USER}),
+f AS (SELECT *, CASE WHEN level IS DISTINCT FROM lag(level) OVER (PARTITION BY userId ORDER BY n) THEN 1 ELSE 0 END AS new
+      FROM r),
+p AS (SELECT *, sum(new) OVER (PARTITION BY userId ORDER BY n) AS period_no FROM f),
+g AS (SELECT userId, period_no, level, min(ts) AS valid_from, count(*) FILTER (WHERE page = 'NextSong') AS plays
+      FROM p GROUP BY ALL)
+SELECT userId AS user_id, CAST(period_no AS INTEGER) AS period_no, level, valid_from,
+       lead(valid_from) OVER (PARTITION BY userId ORDER BY period_no) AS valid_to, plays
+FROM g"""
 SKIP_RATE_BY_SONG_SQL = f"""
 WITH r AS (SELECT *, lead(ts) OVER (PARTITION BY sessionId ORDER BY ts, itemInSession, page, song, artist) AS next_ts
            FROM {DEDUPED_LOG} WHERE ts IS NOT NULL)

@@ -196,26 +196,26 @@ def sample_plays(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
 def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines parsed with the declared schema into staging_events_table."""
     staged = loads.load_staging_events(Inputs(spark, data_dir).table("log_lines"))
-    return store_staged(spark, staged, "load_staging_events")
+    return store_staged(spark, staged.stored(), "load_staging_events")
 
 
 def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw song documents parsed with the declared schema into staging_songs_table."""
     staged = loads.load_staging_songs(Inputs(spark, data_dir).table("song_files"))
-    return store_staged(spark, staged, "load_staging_songs")
+    return store_staged(spark, staged.stored(), "load_staging_songs")
 
 
 def load_events_by_jsonpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines staged by the configured JSON path of each column."""
     d = Inputs(spark, data_dir)
     staged = loads.load_events_by_jsonpaths(d.table("log_lines"), loads.jsonpaths_of(d.table("log_jsonpaths")))
-    return store_staged(spark, staged, "load_events_by_jsonpaths")
+    return store_staged(spark, staged.stored(), "load_events_by_jsonpaths")
 
 
 def load_events_literal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines staged as a case-sensitive mapping onto lower-cased names would."""
     staged = loads.load_staging_events(Inputs(spark, data_dir).table("log_lines"), key_case="lower")
-    return store_staged(spark, staged, "load_events_literal_keys")
+    return store_staged(spark, staged.stored(), "load_events_literal_keys")
 
 
 def load_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,6 +266,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, db, d.table("log_lines"), d.table("song_files"))
 
 
+def full_refresh_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that a full refresh leaves in the seven tables, as text."""
+    d = Inputs(spark, data_dir)
+    db = new_database(spark, "full_refresh_contents")
+    refresh.full_refresh(spark, db, d.table("log_lines"), d.table("song_files"))
+    return refresh.stored_contents(spark, db)
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Log files processed in batches until none is new; final star row counts."""
     d = Inputs(spark, data_dir)
@@ -425,6 +433,11 @@ def skip_rate_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.skip_rate_by_user(Inputs(spark, data_dir).listen_log)
 
 
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's unbroken periods on a subscription level."""
+    return activity.user_level_history(Inputs(spark, data_dir).listen_log)
+
+
 def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upgrades and downgrades between consecutive records."""
     return activity.level_transitions(Inputs(spark, data_dir).listen_log)

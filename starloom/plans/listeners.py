@@ -7,6 +7,8 @@ train and score on executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,6 +22,7 @@ from starloom.functions.time import epoch_millis_to_timestamp
 from starloom.operators.graph import connected_components, cooccurrence_counts, pagerank
 from starloom.operators.relational import dense_index
 from starloom.plans import activity
+from starloom.session import shared_dir
 
 SONG_PAGE = "NextSong"
 
@@ -37,7 +40,10 @@ def shared_listener_edges(songplays: DataFrame) -> tuple[DataFrame, DataFrame]:
 def artist_coplay_components(songplays: DataFrame, min_listeners: int = 3) -> DataFrame:
     """Connected components of artists linked by at least ``min_listeners`` shared listeners;
     each artist is labelled with the smallest artist_id of its component."""
-    nodes, edges = shared_listener_edges(songplays)
+    nodes = songplays.where(F.col("user_id").isNotNull()).select(F.col("artist_id").alias("id")).distinct()
+    # An artist with fewer listeners than that has no link.
+    heard = songplays.groupBy("artist_id").agg(F.countDistinct("user_id").alias("n")).where(F.col("n") >= min_listeners)
+    _, edges = shared_listener_edges(songplays.join(heard, "artist_id", "left_semi"))
     strong = edges.where(F.col("weight") >= min_listeners).select("src", "dst")
     labels = connected_components(nodes, strong)
     return labels.select(F.col("id").alias("artist_id"), "component")
@@ -108,6 +114,9 @@ def churn_model(log: DataFrame) -> DataFrame:
         .withColumn("churned", F.coalesce("churned", F.lit(0)).cast("int"))
         .withColumn("label", F.col("churned").cast("double"))
     )
+    # Balancing, scaling, fitting and scoring all read these rows.
+    shared_dir(log.sparkSession)
+    data = data.checkpoint()
     stages = [
         VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -134,15 +143,22 @@ def song_recommendations(songplays: DataFrame, k: int = 10, rank: int = 16, seed
     counts = songplays.where(F.col("user_id").isNotNull()).groupBy("user_id", "song_id").agg(
         F.count(F.lit(1)).cast("float").alias("plays")
     )
-    song_index = dense_index(counts, "song_id", "item")
-    user_index = dense_index(counts, "user_id", "user")
-    ratings = counts.join(song_index, "song_id").join(user_index, "user_id").select("user", "item", "plays")
+    # Numbers are given once, so that training and mapping back agree.
+    shared_dir(songplays.sparkSession)
+    song_index = dense_index(counts, "song_id", "item").checkpoint()
+    user_index = dense_index(counts, "user_id", "user").checkpoint()
+    ratings = counts.join(song_index, "song_id").join(user_index, "user_id").select("user", "item", "plays").checkpoint()
     als = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(ratings)
-    heard = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    most_heard = heard.agg(F.max("n")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_heard))
+    # A listener needs as many candidates as songs heard, and ten more. Listeners are taken by
+    # powers of four of that number, so that a heavy one lengthens no light one's list.
+    heard = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("n")).withColumn("size", F.floor(F.log(4.0, "n")))
+    sizes = heard.groupBy("size").agg(F.max("n").alias("most")).collect()
+    recs = reduce(
+        DataFrame.unionByName,
+        [model.recommendForUserSubset(heard.where(F.col("size") == s["size"]), k + s["most"]) for s in sizes],
+    )
     flat = recs.select("user", F.posexplode("recommendations").alias("pos", "rec")).select(
         "user", "pos", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")
     )

@@ -2,8 +2,8 @@
 
 ``load_staging`` appends raw input to the staging tables, ``populate_star`` builds and
 appends the star tables from staging, ``full_refresh`` resets and runs both. Dimensions
-are written before the fact, and the fact is matched against the *written* songs and
-artists this run wrote. Rows added are counted from table metadata before and after each
+are written before the fact, and the fact is matched against all rows that the songs and
+artists tables then hold. Rows added are counted from table metadata before and after each
 append.
 
 ``incremental_refresh`` processes only log files it has not processed before. Each batch
@@ -18,6 +18,7 @@ catalog entries and never deletes files written by an earlier run.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ from starloom.plans.warehouse import (
     qualified,
     replicate_dimension,
 )
-from starloom.session import new_run_dir, shared_dir
+from starloom.session import new_run_dir
+from starloom.sources.files import read_log_lines, read_song_files
 from starloom.sources.staging import Staged, stage_table
 from starloom.specs import (
     ALL_SPECS,
@@ -75,8 +77,8 @@ def _append_staged(spark: SparkSession, database: str, staged: Staged) -> tuple[
 def load_staging(spark: SparkSession, database: str, log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
     """Append raw log lines, then raw song files, to staging; report loaded and rejected."""
     ensure_tables(spark, database, [STAGING_EVENTS, STAGING_SONGS])
-    ev = _append_staged(spark, database, load_staging_events(log_lines))
-    so = _append_staged(spark, database, load_staging_songs(song_files))
+    ev = _append_staged(spark, database, load_staging_events(log_lines).stored())
+    so = _append_staged(spark, database, load_staging_songs(song_files).stored())
     return spark.createDataFrame(
         [(STAGING_EVENTS.name, ev[0], ev[1]), (STAGING_SONGS.name, so[0], so[1])],
         "table_name string, loaded bigint, rejected bigint",
@@ -98,24 +100,22 @@ def populate_star(spark: SparkSession, database: str) -> DataFrame:
     """Build users, songs, artists and time, then songplays, from the staging tables and
     append them; report rows added per table.
 
-    The songs and artists are checkpointed, appended, and then the fact is matched against
-    exactly those written rows, so a second run into non-empty tables adds the same rows
-    again rather than matching against every earlier copy.
+    The fact is matched against the stored songs and artists, whichever run wrote them. A second
+    run without a reset therefore doubles both and matches every record four times;
+    :func:`full_refresh` is the repeatable job.
     """
     ensure_tables(spark, database, [USERS, SONGS, ARTISTS, TIME, SONGPLAYS])
     events = spark.table(qualified(database, STAGING_EVENTS))
     staged_songs = spark.table(qualified(database, STAGING_SONGS))
-    shared_dir(spark)
-    songs = star.build_songs(staged_songs).checkpoint(eager=True)
-    artists = star.build_artists(staged_songs).checkpoint(eager=True)
     added = {
         USERS.name: append_rows(star.build_users(events), database, USERS),
-        SONGS.name: append_rows(songs, database, SONGS),
-        ARTISTS.name: append_rows(artists, database, ARTISTS),
+        SONGS.name: append_rows(star.build_songs(staged_songs), database, SONGS),
+        ARTISTS.name: append_rows(star.build_artists(staged_songs), database, ARTISTS),
         TIME.name: append_rows(star.build_time(events), database, TIME),
     }
     catalogue = star.song_catalogue(
-        replicate_dimension(songs, added[SONGS.name]), replicate_dimension(artists, added[ARTISTS.name])
+        replicate_dimension(spark.table(qualified(database, SONGS))),
+        replicate_dimension(spark.table(qualified(database, ARTISTS))),
     )
     offset = max_key(spark, database, SONGPLAYS, "songplay_id") + 1
     facts = star.build_songplays(events, catalogue, id_offset=offset)
@@ -132,14 +132,42 @@ def table_counts(spark: SparkSession, database: str, specs) -> DataFrame:
 def full_refresh(spark: SparkSession, database: str, log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
     """Drop and recreate all seven tables, load both raw inputs, populate the star schema;
     report final row counts. Rerunning it, also after a stop, gives the same tables."""
+    _reload(spark, database, log_lines, song_files)
+    return table_counts(spark, database, ALL_SPECS)
+
+
+def refresh_from_folders(spark: SparkSession, database: str, log_path: str, song_path: str) -> DataFrame:
+    """:func:`full_refresh` from every log file and song file under two folders, at any depth.
+
+    Returns table_name, row_count and rejected, the lines or files quarantined (null for the
+    star tables)."""
+    loaded = _reload(spark, database, read_log_lines(spark, log_path), read_song_files(spark, song_path))
+    counts = table_counts(spark, database, ALL_SPECS)
+    return counts.join(loaded.select("table_name", "rejected"), "table_name", "left")
+
+
+def stored_contents(spark: SparkSession, database: str) -> DataFrame:
+    """Every row of the seven tables: table_name and fields, its values as text without
+    generated ids."""
+    parts = [
+        spark.table(qualified(database, s)).select(
+            F.lit(s.name).alias("table_name"), F.array(*[F.col(c.name).cast("string") for c in s.columns]).alias("fields")
+        )
+        for s in ALL_SPECS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _reload(spark: SparkSession, database: str, log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Reset the seven tables and fill them; report loaded and rejected rows of staging."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     drop_tables(spark, database, ALL_SPECS)
     for quarantine in (STAGING_EVENTS, STAGING_SONGS):
         drop_table_entry(spark, database, quarantine.name + "_quarantine")
     create_tables(spark, database, ALL_SPECS)
-    load_staging(spark, database, log_lines, song_files)
+    loaded = load_staging(spark, database, log_lines, song_files)
     populate_star(spark, database)
-    return table_counts(spark, database, ALL_SPECS)
+    return loaded
 
 
 # Incremental refresh -----------------------------------------------------------------------
@@ -214,12 +242,14 @@ def incremental_refresh(
     if not _exists(spark, database, MANIFEST):
         root = root or new_run_dir(spark, f"incremental_{database}")
         spark.sql(
-            f"CREATE TABLE {qualified(database, MANIFEST)} (src_file STRING, {BATCH} BIGINT, {ATTEMPT} STRING) "
+            f"CREATE TABLE {qualified(database, MANIFEST)} (src_file STRING, {BATCH} BIGINT, {ATTEMPT} STRING, next_id BIGINT) "
             f"USING parquet LOCATION '{root}/{MANIFEST}'"
         )
 
     done = _committed(spark, database)
-    last_row = done.groupBy(BATCH, ATTEMPT).count().orderBy(F.col(BATCH).desc()).limit(1).collect()
+    last_row = (
+        done.groupBy(BATCH, ATTEMPT).agg(F.max("next_id").alias("next_id")).orderBy(F.col(BATCH).desc()).limit(1).collect()
+    )
     last = None if not last_row else (int(last_row[0][BATCH]), last_row[0][ATTEMPT])
     batch = 0 if last is None else last[0] + 1
     attempt = uuid.uuid4().hex
@@ -253,15 +283,17 @@ def incremental_refresh(
 
     _write_attempt(star.build_time(events), database, TIME, batch, attempt)
     catalogue = star.song_catalogue(songs_now.drop(BATCH, ATTEMPT), artists_now.drop(BATCH, ATTEMPT))
-    # Ids of a batch live in their own range: 13 bits of batch, then the per-batch id.
-    offset = F.lit(batch).cast("bigint") * F.lit(1 << 50)
-    facts = star.build_songplays(events, catalogue)
-    facts = facts.withColumn("songplay_id", F.col("songplay_id") + offset)
-    _write_attempt(facts, database, SONGPLAYS, batch, attempt)
+    # Ids go on after the largest committed one, which the manifest keeps.
+    next_id = last_row[0]["next_id"] if last_row else 0
+    _write_attempt(star.build_songplays(events, catalogue, id_offset=next_id), database, SONGPLAYS, batch, attempt)
+    written = spark.table(qualified(database, SONGPLAYS)).where((F.col(BATCH) == batch) & (F.col(ATTEMPT) == attempt))
+    largest = written.agg(F.max("songplay_id")).first()[0]
+    next_id = next_id if largest is None else largest + 1
 
     # Commit last: only now does the batch count as done.
     new_files.select(
-        "src_file", F.lit(batch).cast("bigint").alias(BATCH), F.lit(attempt).alias(ATTEMPT)
+        "src_file", F.lit(batch).cast("bigint").alias(BATCH), F.lit(attempt).alias(ATTEMPT),
+        F.lit(next_id).cast("bigint").alias("next_id"),
     ).write.insertInto(qualified(database, MANIFEST))
     return n_files
 

@@ -133,16 +133,14 @@ def write_sorted(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
-def replicate_dimension(df: DataFrame, row_count: int | None, max_rows: int = 500_000) -> DataFrame:
-    """Mark a dimension for broadcast joins when its known row count is small enough.
+def replicate_dimension(df: DataFrame, max_bytes: int = 50_000_000) -> DataFrame:
+    """Mark a dimension for broadcast joins when its measured size is at most ``max_bytes``.
 
-    The default limit keeps a broadcast of these dimensions (about 100 bytes a row) near
-    50 MB. Without a known count, or above the limit, the planner and adaptive execution
-    decide from measured sizes instead, falling back to a shuffled join with skew splitting.
+    A larger one is left to the planner and adaptive execution, which fall back to a
+    shuffled join with skew splitting.
     """
-    if row_count is not None and row_count <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def append_rows(df: DataFrame, database: str, spec: TableSpec, buckets: int | None = None) -> int:
@@ -171,16 +169,3 @@ def max_key(spark: SparkSession, database: str, spec: TableSpec, column: str) ->
     value = spark.table(qualified(database, spec)).agg(F.max(column)).first()[0]
     return -1 if value is None else int(value)
 
-
-def row_counts(spark: SparkSession, database: str, specs: Sequence[TableSpec]) -> DataFrame:
-    """table_name, row_count for the given tables, counted in one union job."""
-    parts = [
-        spark.table(qualified(database, s)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(s.name).alias("table_name"), "row_count"
-        )
-        for s in specs
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

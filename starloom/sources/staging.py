@@ -12,7 +12,7 @@ Reasons, first applicable wins: ``empty`` and ``malformed`` (set by the JSON par
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 
 from starloom.functions.numeric import NUMBER_PATTERN
 from starloom.operators.relational import add_surrogate_key
+from starloom.session import new_run_dir
 from starloom.specs import Column as SpecColumn
 from starloom.specs import TableSpec
 
@@ -192,6 +193,18 @@ class Staged:
     def rejected(self) -> DataFrame:
         return rejected_rows(self.checked, self.passthrough)
 
+    def stored(self) -> Staged:
+        """The same result, checked once and written to a new folder that both outputs read.
+
+        Worth it where parsing costs more than writing, as with JSON. Raw values are kept of
+        rejected rows only.
+        """
+        spark = self.checked.sparkSession
+        folder = new_run_dir(spark, f"checked_{self.spec.name}")
+        raw = F.when(F.col(REASON_COL).isNotNull(), F.col(RAW_COL))
+        self.checked.withColumn(RAW_COL, raw).write.parquet(folder)
+        return replace(self, checked=spark.read.schema(self.checked.schema).parquet(folder))
+
 
 def stage_table(df: DataFrame, spec: TableSpec, passthrough: tuple[str, ...] = ()) -> Staged:
     """Stage an already parsed table (e.g. Parquet) whose columns match the spec by name.

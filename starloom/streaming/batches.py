@@ -18,6 +18,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class BatchStore:
@@ -34,7 +36,7 @@ class BatchStore:
         self.root = root.rstrip("/")
         self.schema = schema
         self._commit_schema = StructType(
-            [StructField(BATCH_COL, LongType()), StructField(ATTEMPT_COL, StringType())]
+            [StructField(BATCH_COL, LongType()), StructField(ATTEMPT_COL, StringType()), StructField("last_id", LongType())]
         )
         # Appending nothing makes both folders exist without touching earlier output.
         spark.createDataFrame([], self._commit_schema).write.mode("append").parquet(self._commits)
@@ -48,14 +50,22 @@ class BatchStore:
     def _commits(self) -> str:
         return f"{self.root}/commits"
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, id_col: str | None = None) -> None:
+        """Write and commit a batch. With ``id_col``, the commit keeps its largest generated id."""
         attempt = uuid.uuid4().hex
-        df.select(*self.schema.fieldNames()).write.parquet(
-            f"{self._data}/{BATCH_COL}={int(batch_id)}/{ATTEMPT_COL}={attempt}"
-        )
-        self.spark.createDataFrame([(int(batch_id), attempt)], self._commit_schema).write.mode("append").parquet(
-            self._commits
-        )
+        folder = f"{self._data}/{BATCH_COL}={int(batch_id)}/{ATTEMPT_COL}={attempt}"
+        df.select(*self.schema.fieldNames()).write.parquet(folder)
+        last_id = None
+        if id_col:
+            last_id = self.spark.read.schema(self.schema).parquet(folder).agg(F.max(id_col)).first()[0]
+        commit = self.spark.createDataFrame([(int(batch_id), attempt, last_id)], self._commit_schema)
+        commit.write.mode("append").parquet(self._commits)
+
+    def next_id(self, batch_id: int) -> int:
+        """The first generated id that is free for a batch: after all of earlier batches."""
+        commits = self.spark.read.schema(self._commit_schema).parquet(self._commits)
+        last = commits.where(F.col(BATCH_COL) < int(batch_id)).agg(F.max("last_id")).first()[0]
+        return 0 if last is None else last + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         full = StructType(
@@ -88,8 +98,13 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     """Process everything available now, batch by batch, then stop.
 
     Progress lives in ``checkpoint``: a rerun with the same checkpoint resumes after the
-    last finished batch and reruns an unfinished one.
+    last finished batch and reruns an unfinished one. State is kept in RocksDB, beyond executor
+    memory, unless the session names another store.
     """
+    conf = stream.sparkSession.conf
+    chosen = conf.get(STATE_STORE, None)
+    if chosen is None:
+        conf.set(STATE_STORE, ROCKSDB)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: handle(df, int(batch_id)))
         .outputMode(output_mode)
@@ -97,6 +112,8 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
         .trigger(availableNow=True)
         .start()
     )
+    if chosen is None:
+        conf.unset(STATE_STORE)
     query.awaitTermination()
     error = query.exception()
     if error is not None:

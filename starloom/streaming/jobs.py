@@ -21,8 +21,6 @@ from starloom.specs import STAGING_EVENTS, STAGING_SONGS
 from starloom.streaming.batches import BATCH_COL, BatchStore, latest_per_key, run_batches
 
 SONG_PAGE = "NextSong"
-# Generated ids of a batch: the batch number above bit 50, the per-batch id below.
-BATCH_ID_SHIFT = 1 << 50
 
 
 @dataclass
@@ -50,11 +48,9 @@ def stream_staging_events(spark: SparkSession, lines: DataFrame, paths: StreamPa
     bad = BatchStore(spark, paths.output("quarantine"), probe.rejected().schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        staged = load_staging_events(batch)
-        good.write(staged.accepted(F.lit(batch_id).cast("bigint") * F.lit(BATCH_ID_SHIFT)), batch_id)
+        staged = load_staging_events(batch).stored()
+        good.write(staged.accepted(good.next_id(batch_id)), batch_id, STAGING_EVENTS.generated_key)
         bad.write(staged.rejected(), batch_id)
-        batch.unpersist()
 
     run_batches(lines, handle, paths.checkpoint)
     return good.read().drop(BATCH_COL)
@@ -74,8 +70,8 @@ def stream_songplays(spark: SparkSession, log: DataFrame, catalog: DataFrame, pa
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         staged = stage_table(batch, STAGING_EVENTS, ("src_file",))
-        offset = batch_id * BATCH_ID_SHIFT
-        facts.write(star.build_songplays(staged.accepted(), catalogue, id_offset=offset), batch_id)
+        plays = star.build_songplays(staged.accepted(), catalogue, id_offset=facts.next_id(batch_id))
+        facts.write(plays, batch_id, "songplay_id")
         bad.write(staged.rejected(), batch_id)
         batch.unpersist()
 

@@ -36,6 +36,7 @@ CASES = [
     ("check_primary_key", A.CHECK_PRIMARY_KEY_SQL),
     ("check_foreign_key", A.CHECK_FOREIGN_KEY_SQL),
     ("row_counts", A.ROW_COUNTS_SQL),
+    ("user_level_history", A.USER_LEVEL_HISTORY_SQL),
     ("populate_star", A.POPULATE_STAR_SQL),
     ("incremental_refresh", A.INCREMENTAL_REFRESH_SQL),
     ("top_artists", analytics_sql.TOP_ARTISTS_SQL),

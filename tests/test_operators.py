@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from starloom.functions.text import platform_of_agent, state_codes
 from starloom.functions.time import epoch_millis_to_timestamp, epoch_to_timestamp, extract_weekday
+from starloom.operators.graph import cooccurrence_counts
 from starloom.operators.relational import (
     Order,
     add_surrogate_key,
@@ -19,7 +22,8 @@ from starloom.operators.relational import (
     rank_within_key,
     top_k,
 )
-from starloom.operators.sequence import gap_sessions, peak_overlap_per_day, with_next
+from starloom.operators.sequence import gap_sessions, peak_overlap_per_day, value_runs, with_next
+from starloom.operators.sketches import heavy_hitters
 from starloom.plans import jobs, star
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import create_tables, drop_tables, replicate_dimension, write_sorted
@@ -135,11 +139,47 @@ def test_peak_overlap_counts_touching_intervals(spark):
     assert got == {"1970-01-01": 3, "1970-01-02": 1, "1970-01-03": 1}
 
 
+def test_peak_overlap_matches_every_instant(spark):
+    rows = [(i * 7919 % 400_000, i * 7919 % 400_000 + i * 104_729 % 90_000) for i in range(300)]
+    want = max(sum(s <= t <= e for s, e in rows) for t, _ in rows)
+    got = peak_overlap_per_day(spark.createDataFrame(rows, "start_ts bigint, end_ts bigint")).collect()
+    assert [r["peak"] for r in got] == [want]
+
+
+def test_pairs_of_a_large_group_are_counted_in_blocks(spark):
+    rows = [("big", i) for i in range(60)] + [("small", i) for i in (3, 4, 99)] + [("one", 5)]
+    df = spark.createDataFrame(rows * 2, "g string, i int")
+    got = Counter(map(tuple, cooccurrence_counts(df, "g", "i", block_items=7).collect()))
+    want = Counter()
+    for a, b in permutations(range(60), 2):
+        want[a, b, 2 if {a, b} == {3, 4} else 1] += 1
+    for a, b in ((3, 99), (4, 99)):
+        want[a, b, 1] += 1
+        want[b, a, 1] += 1
+    assert got == want
+
+
+def test_value_runs_cross_time_buckets(spark):
+    hour = 3_600_000
+    rows = [("u", 0, "a"), ("u", 5, "a"), ("u", hour, "a"), ("u", hour + 1, None), ("u", 9 * hour, None), ("u", 9 * hour + 1, "a")]
+    df = spark.createDataFrame(rows, "k string, ts bigint, v string")
+    got = sorted(map(tuple, value_runs(df, "k", ["ts"], "v", F.col("ts") > 0).collect()), key=lambda r: r[1])
+    assert got == [("u", 1, "a", 0, hour + 1, 2), ("u", 2, None, hour + 1, 9 * hour + 1, 2), ("u", 3, "a", 9 * hour + 1, None, 1)]
+
+
+def test_heavy_hitters_within_bounds_and_without_python(spark):
+    df = spark.range(100_000).select(F.when(F.col("id") % 50 == 0, F.lit(-1)).otherwise(F.col("id")).alias("x"))
+    top = heavy_hitters(df, "x")
+    (row,) = top.collect()
+    assert row["x"] == -1 and abs(row["approx_count"] - 2000) <= 100
+    assert "Python" not in _plan(top) and "MapInPandas" not in _plan(top)
+
+
 def test_replicated_dimension_is_broadcast(spark):
     d = Inputs(spark, data_dir("sf0.001"))
-    facts = star.build_songplays(d.staged_events, star.song_catalogue(replicate_dimension(d.songs, 10), d.artists))
+    facts = star.build_songplays(d.staged_events, star.song_catalogue(replicate_dimension(d.songs), d.artists))
     assert "BroadcastHashJoin" in _plan(facts)
-    big = replicate_dimension(d.songs, 10**9)
+    big = replicate_dimension(d.songs, max_bytes=10)
     assert big is d.songs
 
 

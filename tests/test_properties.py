@@ -178,7 +178,8 @@ def test_populate_twice_appends_again(spark):
     refresh.stage_parsed(spark, db, d.listen_log, d.song_catalog)
     once = {r["table_name"]: r["rows_added"] for r in refresh.populate_star(spark, db).collect()}
     again = {r["table_name"]: r["rows_added"] for r in refresh.populate_star(spark, db).collect()}
-    assert once == again
+    # Both tables of the catalogue now hold every row twice.
+    assert again == once | {"songplays": 4 * once["songplays"]}
     total = spark.table(f"`{db}`.`users`").count()
     assert total == 2 * once["users"]
     ids = spark.table(f"`{db}`.`songplays`").select("songplay_id")
@@ -242,3 +243,34 @@ def test_incremental_refresh_ignores_a_stopped_attempt(spark):
         "time": star.build_time(d.staged_events).count(), "songplays": d.songplays.count(),
     }
     assert got == want
+    plays = refresh._committed_rows(spark, db, SONGPLAYS)
+    columns = [c for c in d.songplays.columns if c != "songplay_id"]
+    assert rows_of_spark(plays, columns) == rows_of_spark(d.songplays, columns)
+    assert plays.select("songplay_id").distinct().count() == got["songplays"]
+
+
+def test_refresh_from_folders_keeps_every_record(spark, tmp_path):
+    # Made up for the test: records in nested folders, ended by LF, CR and CRLF.
+    from starloom.plans import refresh
+    from starloom.session import new_database
+
+    def record(item):
+        return ('{"userId":"5","level":"free","page":"NextSong","song":"S","artist":"A","length":9.5,"ts":1764549521154,'
+                f'"auth":"Logged In","method":"PUT","status":200,"sessionId":1,"itemInSession":{item}}}').encode()
+
+    song = b'{"song_id":"SO1","num_songs":1,"artist_id":"AR1","artist_name":"A","title":"S","duration":9.7,"year":0}\n'
+    (tmp_path / "log" / "a" / "b").mkdir(parents=True)
+    (tmp_path / "log" / "a" / "1.json").write_bytes(record(0) + b"\r\n" + record(1) + b"\r" + record(2) + b"\n")
+    (tmp_path / "log" / "a" / "b" / "2.json").write_bytes(record(3) + b"\nnot a record\n")
+    (tmp_path / "songs" / "c").mkdir(parents=True)
+    (tmp_path / "songs" / "c" / "1.json").write_bytes(song)
+    (tmp_path / "songs" / "2.json").write_bytes(b"{\n")
+    db = new_database(spark, "folders")
+    out = refresh.refresh_from_folders(spark, db, str(tmp_path / "log"), str(tmp_path / "songs"))
+    got = {r["table_name"]: (r["row_count"], r["rejected"]) for r in out.collect()}
+    assert got == {
+        "staging_events_table": (4, 1), "staging_songs_table": (1, 1), "users": (1, None), "songs": (1, None),
+        "artists": (1, None), "time": (4, None), "songplays": (4, None),
+    }
+    rows = [(r["table_name"], r["fields"]) for r in refresh.stored_contents(spark, db).collect()]
+    assert len(rows) == 16 and ("songs", ["SO1", "S", "AR1", "0", "9"]) in rows
