@@ -142,6 +142,25 @@ UNMATCHED_PLAYS_SQL = with_star(
            AND e.length = c.length)
        GROUP BY 1, 2"""
 )
+
+_MARKED_WORDS = r"""list_distinct(list_concat(
+  [('s ' || w) FOR w IN regexp_split_to_array(lower(nfc_normalize(coalesce({0}.song, ''))), '[ \t\r\n]+') IF w <> ''],
+  [('a ' || w) FOR w IN regexp_split_to_array(lower(nfc_normalize(coalesce({0}.artist, ''))), '[ \t\r\n]+') IF w <> '']))"""
+SUGGEST_CATALOGUE_MATCHES_SQL = with_star(
+    f"""SELECT m.song, m.artist, m.length, any_value(m.plays) AS plays,
+          arg_min(p.song_id, (-p.similarity, abs(m.length - p.length), p.song_id)) AS song_id, max(p.similarity) AS similarity
+        FROM (SELECT *, {_MARKED_WORDS.format("x")} AS words FROM (
+          SELECT song, artist, length, count(*) AS plays FROM staged_events e
+          WHERE page = 'NextSong' AND NOT EXISTS (
+            SELECT 1 FROM catalogue c WHERE rtrim(e.song) = rtrim(c.song) AND rtrim(e.artist) = rtrim(c.artist)
+              AND e.length = c.length)
+          GROUP BY 1, 2, 3) x) m
+        LEFT JOIN LATERAL (
+          SELECT c.song_id, c.length, len(list_intersect(m.words, c.words)) / len(list_distinct(list_concat(m.words, c.words))) AS similarity
+          FROM (SELECT *, {_MARKED_WORDS.format("y")} AS words FROM catalogue y) c
+          WHERE abs(c.length - m.length) <= 1) p ON p.similarity >= 0.5
+        GROUP BY m.song, m.artist, m.length"""
+)
 CHECK_NOT_NULL_SQL = """
 SELECT * FROM (SELECT count(*) FILTER (WHERE num_songs IS NULL) AS num_songs,
                       count(*) FILTER (WHERE artist_id IS NULL) AS artist_id,

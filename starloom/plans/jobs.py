@@ -478,6 +478,12 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.unmatched_plays(d.song_page_staging.accepted(), d.catalogue)
 
 
+def suggest_catalogue_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar catalogue song for every play without a match."""
+    d = Inputs(spark, data_dir)
+    return catalogue.suggest_catalogue_matches(d.song_page_staging.accepted(), d.catalogue)
+
+
 def match_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches under the whole-second, rounded, exact and relaxed rules."""
     d = Inputs(spark, data_dir)

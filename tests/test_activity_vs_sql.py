@@ -31,6 +31,7 @@ CASES = [
     ("conflicting_song_records", A.CONFLICTING_SONG_RECORDS_SQL),
     ("artist_name_variants", A.ARTIST_NAME_VARIANTS_SQL),
     ("unmatched_plays", A.UNMATCHED_PLAYS_SQL),
+    ("suggest_catalogue_matches", A.SUGGEST_CATALOGUE_MATCHES_SQL),
     ("check_not_null", A.CHECK_NOT_NULL_SQL),
     ("check_domains", A.CHECK_DOMAINS_SQL),
     ("check_primary_key", A.CHECK_PRIMARY_KEY_SQL),
