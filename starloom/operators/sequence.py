@@ -1,4 +1,4 @@
-"""Ordered operations within a key (next record, gap-based sessions) that stay parallel
+"""Ordered operations within a key (quick successors, gap-based sessions, runs) that stay parallel
 when one key holds a large share of the rows.
 
 A plain ``Window.partitionBy(key)`` sorts all of a key's rows in one task. Here rows are
@@ -24,44 +24,25 @@ def _bucket(time_col: str, bucket_ms: int) -> Column:
     return F.floor(F.col(time_col) / F.lit(bucket_ms)).cast("bigint")
 
 
-def with_next(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    values: Sequence[str],
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+def followed_within(
+    df: DataFrame, key: str, order: Sequence[str], within_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS
 ) -> DataFrame:
-    """Add ``next_<v>`` for each ``v`` in ``values``: that column on the key's next row by
-    ``order`` (ascending, nulls last; the first column is a millisecond time), null on the
-    key's last row. A null key groups like any other value.
+    """Add ``followed``: whether the key's next row by ``order`` (ascending, nulls last; the first
+    column is a millisecond time) comes less than ``within_ms`` later.
 
-    Rows with a null time are returned with null next values.
+    A null key groups like any other value; rows with a null time are never followed. Rows from
+    the first ``within_ms`` of a bucket are also seen by the bucket before, so each bucket
+    answers for its own rows without a join. ``within_ms`` must not exceed ``bucket_ms``.
     """
+    if within_ms > bucket_ms:
+        raise ValueError("within_ms must not exceed bucket_ms")
     time_col = order[0]
-    usable = F.col(time_col).isNotNull()
-    rows = df.where(usable).withColumn("_bkt", _bucket(time_col, bucket_ms))
-    sort_terms = []
-    for i, c in enumerate(order):
-        sort_terms += [F.col(c).isNull().alias(f"_s{i}n"), F.col(c).alias(f"_s{i}v")]
-    w = Window.partitionBy(key, "_bkt").orderBy(*[t for i, c in enumerate(order) for t in (F.col(c).isNull(), F.col(c))])
-    local = rows.select("*", *[F.lead(v).over(w).alias(f"_ln_{v}") for v in values],
-                        F.lead(F.lit(1)).over(w).isNull().alias("_last"))
-    # First row of every non-empty bucket, then for each bucket the next bucket's first row.
-    firsts = rows.groupBy(key, "_bkt").agg(
-        F.min(F.struct(*sort_terms, *[F.col(v).alias(f"_v_{v}") for v in values])).alias("_first")
-    )
-    wb = Window.partitionBy(key).orderBy("_bkt")
-    following = firsts.select(key, "_bkt", F.lead("_first").over(wb).alias("_nf"))
-    joined = local.join(following, local[key].eqNullSafe(following[key]) & (local["_bkt"] == following["_bkt"]), "left")
-    out = joined.select(
-        *[local[c] for c in df.columns],
-        *[
-            F.when(F.col("_last"), F.col(f"_nf._v_{v}")).otherwise(F.col(f"_ln_{v}")).alias(f"next_{v}")
-            for v in values
-        ],
-    )
-    rest = df.where(~usable).select("*", *[F.lit(None).cast(dict(df.dtypes)[v]).alias(f"next_{v}") for v in values])
-    return out.unionByName(rest)
+    early = F.pmod(F.col(time_col), F.lit(bucket_ms)) < F.lit(within_ms)
+    seen = df.withColumn("_ahead", F.explode(F.when(early, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    rows = seen.withColumn("_bkt", _bucket(time_col, bucket_ms) - F.col("_ahead"))
+    w = Window.partitionBy(key, "_bkt").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    soon = F.lead(time_col).over(w) - F.col(time_col) < F.lit(within_ms)
+    return rows.withColumn("followed", F.coalesce(soon, F.lit(False))).where(F.col("_ahead") == 0).drop("_ahead", "_bkt")
 
 
 def gap_sessions(
@@ -79,9 +60,9 @@ def gap_sessions(
     ``events`` and, when ``distinct_col`` is given, ``distinct_values`` (distinct non-null
     values of that column inside the session). Rows with a null key or time are ignored.
 
-    Sessions are first found inside (key, time bucket) partitions; the resulting pieces are
-    chained per key (a piece continues the previous one when its start is within the gap of
-    the previous end) and each row is then mapped to its session through its piece.
+    Sessions are first found inside (key, time bucket) partitions. The resulting pieces, one per
+    value of ``distinct_col``, are chained per key: a piece continues the session when it starts
+    within the gap of the latest end before it.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).withColumn(
         "_bkt", _bucket(time_col, bucket_ms)
@@ -89,28 +70,21 @@ def gap_sessions(
     w = Window.partitionBy(key, "_bkt").orderBy(time_col)
     prev = F.lag(time_col).over(w)
     starts = rows.withColumn("_new", F.when(prev.isNull() | (F.col(time_col) - prev > F.lit(gap_ms)), 1).otherwise(0))
-    pieces_rows = starts.withColumn(
-        "_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    pieces = pieces_rows.groupBy(key, "_bkt", "_piece").agg(
-        F.min(time_col).alias("_ps"), F.max(time_col).alias("_pe"), F.count(F.lit(1)).alias("_pn")
+    pieces = (
+        starts.withColumn("_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(key, "_bkt", "_piece", *([distinct_col] if distinct_col else []))
+        .agg(F.min(time_col).alias("_ps"), F.max(time_col).alias("_pe"), F.count(F.lit(1)).alias("_pn"))
     )
-    wp = Window.partitionBy(key).orderBy("_ps")
-    prev_end = F.lag("_pe").over(wp)
+    wp = Window.partitionBy(key).orderBy("_ps", "_pe")
+    reach = F.max("_pe").over(wp.rowsBetween(Window.unboundedPreceding, -1))
     chained = pieces.withColumn(
-        "_snew", F.when(prev_end.isNull() | (F.col("_ps") - prev_end > F.lit(gap_ms)), 1).otherwise(0)
-    ).withColumn("session_no", F.sum("_snew").over(wp.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sessions = chained.groupBy(key, "session_no").agg(
-        F.min("_ps").alias("start_ts"), F.max("_pe").alias("end_ts"), F.sum("_pn").alias("events")
+        "_snew", F.when(reach.isNull() | (F.col("_ps") - reach > F.lit(gap_ms)), 1).otherwise(0)
+    ).withColumn(
+        "session_no", F.sum("_snew").over(wp.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
     )
-    sessions = sessions.withColumn("session_no", F.col("session_no").cast("int"))
-    if distinct_col is None:
-        return sessions
-    piece_session = chained.select(key, "_bkt", "_piece", F.col("session_no").cast("int").alias("session_no"))
-    per_row = pieces_rows.select(key, "_bkt", "_piece", distinct_col).join(piece_session, [key, "_bkt", "_piece"])
-    distincts = per_row.groupBy(key, "session_no").agg(F.countDistinct(distinct_col).alias("distinct_values"))
-    return sessions.join(distincts, [key, "session_no"], "left").select(
-        key, "session_no", "start_ts", "end_ts", "events", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values")
+    distinct = [F.countDistinct(distinct_col).alias("distinct_values")] if distinct_col else []
+    return chained.groupBy(key, "session_no").agg(
+        F.min("_ps").alias("start_ts"), F.max("_pe").alias("end_ts"), F.sum("_pn").alias("events"), *distinct
     )
 
 
@@ -122,8 +96,8 @@ def value_runs(
     counted: Column,
     bucket_ms: int = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
-    """Unbroken runs of equal ``value`` in each key's rows by ``order`` (the first column is a
-    millisecond time).
+    """Unbroken runs of equal ``value`` in each key's rows by ``order`` (ascending, nulls last; the
+    first column is a millisecond time).
 
     Output: key, ``run_no`` (1, 2, ...), the value, ``start_ts``, ``next_start_ts`` (null for
     the last run) and ``counted``, the run's rows for which that condition holds. Rows with a
@@ -140,7 +114,7 @@ def value_runs(
         return starts.withColumn(name, F.sum("_starts").over(w.rowsBetween(*upto)))
 
     pieces = (
-        numbered(rows, Window.partitionBy(key, "_bkt").orderBy(*order), "_piece")
+        numbered(rows, Window.partitionBy(key, "_bkt").orderBy(*[F.col(c).asc_nulls_last() for c in order]), "_piece")
         .groupBy(key, "_bkt", "_piece", value)
         .agg(F.min(time_col).alias("_start"), F.count_if("_hit").alias("_hits"))
     )

@@ -7,13 +7,13 @@ its deduplicated form where the question is about records rather than deliveries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import platform_of_agent
 from starloom.functions.time import epoch_millis_to_timestamp, epoch_start, utc_date, week_start
 from starloom.operators.dedupe import dedupe_deliveries, repeated_deliveries
-from starloom.operators.sequence import gap_sessions, peak_overlap_per_day, value_runs, with_next
+from starloom.operators.sequence import followed_within, gap_sessions, peak_overlap_per_day, value_runs
 
 SONG_PAGE = "NextSong"
 CANCEL_PAGES = ("Cancel", "Cancellation Confirmation")
@@ -167,12 +167,11 @@ def skip_rate_by_song(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFr
     """Per reported song and artist: plays, plays followed within ``window_ms`` by the
     session's next record, and their share."""
     rows = dedupe_log_records(log).where(F.col("ts").isNotNull())
-    seq = with_next(rows.select("sessionId", "ts", "itemInSession", "page", "song", "artist"),
-                    "sessionId", SKIP_ORDER, ["ts"])
+    seq = followed_within(rows.select("sessionId", "ts", "itemInSession", "page", "song", "artist"),
+                          "sessionId", SKIP_ORDER, window_ms)
     plays = seq.where(F.col("page") == F.lit(SONG_PAGE))
-    skipped = F.col("next_ts").isNotNull() & (F.col("next_ts") - F.col("ts") < F.lit(window_ms))
     per_song = plays.groupBy("song", "artist").agg(
-        F.count(F.lit(1)).alias("plays"), F.count_if(skipped).alias("skips")
+        F.count(F.lit(1)).alias("plays"), F.count_if("followed").alias("skips")
     )
     return per_song.withColumn("skip_rate", F.col("skips") / F.col("plays"))
 
@@ -180,27 +179,33 @@ def skip_rate_by_song(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFr
 def skip_rate_by_user(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFrame:
     """Per known listener: share of their song plays skipped (see skip_rate_by_song)."""
     rows = dedupe_log_records(log).where(F.col("ts").isNotNull())
-    seq = with_next(rows.select("sessionId", "ts", "itemInSession", "page", "song", "artist", "userId"),
-                    "sessionId", SKIP_ORDER, ["ts"])
+    seq = followed_within(rows.select("sessionId", "ts", "itemInSession", "page", "song", "artist", "userId"),
+                          "sessionId", SKIP_ORDER, window_ms)
     plays = seq.where((F.col("page") == F.lit(SONG_PAGE)) & _known_user())
-    skipped = F.col("next_ts").isNotNull() & (F.col("next_ts") - F.col("ts") < F.lit(window_ms))
     return plays.groupBy(F.col("userId").alias("user_id")).agg(
-        F.avg(F.when(skipped, 1.0).otherwise(0.0)).alias("skip_share")
+        F.avg(F.when(F.col("followed"), 1.0).otherwise(0.0)).alias("skip_share")
+    )
+
+
+def _level_runs(log: DataFrame) -> DataFrame:
+    """Each known listener's unbroken runs of records on one level."""
+    rows = dedupe_log_records(log).where(F.col("ts").isNotNull() & _known_user())
+    return value_runs(
+        rows.select("userId", "ts", "sessionId", "itemInSession", "level", "page"),
+        "userId", ["ts", "sessionId", "itemInSession", "level"], "level", F.col("page") == F.lit(SONG_PAGE),
     )
 
 
 def level_transitions(log: DataFrame) -> DataFrame:
     """Changes of level between a listener's consecutive records: free_to_paid and
     paid_to_free, with how many listeners made each."""
-    rows = dedupe_log_records(log).where(F.col("ts").isNotNull() & _known_user())
-    seq = with_next(rows.select("userId", "ts", "sessionId", "itemInSession", "level"),
-                    "userId", ["ts", "sessionId", "itemInSession", "level"], ["level"])
+    following = F.lead("level").over(Window.partitionBy("userId").orderBy("run_no"))
     kind = (
         F.when((F.col("level") == "free") & (F.col("next_level") == "paid"), F.lit("free_to_paid"))
         .when((F.col("level") == "paid") & (F.col("next_level") == "free"), F.lit("paid_to_free"))
     )
-    pairs = seq.select(kind.alias("transition"), "userId").where(F.col("transition").isNotNull())
-    return pairs.groupBy("transition").agg(
+    pairs = _level_runs(log).withColumn("next_level", following).select(kind.alias("transition"), "userId")
+    return pairs.where(F.col("transition").isNotNull()).groupBy("transition").agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("userId").alias("users")
     )
 
@@ -208,12 +213,7 @@ def level_transitions(log: DataFrame) -> DataFrame:
 def user_level_history(log: DataFrame) -> DataFrame:
     """Per known listener, one row for each unbroken period on a level: user_id, period_no,
     level, valid_from, valid_to (the next period's start, null for the last) and plays."""
-    rows = dedupe_log_records(log).where(F.col("ts").isNotNull() & _known_user())
-    runs = value_runs(
-        rows.select("userId", "ts", "sessionId", "itemInSession", "level", "page"),
-        "userId", ["ts", "sessionId", "itemInSession", "level"], "level", F.col("page") == F.lit(SONG_PAGE),
-    )
-    return runs.select(
+    return _level_runs(log).select(
         F.col("userId").alias("user_id"), F.col("run_no").alias("period_no"), "level",
         F.col("start_ts").alias("valid_from"), F.col("next_start_ts").alias("valid_to"), F.col("counted").alias("plays"),
     )

@@ -22,9 +22,9 @@ from starloom.operators.relational import (
     rank_within_key,
     top_k,
 )
-from starloom.operators.sequence import gap_sessions, peak_overlap_per_day, value_runs, with_next
+from starloom.operators.sequence import followed_within, gap_sessions, peak_overlap_per_day, value_runs
 from starloom.operators.sketches import heavy_hitters
-from starloom.plans import jobs, star
+from starloom.plans import activity, jobs, star
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import create_tables, drop_tables, replicate_dimension, write_sorted
 from starloom.session import new_database
@@ -111,16 +111,20 @@ def test_json_paths_read_exact_keys(spark):
     assert out["userId"] == "7" and out["nested"] == "1" and out["missing"] is None
 
 
-def test_with_next_crosses_time_buckets(spark):
+def test_followed_within_crosses_time_buckets(spark):
     hour = 3_600_000
-    rows = [("s", 0), ("s", hour - 1), ("s", 5 * hour), ("s", 5 * hour), ("t", 10)]
+    rows = [("s", 0), ("s", hour - 1), ("s", hour + 29_998), ("s", 2 * hour - 1), ("s", 2 * hour + 29_999), ("t", -1), ("t", 5),
+            (None, 7), (None, 7), ("t", None)]
     df = spark.createDataFrame(rows, "k string, ts bigint")
-    got = sorted(
-        ((r["k"], r["ts"], r["next_ts"]) for r in with_next(df, "k", ["ts"], ["ts"]).collect()),
-        key=lambda x: (x[0], x[1], x[2] is None, x[2] or 0),
-    )
-    assert got == [("s", 0, hour - 1), ("s", hour - 1, 5 * hour), ("s", 5 * hour, 5 * hour), ("s", 5 * hour, None),
-                   ("t", 10, None)]
+    out = followed_within(df, "k", ["ts"], 30_000)
+    assert out.columns == ["k", "ts", "followed"] and out.count() == len(rows)
+    assert sorted(((r.k or "", r.ts) for r in out.where("followed").collect())) == [("", 7), ("s", hour - 1), ("t", -1)]
+
+
+def test_sessions_and_skips_read_their_input_once(spark):
+    d = Inputs(spark, data_dir("sf0.001"))
+    for job in (activity.sessionize_by_gap, activity.skip_rate_by_song, activity.level_transitions):
+        assert _plan(job(d.listen_log)).count("FileScan") == 1
 
 
 def test_gap_sessions_chain_across_buckets(spark):
