@@ -45,14 +45,38 @@ def followed_within(
     return rows.withColumn("followed", F.coalesce(soon, F.lit(False))).where(F.col("_ahead") == 0).drop("_ahead", "_bkt")
 
 
-def gap_sessions(
-    df: DataFrame,
-    key: str,
-    time_col: str,
-    gap_ms: int,
-    distinct_col: str | None = None,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
-) -> DataFrame:
+def session_pieces(df: DataFrame, key: str, time_col: str, gap_ms: int, distinct_col: str | None = None) -> DataFrame:
+    """Rows summed up per key and stretch of ``gap_ms``: ``first_ts``, ``last_ts`` and ``events``.
+
+    Rows within one stretch are never more than ``gap_ms`` apart, so a piece lies in one session.
+    Pieces of different parts of the rows can be put together in any order. Rows with a null key
+    or time are ignored. With ``distinct_col`` there is a piece per value of that column.
+    """
+    rows = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+    stretch = _bucket(time_col, max(1, gap_ms)).alias("stretch")
+    return (
+        rows.groupBy(key, stretch, *([distinct_col] if distinct_col else []))
+        .agg(F.min(time_col).alias("first_ts"), F.max(time_col).alias("last_ts"), F.count(F.lit(1)).alias("events"))
+        .drop("stretch")
+    )
+
+
+def joined_sessions(pieces: DataFrame, key: str, gap_ms: int, distinct_col: str | None = None) -> DataFrame:
+    """Sessions from :func:`session_pieces`: a piece continues the session when it starts within
+    the gap of the latest end before it. For the output see :func:`gap_sessions`."""
+    w = Window.partitionBy(key).orderBy("first_ts", "last_ts")
+    reach = F.max("last_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reach.isNull() | (F.col("first_ts") - reach > F.lit(gap_ms)), 1).otherwise(0)
+    numbered = pieces.withColumn("_starts", starts).withColumn(
+        "session_no", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    )
+    distinct = [F.countDistinct(distinct_col).alias("distinct_values")] if distinct_col else []
+    return numbered.groupBy(key, "session_no").agg(
+        F.min("first_ts").alias("start_ts"), F.max("last_ts").alias("end_ts"), F.sum("events").alias("events"), *distinct
+    )
+
+
+def gap_sessions(df: DataFrame, key: str, time_col: str, gap_ms: int, distinct_col: str | None = None) -> DataFrame:
     """Split each key's rows into sessions wherever consecutive times differ by more than
     ``gap_ms`` (equal times never split).
 
@@ -60,32 +84,9 @@ def gap_sessions(
     ``events`` and, when ``distinct_col`` is given, ``distinct_values`` (distinct non-null
     values of that column inside the session). Rows with a null key or time are ignored.
 
-    Sessions are first found inside (key, time bucket) partitions. The resulting pieces, one per
-    value of ``distinct_col``, are chained per key: a piece continues the session when it starts
-    within the gap of the latest end before it.
+    Rows are summed up before they are shuffled; only the sums are put in order per key.
     """
-    rows = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).withColumn(
-        "_bkt", _bucket(time_col, bucket_ms)
-    )
-    w = Window.partitionBy(key, "_bkt").orderBy(time_col)
-    prev = F.lag(time_col).over(w)
-    starts = rows.withColumn("_new", F.when(prev.isNull() | (F.col(time_col) - prev > F.lit(gap_ms)), 1).otherwise(0))
-    pieces = (
-        starts.withColumn("_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(key, "_bkt", "_piece", *([distinct_col] if distinct_col else []))
-        .agg(F.min(time_col).alias("_ps"), F.max(time_col).alias("_pe"), F.count(F.lit(1)).alias("_pn"))
-    )
-    wp = Window.partitionBy(key).orderBy("_ps", "_pe")
-    reach = F.max("_pe").over(wp.rowsBetween(Window.unboundedPreceding, -1))
-    chained = pieces.withColumn(
-        "_snew", F.when(reach.isNull() | (F.col("_ps") - reach > F.lit(gap_ms)), 1).otherwise(0)
-    ).withColumn(
-        "session_no", F.sum("_snew").over(wp.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
-    )
-    distinct = [F.countDistinct(distinct_col).alias("distinct_values")] if distinct_col else []
-    return chained.groupBy(key, "session_no").agg(
-        F.min("_ps").alias("start_ts"), F.max("_pe").alias("end_ts"), F.sum("_pn").alias("events"), *distinct
-    )
+    return joined_sessions(session_pieces(df, key, time_col, gap_ms, distinct_col), key, gap_ms, distinct_col)
 
 
 def value_runs(

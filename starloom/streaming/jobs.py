@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_millis_to_timestamp, hour_start
-from starloom.operators.sequence import gap_sessions
+from starloom.operators.sequence import joined_sessions, session_pieces
 from starloom.plans import star
 from starloom.plans.loads import load_staging_events
 from starloom.sources.staging import stage_table
@@ -114,39 +114,34 @@ def _record_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != "src_file"]
 
 
-def _new_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Distinct records of a batch (earliest file first) that no earlier batch delivered."""
-    cols = _record_columns(batch)
-    first = batch.groupBy(*cols).agg(F.min("src_file").alias("src_file"))
-    cond = None
-    for c in cols:
-        term = first[c].eqNullSafe(seen[c])
-        cond = term if cond is None else cond & term
-    return first.join(seen.select(*cols), cond, "left_anti").select("src_file", *cols)
+def _seen_records(log: DataFrame) -> DataFrame:
+    """One aggregate per distinct record, kept in the streaming state store: its smallest file and
+    the first and last batch times it was seen (the batch time is fixed per micro-batch, also when
+    a batch is rerun)."""
+    return log.withColumn("_seen_at", F.current_timestamp()).groupBy(*_record_columns(log)).agg(
+        F.min("src_file").alias("src_file"), F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen")
+    )
+
+
+def _fresh(batch: DataFrame) -> DataFrame:
+    """Records of a batch that no earlier batch delivered."""
+    return batch.where(F.col("_first_seen") == F.col("_last_seen"))
 
 
 def stream_dedup_events(spark: SparkSession, log: DataFrame, paths: StreamPaths) -> DataFrame:
     """Each log record passed on once, with the file it first arrived in, files being read
     in ascending name order.
 
-    The seen-record state lives in the streaming state store: one aggregate per distinct
-    record keeps its smallest file and the first and last batch times it was seen (the
-    batch time is fixed per micro-batch, also when a batch is rerun). A record whose first
-    and last times are equal arrived in this batch for the first time and is passed on; a
-    repeat only updates the state. Each batch reads no earlier output.
+    A record that arrives for the first time is passed on; a repeat only updates the state.
+    Each batch reads no earlier output.
     """
     cols = _record_columns(log)
-    stamped = log.withColumn("_seen_at", F.current_timestamp())
-    seen = stamped.groupBy(*cols).agg(
-        F.min("src_file").alias("src_file"), F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen")
-    )
     out = BatchStore(spark, paths.output("records"), log.select("src_file", *cols).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-        out.write(fresh.select("src_file", *cols), batch_id)
+        out.write(_fresh(batch).select("src_file", *cols), batch_id)
 
-    run_batches(seen, handle, paths.checkpoint, output_mode="update")
+    run_batches(_seen_records(log), handle, paths.checkpoint, output_mode="update")
     return out.read().drop(BATCH_COL).select(*log.columns)
 
 
@@ -154,25 +149,18 @@ def stream_session_windows(
     spark: SparkSession, log: DataFrame, paths: StreamPaths, gap_ms: int = 1_800_000
 ) -> DataFrame:
     """Per known listener, sessions closed after ``gap_ms`` without a record, kept exact
-    under repeats and any arrival order: each batch stores its new distinct records, then
-    recomputes the sessions of the listeners it touched from their stored records."""
-    schema = log.select("src_file", *_record_columns(log)).schema
-    records = BatchStore(spark, paths.output("records"), schema)
-    probe = gap_sessions(spark.createDataFrame([], log.schema), "userId", "ts", gap_ms)
-    sessions = BatchStore(spark, paths.output("sessions"), probe.schema)
+    under repeats and any arrival order.
+
+    Each batch stores its new distinct records summed up into pieces of sessions, and reads no
+    earlier output. Pieces are joined into sessions when the result is read.
+    """
+    known = log.where(F.col("userId").isNotNull() & (F.col("userId") != "") & F.col("ts").isNotNull())
+    probe = session_pieces(spark.createDataFrame([], log.schema), "userId", "ts", gap_ms)
+    pieces = BatchStore(spark, paths.output("session_pieces"), probe.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_records(batch, records.read(before=batch_id)).persist()
-        records.write(fresh, batch_id)
-        touched = fresh.where(F.col("userId").isNotNull() & (F.col("userId") != "") & F.col("ts").isNotNull())
-        touched = touched.select("userId").distinct()
-        history = records.read().where(F.col(BATCH_COL) <= batch_id).join(touched, "userId", "left_semi")
-        history = history.where(F.col("ts").isNotNull())
-        sessions.write(gap_sessions(history, "userId", "ts", gap_ms), batch_id)
-        fresh.unpersist()
+        pieces.write(session_pieces(_fresh(batch), "userId", "ts", gap_ms), batch_id)
 
-    run_batches(log, handle, paths.checkpoint)
-    snapshots = sessions.read()
-    last = snapshots.groupBy("userId").agg(F.max(BATCH_COL).alias(BATCH_COL))
-    current = snapshots.join(last, ["userId", BATCH_COL], "left_semi")
+    run_batches(_seen_records(known), handle, paths.checkpoint, output_mode="update")
+    current = joined_sessions(pieces.read(), "userId", gap_ms)
     return current.select(F.col("userId").alias("user_id"), "start_ts", "end_ts", "events")
