@@ -30,6 +30,9 @@ from starloom.specs import (
     TableSpec,
 )
 
+#: Log files that one batch of an incremental refresh takes, however many are waiting.
+LOG_FILES_PER_BATCH = 1000
+
 
 def store(spark: SparkSession, df: DataFrame, spec: TableSpec, purpose: str) -> DataFrame:
     """Write ``df`` as a new table in the spec's layout and return the stored table."""
@@ -274,13 +277,10 @@ def full_refresh_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.stored_contents(spark, db)
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def incremental_refresh(spark: SparkSession, data_dir: str, files_per_batch: int = LOG_FILES_PER_BATCH) -> DataFrame:
     """Log files processed in batches until none is new; final star row counts."""
     d = Inputs(spark, data_dir)
     db = new_database(spark, "incremental_refresh")
-    if files_per_batch is None:
-        n_files = d.listen_log.select("src_file").distinct().count()
-        files_per_batch = max(1, -(-n_files // 3))
     while refresh.incremental_refresh(spark, db, d.listen_log, d.song_catalog, files_per_batch):
         pass
     return refresh.incremental_counts(spark, db)

@@ -67,16 +67,13 @@ class BatchStore:
         last = commits.where(F.col(BATCH_COL) < int(batch_id)).agg(F.max("last_id")).first()[0]
         return 0 if last is None else last + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         full = StructType(
             list(self.schema.fields) + [StructField(BATCH_COL, LongType()), StructField(ATTEMPT_COL, StringType())]
         )
         commits = self.spark.read.schema(self._commit_schema).parquet(self._commits)
         chosen = commits.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
         df = self.spark.read.schema(full).parquet(self._data).where(F.col(BATCH_COL) >= 0)
-        if before is not None:
-            df = df.where(F.col(BATCH_COL) < F.lit(int(before)))
-            chosen = chosen.where(F.col(BATCH_COL) < F.lit(int(before)))
         return df.join(F.broadcast(chosen), [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
 
 
