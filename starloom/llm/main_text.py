@@ -71,6 +71,79 @@ LABELLED = """
 3 100 90 0 2 0 1 0 1 0
 12 0 100 0 14 0 0 1 1 0
 80 0 14 0 3 100 1 1 1 0
+200 0 6 100 4 0 1 0 0 1
+9 0 6 100 3 0 1 0 0 1
+80 0 3 100 5 0 1 0 0 1
+2 100 0 0 2 100 1 0 0 1
+3 100 2 100 4 100 1 0 0 1
+4 90 1 100 2 50 1 0 0 1
+3 0 2 100 2 100 1 0 0 1
+5 0 1 100 0 0 1 0 0 1
+4 0 3 50 3 100 1 0 0 1
+6 100 7 100 0 0 1 0 0 1
+200 0 6 100 4 0 0 0 0 1
+60 5 3 100 5 0 0 0 0 1
+35 0 2 100 1 100 0 0 0 1
+150 10 1 100 0 0 0 0 0 1
+9 0 6 100 3 0 0 0 0 1
+7 0 1 100 3 67 0 0 0 1
+3 0 6 100 90 0 0 0 0 1
+6 100 7 100 0 0 0 0 0 0
+30 70 8 100 40 0 0 0 0 1
+3 0 60 0 40 0 0 0 0 1
+1 0 30 0 5 0 0 0 0 1
+2 0 4 0 3 0 0 0 0 1
+4 0 80 0 0 0 0 0 0 1
+3 0 0 0 6 0 0 0 0 1
+2 0 6 100 12 0 0 0 0 1
+8 100 7 100 8 100 0 0 0 0
+11 100 9 100 12 100 0 0 0 0
+12 0 60 0 3 100 0 0 0 1
+7 0 40 0 2 100 0 0 0 1
+9 0 0 0 3 100 0 0 0 1
+3 0 70 0 6 100 0 0 0 1
+4 100 60 0 80 0 0 0 0 1
+3 67 9 0 120 0 0 0 0 1
+30 60 60 0 50 0 0 0 0 1
+25 100 45 0 5 0 0 0 0 1
+6 100 4 0 7 0 0 0 0 1
+3 0 0 0 80 0 0 0 0 1
+2 0 0 0 30 0 0 0 0 1
+4 0 2 0 50 0 0 0 0 1
+5 0 1 0 9 0 0 0 0 1
+3 0 3 0 4 0 0 0 0 1
+3 0 2 100 90 0 0 0 0 1
+4 0 1 100 12 0 0 0 0 1
+6 0 40 0 2 0 0 0 0 1
+5 0 12 0 1 0 0 0 0 1
+3 0 0 0 2 0 0 0 0 1
+2 100 50 0 60 0 0 0 0 1
+12 0 60 0 0 0 0 0 0 1
+30 0 45 0 0 0 0 0 0 1
+5 0 9 0 0 0 0 0 0 1
+20 0 5 100 0 0 0 0 0 1
+3 0 12 0 4 100 0 0 0 1
+4 0 2 0 2 100 0 0 0 1
+4 100 0 0 60 0 0 0 0 1
+9 0 6 100 2 100 0 0 0 1
+12 0 3 100 4 100 0 0 0 1
+8 0 4 100 0 0 0 0 0 1
+4 0 5 100 14 100 0 0 0 1
+30 100 40 0 2 0 0 0 0 1
+5 100 60 0 3 0 0 0 0 1
+7 100 3 100 80 0 0 0 0 1
+5 100 2 100 60 0 0 0 0 1
+3 100 4 100 40 0 0 0 0 1
+1 100 3 100 20 0 1 0 0 1
+1 100 5 0 40 0 1 0 0 1
+40 100 30 0 20 100 0 0 0 1
+30 100 12 0 0 0 0 0 0 1
+60 100 40 100 50 100 0 0 0 1
+1 0 3 100 60 0 1 0 0 1
+1 100 4 100 90 0 1 0 0 1
+4 0 1 100 3 0 0 0 0 1
+5 0 2 100 3 0 0 0 0 1
+2 0 1 100 5 0 0 0 0 1
 """
 _SILENT = {"script", "style", "head", "title", "noscript", "template", "svg", "iframe", "object", "select", "textarea"}
 _FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -150,7 +223,7 @@ class _Blocks(HTMLParser):
                 self._linked += len(data.split())
 
 
-def trained_tree(rows: list[tuple[list[float], int]], depth: int = 6):
+def trained_tree(rows: list[tuple[list[float], int]], depth: int = 9):
     """A decision tree by Gini impurity: (feature, limit, below, above), or a label."""
     ones = sum(label for _, label in rows)
     if depth == 0 or ones in (0, len(rows)):
