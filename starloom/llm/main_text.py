@@ -6,6 +6,10 @@ headers, footers, sidebars, forms) or in a part whose class names an advert, not
 list or the like. A decision tree trained on the labelled blocks below tells main text from
 the rest.
 
+A class that marks a wrapper of the page's article, such as a layout named after its sidebar, does not
+mark the article: marks from outside count for an article only when another one has none, and never
+for <main>.
+
 White space inside a block becomes one space; blocks are joined by a line feed.
 
 Defined results for odd input: a null or empty page has an empty text; broken markup is read as
@@ -151,8 +155,12 @@ _HOLDERS = {"div", "section", "article", "main", "header", "ul", "ol", "dl", "ta
 _BREAKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "figcaption"}
 _BREAKS |= {"blockquote", "pre", "address", "hr", "summary", "legend", "fieldset"}
 _NESTED = _SILENT | _FURNITURE | _HOLDERS
+#: What <head> can hold. Anything else starts the body, even without </head>.
+_IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style"}
+_IN_HEAD |= {"template", "title"}
+#: Names of parts that are not main text, unless they only say what a layout has or lacks ("no-sidebar").
 _MARKS = re.compile(
-    r"(?i)(?:^|[^a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?"
+    r"(?i)(?:^|[^a-z_-]|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?"
     r"|footer|comments?|comment-?list|repl(?:y|ies)|disqus|cookies?|consent|notice|alert|newsletter|subscribe|subscription"
     r"|signup|login|share|sharing|social|related|recommended|widget|popup|modal|toolbar|pagination|copyright|contentinfo"
     r"|complementary|masthead)(?:$|[^a-z])"
@@ -160,13 +168,16 @@ _MARKS = re.compile(
 
 
 class _Blocks(HTMLParser):
-    """Collects text blocks as (text, words, linked words, article, furniture, marked)."""
+    """Collects text blocks as (text, words, linked words, article, furniture, marked, wrapped).
+
+    ``wrapped`` says that a mark lies around the block's article, not in it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple] = []
-        self._open: list[tuple[str, bool, bool, bool, bool]] = []
-        self._state = (False, False, False, False)
+        self._open: list[tuple[str, bool, bool, bool, bool, bool]] = []
+        self._state = (False, False, False, False, False)
         self._text: list[str] = []
         self._linked = 0
         self._in_link = False
@@ -174,25 +185,31 @@ class _Blocks(HTMLParser):
     def end_block(self):
         text = " ".join("".join(self._text).split())
         if text:
-            _, article, furniture, marked = self._state
-            self.found.append((text, text.count(" ") + 1, self._linked, article, furniture, marked))
+            self.found.append((text, text.count(" ") + 1, self._linked, *self._state[1:]))
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (tag not in _IN_HEAD and self._open and self._open[-1][0] == "head"):
+            self.handle_endtag("head")
         if tag == "a":
             self._in_link = True
         elif tag == "br":
             self._text.append(" ")
         elif tag in _NESTED:
             self.end_block()
-            silent, article, furniture, marked = self._state
+            silent, article, furniture, marked, wrapped = self._state
             hints = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             self._open.append((tag, *self._state))
+            if tag == "main" and not article:
+                marked = wrapped = False
+            elif tag == "article" and not article:
+                marked, wrapped = False, marked
             self._state = (
                 silent or tag in _SILENT,
                 article or tag in ("article", "main"),
                 furniture or tag in _FURNITURE or (tag == "header" and not article),
                 marked or (tag not in ("body", "html", "article", "main") and bool(_MARKS.search(hints))),
+                wrapped,
             )
         elif tag in _BREAKS:
             self.end_block()
@@ -217,6 +234,8 @@ class _Blocks(HTMLParser):
             self.end_block()
 
     def handle_data(self, data):
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self._state[0]:
             self._text.append(data)
             if self._in_link:
@@ -261,8 +280,9 @@ def main_text(html: str | None) -> str:
     blocks, tree = parser.found, block_classifier()
     sizes = [(0, 0.0), *((words, 100 * min(linked, words) / words) for _, words, linked, *_ in blocks), (0, 0.0)]
     kept = []
-    for i, (text, _, _, article, furniture, marked) in enumerate(blocks):
-        x = (*sizes[i + 1], *sizes[i], *sizes[i + 2], article, furniture, marked)
+    plain_article = any(article and not (furniture or marked or wrapped) for *_, article, furniture, marked, wrapped in blocks)
+    for i, (text, _, _, article, furniture, marked, wrapped) in enumerate(blocks):
+        x = (*sizes[i + 1], *sizes[i], *sizes[i + 2], article, furniture, marked or (wrapped and plain_article))
         node = tree
         while isinstance(node, tuple):
             node = node[3] if x[node[0]] > node[1] else node[2]
