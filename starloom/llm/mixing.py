@@ -11,9 +11,9 @@ number, and the last slot of a source is cut short so that the target is met to
 Weights go to sources in code-point order (null last) and repeat. A target stops at ``cap``
 times its source's size, and what is left over is shared again by weight.
 
-Defined results for odd input: a null text has no words and is never taken; rows that repeat a
-``doc_id`` count as one document, the one whose text hashes lowest; a null ``doc_id`` is an id
-like any other. Other columns are kept by `mixed_documents` and ignored otherwise.
+Defined results for odd input: a null text has no words and is never taken; every row is a document
+of its own, also when its ``doc_id`` is null or repeated. Rows are told apart by id, source and text,
+and equal rows by a number. Other columns are kept by `mixed_documents` and ignored otherwise.
 """
 
 from __future__ import annotations
@@ -33,10 +33,18 @@ SHARD_SLOTS = 4096
 SEED = 17
 _ROUNDS = 12
 _SPANS = 1024
+#: What tells documents apart; ``copy`` numbers the rows that agree in the others.
+_KEYS = ("doc_id", "source", "text_key", "copy")
+
+
+def _same_document(left: str, right: str) -> Column:
+    """The join condition on `_KEYS` of two aliased sides."""
+    doc, source, text, copy = [(F.col(f"{left}.{k}"), F.col(f"{right}.{k}")) for k in _KEYS]
+    return doc[0].eqNullSafe(doc[1]) & source[0].eqNullSafe(source[1]) & (text[0] == text[1]) & (copy[0] == copy[1])
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` in words and ``text_key`` of each document, stored once."""
+    """``doc_id``, ``source``, ``text_key``, ``copy`` and ``size`` in words of each document, stored once."""
     shared_dir(docs.sparkSession)
     return (
         docs.select(
@@ -45,9 +53,10 @@ def measured(docs: DataFrame) -> DataFrame:
             word_count(F.col("text")).alias("size"),
             F.xxhash64(clean(F.col("text"))).alias("text_key"),
         )
-        .groupBy("doc_id")
-        .agg(F.min(F.struct("text_key", "size", "source")).alias("row"))
-        .select("doc_id", "row.source", "row.size", "row.text_key")
+        .groupBy("doc_id", "source", "text_key")
+        .agg(F.min("size").alias("size"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        .select(*_KEYS, "size")
         .checkpoint()
     )
 
@@ -99,17 +108,17 @@ def _word_starts(sizes: DataFrame) -> DataFrame:
 
     Documents are dealt into spans of each source, so that no task orders a whole source.
     """
-    dealt = sizes.withColumn("span", F.pmod(F.xxhash64("doc_id"), F.lit(_SPANS)))
+    dealt = sizes.withColumn("span", F.pmod(F.xxhash64("doc_id", "text_key", "copy"), F.lit(_SPANS)))
     spans = dealt.groupBy("source", "span").agg(F.sum("size").alias("words"))
     ahead = Window.partitionBy("source").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(
         F.col("source").alias("s"), F.col("span").alias("k"), F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("base")
     )
-    within = Window.partitionBy("source", "span").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "span").orderBy("doc_id", "text_key", "copy").rowsBetween(Window.unboundedPreceding, -1)
     return (
         dealt.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(spans, F.col("source").eqNullSafe(F.col("s")) & (F.col("span") == F.col("k")))
-        .select("doc_id", "source", "size", "text_key", (F.col("base") + F.col("ahead")).alias("first"))
+        .select(*_KEYS, "size", (F.col("base") + F.col("ahead")).alias("first"))
     )
 
 
@@ -165,9 +174,7 @@ def mixed_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     return (
         blocks.join(slots, (F.col("block") == F.col("b")) & F.col("source").eqNullSafe(F.col("s")))
         .select(
-            "doc_id",
-            "source",
-            "text_key",
+            *_KEYS,
             "block",
             "pass",
             "shard",
@@ -182,16 +189,13 @@ def mixing_report(docs: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and how many of its words are taken."""
     sizes = measured(docs)
     targets = source_targets(sizes).checkpoint()
-    taken = (
-        mixed_pieces(sizes, targets)
-        .groupBy(F.col("doc_id").alias("d"))
-        .agg(F.sum("words").alias("taken"))
-    )
+    taken = mixed_pieces(sizes, targets).groupBy(*_KEYS).agg(F.sum("words").alias("taken"))
     per_source = targets.select(F.col("source").alias("s"), "source_size", "target")
     return (
         sizes.join(per_source, F.col("source").eqNullSafe(F.col("s")))
-        .join(taken, F.col("doc_id").eqNullSafe(F.col("d")), "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .alias("all")
+        .join(taken.alias("part"), _same_document("all", "part"), "left")
+        .select("all.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 
 
@@ -205,19 +209,20 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     targets = source_targets(sizes).checkpoint()
     plan = (
         mixed_pieces(sizes, targets)
-        .groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "pass")
+        .groupBy(*_KEYS, "pass")
         .agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts"), F.sum("words").alias("taken"))
-        .groupBy("d", "k")
+        .groupBy(*_KEYS)
         .agg(F.collect_list(F.struct("parts", "taken")).alias("passes"))
     )
-    first = Window.partitionBy("doc_id").orderBy("_key")
+    equal = Window.partitionBy("doc_id", "source", "text_key").orderBy(F.lit(1))
     # The input's own columns stay inside one, where they can't clash with those made here.
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")
     rows = (
-        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "doc_id", "text")
-        .withColumn("_key", F.xxhash64(clean(F.col("text"))))
-        .withColumn("_row", F.row_number().over(first))
-        .where("_row = 1")
-        .join(plan, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("_key") == F.col("k")))
+        docs.select(whole, F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
+        .withColumn("text_key", F.xxhash64(clean(F.col("text"))))
+        .withColumn("copy", F.row_number().over(equal))
+        .alias("all")
+        .join(plan.alias("part"), _same_document("all", "part"))
         .withColumn("_size", word_count(F.col("text")))
         .withColumn("_pass", F.explode("passes"))
     )
