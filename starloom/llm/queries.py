@@ -15,6 +15,7 @@ from starloom.llm import (
     similar_documents,
     top_products,
     toxicity,
+    url_filter,
 )
 from starloom.sources.tables import read_table
 
@@ -65,3 +66,8 @@ def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = toxicity.learning_labels(read_table(spark, data_dir, "labels"))
     scores = toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), labels)
     return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return url_filter.url_verdicts(read_table(spark, data_dir, "pages"))
