@@ -31,6 +31,15 @@ def epoch_millis_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), epoch_start())
 
 
+def event_millis(ts: Column | str) -> Column:
+    """Epoch milliseconds of an event time that some clocks write in seconds.
+
+    Values from 0 to 99,999,999,999 are taken as seconds; as milliseconds they would lie before March 1973.
+    """
+    t = _col(ts).cast("bigint")
+    return F.when(t.between(0, 99_999_999_999), t * 1000).otherwise(t)
+
+
 def extract_hour(ts: Column | str) -> Column:
     """Hour of day, 0-23, as smallint."""
     return F.hour(_col(ts)).cast("smallint")

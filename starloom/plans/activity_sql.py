@@ -240,6 +240,22 @@ INCREMENTAL_REFRESH_SQL = with_star(
        UNION ALL SELECT 'artists', count(*) FROM artists UNION ALL SELECT 'time', count(*) FROM time_dim
        UNION ALL SELECT 'songplays', count(*) FROM songplays"""
 )
+# Rows of cancelled listeners and of all others in each table, as if both had been loaded apart.
+ERASE_CANCELLED_LISTENERS_SQL = with_star(
+    """SELECT table_name, count(*) FILTER (WHERE id IN (FROM cancelled)) AS removed,
+              count(*) FILTER (WHERE id IS NULL OR id NOT IN (FROM cancelled)) AS row_count
+       FROM (SELECT 'staging_events_table' AS table_name, userId AS id FROM staged_events
+             UNION ALL SELECT 'staging_songs_table', NULL FROM staged_songs UNION ALL SELECT 'users', user_id FROM users
+             UNION ALL SELECT 'songs', NULL FROM songs UNION ALL SELECT 'artists', NULL FROM artists
+             UNION ALL SELECT 'time', userId FROM staged_events WHERE ts IS NOT NULL
+             UNION ALL SELECT 'songplays', user_id FROM songplays)
+       GROUP BY table_name"""
+).replace(
+    "WITH ",
+    """WITH cancelled AS (SELECT DISTINCT TRY_CAST(userId AS BIGINT) FROM listen_log
+      WHERE page = 'Cancellation Confirmation' AND ts IS NOT NULL AND userId <> ''),""",
+    1,
+)
 
 _MATCH = "rtrim(p.song) = rtrim(e.song) AND rtrim(p.artist) = rtrim(e.artist)"
 _RELAXED = ("lower(nfc_normalize(rtrim(p.song))) = lower(nfc_normalize(rtrim(e.song))) AND "

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import epoch_to_timestamp
 from starloom.operators import quality
 from starloom.operators.sketches import heavy_hitters, sample_rows
-from starloom.plans import activity, analytics, catalogue, listeners, loads, refresh, star
+from starloom.plans import activity, analytics, catalogue, listeners, loads, refresh, star, upkeep
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import append_quarantine, append_rows, create_tables, qualified
 from starloom.session import new_database, new_run_dir
@@ -286,6 +286,31 @@ def incremental_refresh(spark: SparkSession, data_dir: str, files_per_batch: int
     return refresh.incremental_counts(spark, db)
 
 
+def _stored_star(spark: SparkSession, d: Inputs, purpose: str) -> str:
+    """A new database with staging and star tables loaded from the parsed inputs."""
+    db = new_database(spark, purpose)
+    refresh.stage_parsed(spark, db, d.listen_log, d.song_catalog)
+    refresh.populate_star(spark, db)
+    return db
+
+
+def catalogue_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song files that arrive after the plays taken into the stored tables; rows changed per table."""
+    d = Inputs(spark, data_dir)
+    db = new_database(spark, "catalogue_update")
+    refresh.stage_parsed(spark, db, d.listen_log, d.song_catalog)
+    refresh.append_staged(spark, db, loads.load_staging_events(d.table("log_lines")).stored())
+    refresh.populate_star(spark, db)
+    return upkeep.update_catalogue(spark, db, d.table("song_files"))
+
+
+def erase_cancelled_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of listeners who cancelled erased from the stored tables; rows removed per table."""
+    d = Inputs(spark, data_dir)
+    db = _stored_star(spark, d, "erase_cancelled_listeners")
+    return upkeep.erase_listeners(spark, db, activity.churned_users(d.listen_log))
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each staging and star table as built from the parsed inputs."""
     d = Inputs(spark, data_dir)

@@ -18,7 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.time import epoch_millis_to_timestamp
+from starloom.functions.time import epoch_millis_to_timestamp, event_millis
 from starloom.operators.graph import connected_components, cooccurrence_counts, pagerank
 from starloom.operators.relational import dense_index
 from starloom.plans import activity
@@ -204,10 +204,11 @@ HOURS_PER_WEEK = 168
 def traffic_forecast(songplays: DataFrame, horizon_hours: int = HOURS_PER_WEEK) -> DataFrame:
     """Hourly plays for the ``horizon_hours`` after the last played hour: the mean of the
     same hour of the week over the whole history, from the first played hour on (hours without
-    plays since then count as zero). Output: hour_start, forecast_plays."""
+    plays since then count as zero). Times written in seconds are read as such. Output:
+    hour_start, forecast_plays."""
     hourly = (
         songplays.where(F.col("start_time").isNotNull())
-        .select(F.floor(F.col("start_time") / 3_600_000).cast("bigint").alias("h"))
+        .select(F.floor(event_millis("start_time") / 3_600_000).cast("bigint").alias("h"))
         .groupBy("h")
         .agg(F.count(F.lit(1)).alias("plays"))
     )

@@ -64,7 +64,7 @@ def ensure_tables(spark: SparkSession, database: str, specs=ALL_SPECS) -> None:
         create_tables(spark, database, missing)
 
 
-def _append_staged(spark: SparkSession, database: str, staged: Staged) -> tuple[int, int]:
+def append_staged(spark: SparkSession, database: str, staged: Staged) -> tuple[int, int]:
     """Append accepted rows (keys continuing after the table's largest) and quarantine the
     rest; returns (loaded, rejected), the rows each of the two appends added."""
     spec = staged.spec
@@ -77,8 +77,8 @@ def _append_staged(spark: SparkSession, database: str, staged: Staged) -> tuple[
 def load_staging(spark: SparkSession, database: str, log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
     """Append raw log lines, then raw song files, to staging; report loaded and rejected."""
     ensure_tables(spark, database, [STAGING_EVENTS, STAGING_SONGS])
-    ev = _append_staged(spark, database, load_staging_events(log_lines).stored())
-    so = _append_staged(spark, database, load_staging_songs(song_files).stored())
+    ev = append_staged(spark, database, load_staging_events(log_lines).stored())
+    so = append_staged(spark, database, load_staging_songs(song_files).stored())
     return spark.createDataFrame(
         [(STAGING_EVENTS.name, ev[0], ev[1]), (STAGING_SONGS.name, so[0], so[1])],
         "table_name string, loaded bigint, rejected bigint",
@@ -88,8 +88,8 @@ def load_staging(spark: SparkSession, database: str, log_lines: DataFrame, song_
 def stage_parsed(spark: SparkSession, database: str, listen_log: DataFrame, song_catalog: DataFrame) -> DataFrame:
     """Append already parsed log and catalogue tables to staging; report loaded and rejected."""
     ensure_tables(spark, database, [STAGING_EVENTS, STAGING_SONGS])
-    ev = _append_staged(spark, database, stage_table(listen_log, STAGING_EVENTS, ("src_file",)))
-    so = _append_staged(spark, database, stage_table(song_catalog, STAGING_SONGS))
+    ev = append_staged(spark, database, stage_table(listen_log, STAGING_EVENTS, ("src_file",)))
+    so = append_staged(spark, database, stage_table(song_catalog, STAGING_SONGS))
     return spark.createDataFrame(
         [(STAGING_EVENTS.name, ev[0], ev[1]), (STAGING_SONGS.name, so[0], so[1])],
         "table_name string, loaded bigint, rejected bigint",

@@ -96,13 +96,22 @@ def table_rows(spark: SparkSession, database: str, name: str) -> int:
 
 
 def append_quarantine(df: DataFrame, database: str, name: str) -> int:
-    """Append rejected rows to an external quarantine table; returns how many."""
+    """Append rejected rows to an external quarantine table; returns how many.
+
+    Inputs say differently where a record came from (a file, a line of it), so the table gets the
+    columns that it lacks."""
     spark = df.sparkSession
     before = table_rows(spark, database, name)
-    writer = df.write.mode("append")
     if not spark.catalog.tableExists(f"{database}.{name}"):
-        writer = writer.option("path", new_run_dir(spark, f"quarantine_{name}"))
-    writer.saveAsTable(qualified(database, name))
+        df.write.option("path", new_run_dir(spark, f"quarantine_{name}")).saveAsTable(qualified(database, name))
+        return table_rows(spark, database, name)
+    known = spark.table(qualified(database, name)).columns
+    more = [f for f in df.schema if f.name not in known]
+    if more:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in more)
+        spark.sql(f"ALTER TABLE {qualified(database, name)} ADD COLUMNS ({columns})")
+    order = [*known, *(f.name for f in more)]
+    df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in order]).write.insertInto(qualified(database, name))
     return table_rows(spark, database, name) - before
 
 

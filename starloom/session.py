@@ -59,10 +59,21 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+#: Names of the folders that this process has made; each holds random digits, so none occurs twice.
+_made: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     safe = re.sub(r"[^A-Za-z0-9_]", "_", purpose)
-    return f"{shared_dir(spark)}/{safe}-{uuid.uuid4().hex[:12]}"
+    name = f"{safe}-{uuid.uuid4().hex[:12]}"
+    _made.add(name)
+    return f"{shared_dir(spark)}/{name}"
+
+
+def made_in_this_run(path: str) -> bool:
+    """Whether a path lies in a folder from :func:`new_run_dir` of this process."""
+    return not _made.isdisjoint(path.split("/"))
 
 
 def new_database(spark: SparkSession, purpose: str) -> str:

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
 from starloom.plans import jobs, loads, loads_sql
@@ -123,14 +124,16 @@ def test_song_files_one_object_per_file(spark):
     assert int(rows["S1"]["duration"]) == 200 and rows["S2"]["year"] == 1999 and int(rows["S2"]["duration"]) == 99
 
 
-def test_splittable_reader_keeps_every_line(spark):
+def test_large_files_are_split_and_their_lines_numbered(spark):
     root = tempfile.mkdtemp(prefix="big-logs-")
-    lines = [_line(itemInSession=i) for i in range(50)]
-    _write(root, "2025/12/01/2025-12-01-00-a-events.json", "\n".join(lines) + "\n")
-    _write(root, "2025/12/01/2025-12-01-01-a-events.json", "\n".join(lines[:7]) + "\n")
-    whole = read_log_lines(spark, root)
-    split = read_log_lines(spark, root, whole_files=False)
-    assert split.where("line_no IS NOT NULL").count() == 0
-    assert sorted(r["line"] for r in split.collect()) == sorted(r["line"] for r in whole.collect())
-    staged = loads.load_staging_events(split)
-    assert staged.accepted().count() == 57
+    files = {f"2025/12/0{i}/{i}-events.json": [f"{i} {n} {'é' * (n % 50)}" for n in range(4000 // i)] for i in (1, 2, 3)}
+    for (name, lines), end in zip(files.items(), ("\n", "\r\n", "\r"), strict=True):
+        _write(root, name, end.join([*lines, ""]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_log_lines(spark, root).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)}
+    assert {(r.src_file[-len("2025/12/01/1-events.json") :], r.line_no, r.line) for r in rows} == want
+    assert len(rows) == len(want) and len({r.task for r in rows if r.line.startswith("1 ")}) > 4

@@ -34,6 +34,12 @@ def test_steady_traffic_is_forecast_as_it_is(spark):
     assert {r.forecast_plays for r in traffic_forecast(plays).collect()} == {10.0}
 
 
+def test_forecast_reads_times_in_seconds(spark):
+    plays = spark.range(24 * 7 * 10).select((1_765_000_000_000 + (F.col("id") / 10).cast("long") * 3_600_000).alias("start_time"))
+    wrong_clock = spark.range(1).select(F.lit(1_765_100_000).cast("long").alias("start_time"))
+    assert all(10.0 <= r.forecast_plays <= 11.0 for r in traffic_forecast(plays.unionByName(wrong_clock)).collect())
+
+
 def test_sample_ignores_layout_and_generated_ids(spark):
     rows = spark.range(2000).select((F.col("id") % 700).alias("v"))
     one = rows.repartition(3).withColumn("made", F.monotonically_increasing_id())
