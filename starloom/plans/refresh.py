@@ -257,12 +257,13 @@ def incremental_refresh(
     if max_files is not None:
         new_files = new_files.orderBy("src_file").limit(max_files)
     new_files = new_files.checkpoint(eager=True)
-    n_files = new_files.count()
+    n_files, first_file, last_file = new_files.agg(F.count("*"), F.min("src_file"), F.max("src_file")).first()
     if n_files == 0:
         return 0
 
-    batch_log = listen_log.join(new_files, "src_file", "left_semi")
-    events = stage_table(batch_log, STAGING_EVENTS, ("src_file",)).accepted()
+    # The range of names lets the scan skip what lies outside it; the batch is read and staged once.
+    batch_log = listen_log.where(F.col("src_file").between(first_file, last_file)).join(new_files, "src_file", "left_semi")
+    events = stage_table(batch_log, STAGING_EVENTS, ("src_file",)).accepted().checkpoint()
 
     if last is None:
         staged_songs = stage_table(song_catalog, STAGING_SONGS).accepted()
