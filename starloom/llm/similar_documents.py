@@ -16,8 +16,8 @@ are separated by ASCII white space.
 
 Defined results for odd input: a document without words or text has no shingles and links with
 nothing; one with fewer than five words has its whole word sequence as its only shingle; rows
-that repeat a document join its component; a row without a ``doc_id`` can link only through a
-copy that has one. Other columns of the input are ignored.
+that repeat a document join its component; rows without a ``doc_id`` link like others, and a component
+of only such rows has no id. Other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -51,15 +51,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``n_shingles``, ``component_id``.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = docs.mapInArrow(_sign, "doc_id long, n_shingles long, key long, classes binary").checkpoint()
+    signed, placed = _grouped(docs)
+    return signed.join(placed, "key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row with the key of its shingle set, and the group and component of every key."""
+    shared_dir(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash().alias("text_hash"))
+    signed = docs.mapInArrow(_sign, "doc_id long, text_hash long, n_shingles long, key long, classes binary").checkpoint()
     sets = (
         signed.where(F.col("key").isNotNull())
         .groupBy("key")
         .agg(
             F.min("doc_id").alias("first_id"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"),
             F.max("n_shingles").alias("n_shingles"),
             F.max("classes").alias("classes"),
         )
@@ -71,18 +79,38 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     joined = sets.select("key", "first_id").join(groups.withColumnRenamed("id", "key"), "key", "left")
     joined = joined.withColumn("group", F.coalesce("group", "key"))
     smallest = joined.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    placed = joined.join(smallest, "group").select("key", "component_id")
-    return signed.join(placed, "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return signed, joined.join(smallest, "group").select("key", "group", "component_id")
+
+
+def _text_hash():
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest ``doc_id``."""
-    copies = (
-        similar_documents(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    )
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest ``doc_id``.
+
+    Rows are told apart by id and text, so different texts under one id are judged on their own. A row
+    without an id stays only if no near copy has one.
+    """
+    signed, placed = _grouped(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    rows = signed.join(placed, "key").groupBy("group", row.alias("row")).agg(F.count("*").alias("times"))
+    first = rows.groupBy("group").agg(F.min("row").alias("first"), F.sum("times").alias("size")).where("size > 1")
+    copies = rows.join(first, "group").select("row.*", "times", (F.col("row") == F.col("first")).alias("stays")).checkpoint()
+
+    def among(others: DataFrame):
+        return F.col("doc_id").cast("long").eqNullSafe(others["_id"]) & (_text_hash() == others["_hash"])
+
+    def named(found: DataFrame) -> DataFrame:
+        return found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+
+    gone, repeated = named(copies.where("NOT stays")), named(copies.where("stays AND times > 1"))
+    kept = docs.join(gone, among(gone), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, among(repeated), "left_semi").withColumn("_hash", _text_hash())
+    once = again.dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
+    return kept.join(repeated, among(repeated), "left_anti").unionByName(once)
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
@@ -129,11 +157,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 part["doc_id"],
+                part["text_hash"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([_classes(s) if len(s) else None for s in sets], pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "key", "classes"],
+            names=["doc_id", "text_hash", "n_shingles", "key", "classes"],
         )
 
 
@@ -271,7 +300,7 @@ def _components(edges: DataFrame) -> DataFrame:
 def _verified_links(docs: DataFrame, sets: DataFrame, bundles: DataFrame) -> DataFrame:
     """Exact links inside each bundle, thinned to edges that connect the same documents."""
     members = sets.join(bundles.withColumnRenamed("id", "key"), "key").select(
-        "key", "first_id", "n_shingles", F.col("component").alias("bundle")
+        "key", "first", "n_shingles", F.col("component").alias("bundle")
     )
     volume = members.groupBy("bundle").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
     volume = volume.where("docs > 1").select(
@@ -279,9 +308,10 @@ def _verified_links(docs: DataFrame, sets: DataFrame, bundles: DataFrame) -> Dat
         F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).alias("blocks"),
     )
     members = members.join(volume, "bundle").select(
-        "bundle", "blocks", F.col("key").alias("want"), F.col("first_id").alias("doc_id")
+        "bundle", "blocks", F.col("key").alias("want"), F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")
     )
-    read = docs.join(members, "doc_id").mapInArrow(
+    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    read = docs.join(members, same_row).select("text", "bundle", "blocks", "want").mapInArrow(
         _read_sets, "bundle long, blocks long, block long, key long, shingles binary"
     )
     # Each block meets every other once: as the lower block of a pair, or as the higher one.

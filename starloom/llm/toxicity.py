@@ -18,11 +18,14 @@ repeated rows score alike; without labels of both kinds every text scores 0. Col
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +139,7 @@ def trained_network(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Netwo
         for at in range(0, len(shuffled), 64):
             batch = shuffled[at : at + 64]
             _learn(network, [prepared[i] for i in batch], toxic[learn][batch], step, 0.05 / (1 + epoch))
-    raw, language = network.raw_scores([texts[i] for i in held])
+    raw, language = map(np.concatenate, zip(*(network.raw_scores([texts[i] for i in part]) for part in _slices(held)), strict=True))
     network.thresholds[:] = _threshold(raw, toxic[held])
     for number in range(1, len(network.thresholds)):
         own = language == number
@@ -145,6 +148,11 @@ def trained_network(texts: list[str], toxic: np.ndarray, seed: int = 5) -> Netwo
     return network
 
 
+def _slices(numbers: np.ndarray, size: int = 100) -> list[np.ndarray]:
+    """Few texts at a time, so that memory for their words stays small."""
+    return np.split(numbers, range(size, len(numbers), size))
+
+
 def _started(texts: list[str], toxic: np.ndarray, rng: np.random.Generator) -> Network:
     """A network whose first dimension holds the log odds of each word part."""
     seen = np.zeros((2, SLOTS))
@@ -214,10 +222,24 @@ def _threshold(raw: np.ndarray, toxic: np.ndarray) -> float:
     return float(edges[i] + edges[i + 1]) / 2
 
 
-def learned_network(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> Network | None:
-    """Train on a sample of labelled documents chosen by a hash of their id."""
+def _train(batches):
+    """Train on all rows of the only task; gives the network in one piece, or nothing."""
+    texts, toxic = [], []
+    for batch in batches:
+        texts += batch["text"].to_pylist()
+        toxic += batch["toxic"].to_pylist()
+    if len(set(toxic)) == 2:
+        network = pickle.dumps(trained_network(texts, np.array(toxic)))
+        yield pa.RecordBatch.from_arrays([pa.array([network], pa.binary())], names=["network"])
+
+
+def learned_network(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> Broadcast:
+    """Train on a sample of labelled documents chosen by a hash of their id.
+
+    One task trains, so the driver only passes the network on: 9 MB, whatever the input. The result is
+    empty when the labels are not of both kinds."""
     order = (F.xxhash64("doc_id"), "doc_id")
-    known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
     # Long texts are left out whole, so twice the ids are drawn.
     picked = [known.where(F.col("toxic") == t).orderBy(*order).limit(2 * sample) for t in (0, 1)]
     rows = (
@@ -226,11 +248,15 @@ def learned_network(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEX
         .join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
     )
     rows = rows.checkpoint()
-    found = [rows.where(F.col("toxic") == t).orderBy(*order).limit(sample).collect() for t in (0, 1)]
-    if not all(found):
-        return None
-    texts = [r.text for side in found for r in side]
-    return trained_network(texts, np.array([r.toxic for side in found for r in side]))
+    found = [rows.where(F.col("toxic") == t).orderBy(*order).limit(sample) for t in (0, 1)]
+    drawn = found[0].unionByName(found[1]).repartition(1).sortWithinPartitions("toxic", *order)
+    trained = drawn.select("text", "toxic").mapInArrow(_train, "network binary").collect()
+    return docs.sparkSession.sparkContext.broadcast(bytes(trained[0].network) if trained else b"")
+
+
+@lru_cache(maxsize=1)
+def _unpacked(network: bytes) -> Network | None:
+    return pickle.loads(network) if network else None
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -238,14 +264,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` are the rows to learn from: ``doc_id`` and ``toxic`` 0 or 1.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    network = spark.sparkContext.broadcast(learned_network(docs, labels))
+    shared_dir(docs.sparkSession)
+    learned = learned_network(docs, labels)
 
     def score(batches):
+        network = _unpacked(learned.value)
         for part in text_chunks(batches):
             texts = part["text"].to_pylist()
-            scores = network.value.scores(texts) if network.value else np.zeros(len(texts))
+            scores = network.scores(texts) if network else np.zeros(len(texts))
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -256,14 +282,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier does not reject, with all their columns."""
-    spark = docs.sparkSession
-    shared_dir(spark)
-    network = spark.sparkContext.broadcast(learned_network(docs, labels))
+    shared_dir(docs.sparkSession)
+    learned = learned_network(docs, labels)
 
     def keep(batches):
+        network = _unpacked(learned.value)
         for part in text_chunks(batches):
-            if network.value:
-                part = part.filter(pa.array(network.value.scores(part["text"].to_pylist()) < THRESHOLD))
+            if network:
+                part = part.filter(pa.array(network.scores(part["text"].to_pylist()) < THRESHOLD))
             yield part
 
     return docs.mapInArrow(keep, docs.schema)
