@@ -19,6 +19,7 @@ far as it goes; repeated rows each get their result; other columns are ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -177,6 +178,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple] = []
         self._open: list[tuple[str, bool, bool, bool, bool, bool]] = []
+        self._times_open: Counter[str] = Counter()
         self._state = (False, False, False, False, False)
         self._text: list[str] = []
         self._linked = 0
@@ -200,6 +202,7 @@ class _Blocks(HTMLParser):
             silent, article, furniture, marked, wrapped = self._state
             hints = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             self._open.append((tag, *self._state))
+            self._times_open[tag] += 1
             if tag == "main" and not article:
                 marked = wrapped = False
             elif tag == "article" and not article:
@@ -223,16 +226,38 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self._in_link = False
         elif tag in _NESTED:
-            for i in range(len(self._open) - 1, -1, -1):
-                if self._open[i][0] == tag:
-                    self.end_block()
-                    self._state = self._open[i][1:]
-                    del self._open[i:]
-                    self._in_link = False
-                    break
+            if self._times_open[tag]:
+                self.end_block()
+                self._in_link = False
+                last = None
+                while last != tag:
+                    last, *state = self._open.pop()
+                    self._times_open[last] -= 1
+                self._state = tuple(state)
         elif tag in _BREAKS:
             self.end_block()
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>`` whatever it says."""
+        end = "]]>" if self.rawdata.startswith("<![CDATA[", i) else ">"
+        at = self.rawdata.find(end, i)
+        return at + len(end) if at >= 0 else -1
+
+    def read(self, html: str):
+        """Read a whole page. Where a tag never ends, reading goes on after the next ``>``."""
+        while html:
+            self.feed(html)
+            left = self.rawdata
+            if self.cdata_elem or left.startswith("<!--"):
+                self.rawdata = ""  # a script, style or comment that never ends hides the rest of the page
+                break
+            if len(left) < 2 or left[0] != "<":
+                break
+            html = left.partition(">")[2]
+            self.rawdata = ""
+        self.close()
+        self.end_block()
+
     def handle_data(self, data):
         if self._open and self._open[-1][0] == "head" and data.strip():
             self.handle_endtag("head")
@@ -272,11 +297,7 @@ def block_classifier():
 def main_text(html: str | None) -> str:
     """The main text of one page."""
     parser = _Blocks()
-    parser.feed(html or "")
-    if parser.rawdata.startswith("<!--"):
-        parser.rawdata = ""  # a comment that never ends hides the rest of the page
-    parser.close()
-    parser.end_block()
+    parser.read(html or "")
     blocks, tree = parser.found, block_classifier()
     sizes = [(0, 0.0), *((words, 100 * min(linked, words) / words) for _, words, linked, *_ in blocks), (0, 0.0)]
     kept = []

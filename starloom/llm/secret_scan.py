@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -97,11 +99,14 @@ def randomness(string: str) -> float:
 def tested_strings(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int, int]]:
     """Strings that the fixed patterns leave, with band, score and decoy score in hundredths."""
     found = []
+    # How far the base spans up to each one reach.
+    starts, reach = [a for a, _, _ in base], list(accumulate((b for _, _, b in base), max))
     for m in _STRING.finditer(text):
         s, (start, end) = m[0], m.span()
         if not (any(c.isdigit() for c in s) and any(c.isalpha() for c in s)):
             continue
-        if any(a < end and start < b for a, _, b in base):
+        before = bisect_left(starts, end)
+        if before and reach[before - 1] > start:
             continue
         near = "".join(_WORD.findall(text[max(0, start - 4 * len(s)) : start] + " " + text[end : end + 4 * len(s)]))
         ascii_ = "".join(c for c in near if c.isascii()) or "words"
