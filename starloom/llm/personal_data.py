@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.text import clean, let, with_new_text
+from starloom.llm.text import blocks, clean, let, piece, running, with_new_text
 
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _IP = r"[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
@@ -98,16 +98,16 @@ def _spans_of(text: Column, kind: str, pattern: str, needs: str) -> Column:
 
     def place(both):
         gaps, hits = both["gaps"], both["hits"]
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
+        sizes = F.transform(hits, lambda h, i: F.length(F.get(gaps, i)) + F.length(h))
 
-        def add(seen, pair):
-            start = seen["at"] + F.length(pair["gaps"])
-            end = start + F.length(pair["hits"])
-            span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), pair["hits"].alias("hit"))
-            return F.struct(end.alias("at"), F.concat(seen["found"], F.array(span)).alias("found"))
+        def span(before):
+            def at(h, i):
+                start = F.get(before, i) + F.length(F.get(gaps, i))
+                return F.struct(start.alias("start"), F.lit(number).alias("kind"), (start + F.length(h)).alias("end"), h.alias("hit"))
 
-        pairs = F.slice(F.arrays_zip(gaps.alias("gaps"), hits.alias("hits")), 1, F.size(hits))
-        return F.aggregate(pairs, begin, add, lambda seen: seen["found"])
+            return F.transform(hits, at)
+
+        return let(running(sizes, F.lit(0), lambda x, y: x + y), span)
 
     both = F.struct(
         F.split(text, pattern).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits")
@@ -121,14 +121,32 @@ def with_spans(docs: DataFrame) -> DataFrame:
     text = clean(F.col("text"))
     base = F.sort_array(F.concat(*[_spans_of(text, k, *v) for k, v in BASE.items()]))
     more = F.concat(*[_spans_of(text, k, *v) for k, v in MORE.items()])
-    free = F.filter(
-        "_more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    )
+    free = F.when(F.size("_more") == 0, F.col("_more")).otherwise(_apart(F.col("base"), F.col("_more")))
     return docs.withColumn("base", base).withColumn("_more", more).withColumn("more", free).drop("_more")
 
 
-def _votes(text: Column, span: Column) -> Column:
-    """The labelers' votes on a span, as an array of 0 and 1."""
+def _apart(base: Column, more: Column) -> Column:
+    """The candidates that overlap no base span."""
+    far = 2**31 - 1
+
+    def is_base(s):
+        return s["kind"] < len(BASE)
+
+    def of(spans):
+        ends = F.transform(spans, lambda s: F.when(is_base(s), s["end"]).otherwise(0))
+        starts = F.reverse(F.transform(spans, lambda s: F.when(is_base(s), s["start"]).otherwise(far)))
+        both = F.struct(
+            running(ends, F.lit(0), F.greatest).alias("reach"), F.reverse(running(starts, F.lit(far), F.least)).alias("next")
+        )
+        return let(both, lambda b: F.filter(
+            spans, lambda s, i: ~is_base(s) & (F.get(b["reach"], i) <= s["start"]) & (F.get(b["next"], i) >= s["end"])
+        ))
+
+    return let(F.sort_array(F.concat(base, more)), of)
+
+
+def _votes(parts: Column, span: Column) -> Column:
+    """The labelers' votes on a span of a text in blocks, as an array of 0 and 1."""
 
     def by_kind(patterns):
         told = F.lit(False)
@@ -137,11 +155,12 @@ def _votes(text: Column, span: Column) -> Column:
         return told
 
     ahead = F.greatest(span["start"] - CUE_CHARS, F.lit(0))
-    around = F.concat(F.substring(text, span["start"], F.when(span["start"] > 0, 1).otherwise(0)), F.substring(text, span["end"] + 1, F.lit(1)))
+    before = piece(parts, ahead, span["start"] - ahead)
+    around = F.concat(F.right(before, F.lit(1)), piece(parts, span["end"], F.lit(1)))
     votes = (
         by_kind(_FORM),
         by_kind(_KNOWN),
-        F.substring(text, ahead + 1, span["start"] - ahead).rlike(_CUE),
+        before.rlike(_CUE),
         ~around.rlike(r"[\p{L}\p{N}_]"),
     )
     return F.array(*[v.cast("int") for v in votes])
@@ -193,11 +212,14 @@ def _classifier(found: DataFrame) -> list[float]:
 
     There are at most 7 kinds times 16 votes, so what reaches the driver is bounded.
     """
-    text = clean(F.col("text"))
+
+    def judged(parts):
+        return F.transform(F.concat("base", "more"), lambda s: F.struct(s["kind"].alias("kind"), _votes(parts, s).alias("votes")))
+
     rows = (
         found.where((F.size("base") > 0) | (F.size("more") > 0))
-        .select(text.alias("text"), F.explode(F.concat("base", "more")).alias("span"))
-        .groupBy(F.col("span.kind").alias("kind"), _votes(F.col("text"), F.col("span")).alias("votes"))
+        .select(F.inline(let(blocks(clean(F.col("text"))), judged)))
+        .groupBy("kind", "votes")
         .agg(F.count(F.lit(1)).alias("n"))
         .collect()
     )
@@ -209,17 +231,16 @@ def found_spans(docs: DataFrame) -> DataFrame:
     """Add ``base`` and ``spans``: arrays of (start, kind, end, hit), sorted."""
     found = with_spans(docs)
     weights = _classifier(found)
-    text = clean(F.col("text"))
 
-    def accepted(span):
+    def accepted(parts, span):
         kinds = F.array(*[F.lit(w) for w in weights[: len(KINDS)]])
         votes = F.array(*[F.lit(w) for w in weights[len(KINDS) :]])
-        parts = F.zip_with(_votes(text, span), votes, lambda v, w: v * w)
-        sum_ = F.aggregate(parts, F.get(kinds, span["kind"]), lambda a, b: a + b)
+        weighed = F.zip_with(_votes(parts, span), votes, lambda v, w: v * w)
+        sum_ = F.aggregate(weighed, F.get(kinds, span["kind"]), lambda a, b: a + b)
         return 1 / (1 + F.exp(-sum_)) >= MIN_PROBABILITY
 
     spans = F.when(F.size("more") == 0, F.col("base")).otherwise(
-        F.sort_array(F.concat("base", F.filter("more", accepted)))
+        let(blocks(clean(F.col("text"))), lambda parts: F.sort_array(F.concat("base", F.filter("more", lambda s: accepted(parts, s)))))
     )
     return found.withColumn("spans", spans).drop("more")
 
@@ -248,16 +269,19 @@ def masked(docs: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
     text = F.col("text")
 
-    def add(seen, s):
-        gap = F.substring(text, seen["at"] + 1, s["start"] - seen["at"])
-        fresh = F.struct(s["end"].alias("at"), F.concat(seen["text"], gap, F.get(names, s["kind"])).alias("text"))
-        inside = F.struct(F.greatest(seen["at"], s["end"]).alias("at"), seen["text"].alias("text"))
-        return F.when(s["start"] >= seen["at"], fresh).otherwise(inside)
+    def joined(both):
+        """What lies between the spans, and their kinds; a span that begins inside others adds nothing."""
+        parts, reach = both["parts"], both["reach"]
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    hidden = F.aggregate(
-        "spans", start, add, lambda seen: F.concat(seen["text"], F.substring(text, seen["at"] + 1, F.length(text)))
-    )
+        def shown(s, i):
+            at = F.get(reach, i)
+            return F.when(s["start"] >= at, F.concat(piece(parts, at, s["start"] - at), F.get(names, s["kind"]))).otherwise("")
+
+        end = F.array_max(F.transform("spans", lambda s: s["end"]))
+        return F.concat(F.array_join(F.transform("spans", shown), ""), piece(parts, end, F.length(text) - end))
+
+    reach = running(F.transform("spans", lambda s: s["end"]), F.lit(0), F.greatest)
+    hidden = let(F.struct(blocks(text).alias("parts"), reach.alias("reach")), joined)
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "text")
     out = found_spans(held).withColumn("text", F.when(F.size("spans") > 0, hidden).otherwise(text))
     return with_new_text(out, docs)
