@@ -185,3 +185,47 @@ def peak_overlap_per_day(intervals: DataFrame, start_col: str = "start_ts", end_
     both = in_day.join(carry, "d", "full")
     peak = F.coalesce("carry_in", F.lit(0)) + F.greatest(F.lit(0), F.coalesce("max_run", F.lit(0)))
     return both.select(F.col("d").alias("day"), peak.cast("bigint").alias("peak"))
+
+
+def steps_reached(
+    df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], steps: int, within_ms: int
+) -> DataFrame:
+    """Rows that complete steps 1 to ``step`` of a path in order, each row strictly after the one before
+    by ``time_col`` and ``order``, the last at most ``within_ms`` after the first.
+
+    ``df`` has an integer column ``step``. Each row also counts in the stretch of ``within_ms`` before its
+    own, so a path lies whole in the stretch where it begins, and long keys are split. A path found in
+    two stretches gives its rows twice.
+    """
+    rows = df.withColumn("_bkt", F.explode(F.array(_bucket(time_col, within_ms), _bucket(time_col, within_ms) - 1)))
+    # Of rows at one place, later steps come first, so that none follows another.
+    w = Window.partitionBy(*keys, "_bkt").orderBy(time_col, *order, F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_begun", F.when(F.col("step") == 1, F.col(time_col)))
+    for step in range(2, steps + 1):
+        # The latest beginning leaves the most time.
+        begun = F.max(F.when(F.col("step") == step - 1, F.col("_begun"))).over(w)
+        rows = rows.withColumn("_begun", F.when(F.col("step") == step, begun).otherwise(F.col("_begun")))
+    return rows.where(F.col(time_col) - F.col("_begun") <= within_ms).drop("_bkt", "_begun")
+
+
+def latest_before(
+    df: DataFrame, key: str, time_col: str, order: Sequence[Column], value: Column, name: str, bucket_ms: int = DEFAULT_BUCKET_MS
+) -> DataFrame:
+    """Add the latest non-null ``value`` of the key's earlier rows by ``time_col`` and ``order``.
+
+    Found inside (key, time bucket) partitions first; only one row per bucket carries its last value
+    over to later ones.
+    """
+    rows = df.withColumns({"_bkt": _bucket(time_col, bucket_ms), "_value": value})
+    w = Window.partitionBy(key, "_bkt").orderBy(time_col, *order)
+    rows = rows.withColumns({
+        "_own": F.last("_value", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        "_place": F.when(F.col("_value").isNotNull(), F.row_number().over(w)),
+    })
+    ends = rows.where("_place IS NOT NULL").groupBy(key, "_bkt").agg(F.max_by("_value", "_place").alias("_end"))
+    buckets = rows.select(key, "_bkt").distinct().join(ends, [key, "_bkt"], "left")
+    earlier = Window.partitionBy(key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select(key, "_bkt", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    return rows.join(carried, [key, "_bkt"]).withColumn(name, F.coalesce("_own", "_carried")).drop(
+        "_bkt", "_value", "_own", "_place", "_carried"
+    )

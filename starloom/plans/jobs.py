@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from starloom.functions.time import epoch_to_timestamp
 from starloom.operators import quality
 from starloom.operators.sketches import heavy_hitters, sample_rows
-from starloom.plans import activity, analytics, catalogue, listeners, loads, refresh, star, upkeep
+from starloom.plans import activity, analytics, behaviour, catalogue, listeners, loads, refresh, star, upkeep
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import append_quarantine, append_rows, create_tables, qualified
 from starloom.session import new_database, new_run_dir
-from starloom.sources.staging import Staged
+from starloom.sources.staging import Staged, stage_table
 from starloom.streaming import batches
 from starloom.streaming import jobs as streams
 from starloom.specs import (
@@ -483,6 +483,40 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.peak_concurrent_sessions(Inputs(spark, data_dir).listen_log)
 
 
+def conversion_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that reach each step towards upgrading, downgrading, registering or cancelling."""
+    return behaviour.conversion_funnels(Inputs(spark, data_dir).listen_log)
+
+
+def rolling_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners of the day, week and four weeks up to each date, from stored daily summaries."""
+    folder = new_run_dir(spark, "daily_audience")
+    behaviour.add_audience(Inputs(spark, data_dir).listen_log, folder)
+    return behaviour.rolling_listeners(spark, folder)
+
+
+def cancellation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of free and paid starters who stay longer than each number of days."""
+    return behaviour.cancellation_survival(Inputs(spark, data_dir).listen_log)
+
+
+def unusual_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with far more or fewer records than usual for their weekday and time of day."""
+    return behaviour.unusual_traffic_hours(Inputs(spark, data_dir).listen_log)
+
+
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, thumbs and playlist additions per reported song."""
+    return behaviour.song_feedback(Inputs(spark, data_dir).listen_log)
+
+
+def artist_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly royalties per artist from paying listeners' plays."""
+    d = Inputs(spark, data_dir)
+    events = stage_table(activity.dedupe_log_records(d.listen_log), STAGING_EVENTS).accepted()
+    return behaviour.artist_payouts(star.build_songplays(events, d.catalogue))
+
+
 # Catalogue audits --------------------------------------------------------------------------
 
 
