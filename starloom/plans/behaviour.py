@@ -1,5 +1,5 @@
 """How listeners behave over time: funnels, audiences, stay until cancellation, unusual hours,
-feedback on songs, and the royalties that follow from plays.
+feedback on songs, paths to an upgrade, and what follows for artists: royalties and neighbours.
 
 Times that a client wrote in seconds are read as such wherever calendar time matters.
 """
@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_millis_to_timestamp, event_millis, utc_date
+from starloom.operators.nearest import nearest_neighbours
 from starloom.operators.sequence import latest_before, steps_reached
 from starloom.plans.activity import CHURN_PAGE, HOUR_MS, SONG_PAGE, dedupe_log_records
 
@@ -157,3 +159,49 @@ def artist_payouts(songplays: DataFrame) -> DataFrame:
         .groupBy("month", "artist_id")
         .agg(F.sum("plays").alias("plays"), F.count("*").alias("listeners"), F.sum("share").alias("payout"))
     )
+
+
+# Paths and places -----------------------------------------------------------------------------
+
+UPGRADE_PAGE = "Submit Upgrade"
+#: More pages than any client has; their moves are solved as one system of equations.
+MAX_PAGES = 2000
+
+
+def upgrade_paths(log: DataFrame, goal: str = UPGRADE_PAGE) -> DataFrame:
+    """Per page: visits, and the chance that a session now on it comes to ``goal`` before it ends.
+
+    Sessions are taken as an absorbing Markov chain over pages. The log is summed up to one count per
+    pair of pages; only these reach the driver."""
+    rows = dedupe_log_records(log).where("ts IS NOT NULL").select("sessionId", "ts", "itemInSession", "page")
+    moves = latest_before(rows, "sessionId", "ts", [F.col("itemInSession"), F.col("page")], F.struct("page"), "before")
+    counts = moves.groupBy(F.col("before.page").alias("start"), "page", F.col("before").isNull().alias("first")).agg(F.count("*").alias("n"))
+    found = counts.limit(MAX_PAGES**2 + 1).collect()
+    pages = {page: i for i, page in enumerate(dict.fromkeys(r.page for r in found))}
+    if len(pages) > MAX_PAGES:
+        raise ValueError(f"the log has more than {MAX_PAGES} different pages")
+    visits, chance = np.zeros(len(pages)), np.zeros((len(pages), len(pages)))
+    for r in found:
+        visits[pages[r.page]] += r.n
+        if not r.first:
+            chance[pages[r.start], pages[r.page]] += r.n
+    chance /= visits[:, None]
+    reached = np.zeros(len(pages))
+    if goal in pages:
+        chance[pages[goal]] = 0
+        reached[pages[goal]] = 1
+    solved = np.linalg.solve(np.eye(len(pages)) - chance, reached) if pages else reached
+    result = [(page, int(visits[i]), float(min(max(solved[i], 0.0), 1.0))) for page, i in pages.items()]
+    return log.sparkSession.createDataFrame(result, "page string, visits bigint, upgrade_chance double")
+
+
+def nearest_artists(song_catalog: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` artists based nearest to each artist: artist_id, rank, other_artist_id, distance_km.
+
+    An artist's records can disagree on the place; the smallest latitude, then longitude, counts."""
+    placed = song_catalog.where("artist_latitude BETWEEN -90 AND 90 AND artist_longitude BETWEEN -180 AND 180 AND artist_id IS NOT NULL")
+    homes = placed.groupBy(F.col("artist_id").alias("id")).agg(
+        F.min(F.struct(F.col("artist_latitude").alias("lat"), F.col("artist_longitude").alias("lon"))).alias("home")
+    )
+    near = nearest_neighbours(homes.select("id", "home.lat", "home.lon"), k)
+    return near.withColumnsRenamed({"id": "artist_id", "other_id": "other_artist_id"})

@@ -69,3 +69,12 @@ ARTIST_PAYOUTS_SQL = with_star(
        SELECT month, artist_id, CAST(sum(plays) AS BIGINT) AS plays, count(*) AS listeners, sum(share) AS payout
        FROM s GROUP BY month, artist_id"""
 ).replace("FROM listen_log", f"FROM {DEDUPED_LOG} listen_log", 1)
+
+NEAREST_ARTISTS_SQL = """
+WITH p AS (SELECT artist_id AS id, min((artist_latitude, artist_longitude)) AS home FROM song_catalog
+           WHERE artist_latitude BETWEEN -90 AND 90 AND artist_longitude BETWEEN -180 AND 180 AND artist_id IS NOT NULL GROUP BY 1),
+q AS (SELECT id, radians(home[1]) AS lat, radians(home[2]) AS lon FROM p),
+d AS (SELECT a.id AS artist_id, b.id AS other_artist_id, 2 * 6371 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2
+               + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) AS distance_km FROM q a JOIN q b ON a.id <> b.id)
+SELECT artist_id, CAST(row_number() OVER (PARTITION BY artist_id ORDER BY round(distance_km, 3), other_artist_id) AS INTEGER) AS rank,
+       other_artist_id, distance_km FROM d QUALIFY rank <= 5"""

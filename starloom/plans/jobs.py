@@ -517,6 +517,16 @@ def artist_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.artist_payouts(star.build_songplays(events, d.catalogue))
 
 
+def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the chance that a session on it goes on to submit an upgrade."""
+    return behaviour.upgrade_paths(Inputs(spark, data_dir).listen_log)
+
+
+def nearest_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five artists based nearest to each artist."""
+    return behaviour.nearest_artists(Inputs(spark, data_dir).song_catalog)
+
+
 # Catalogue audits --------------------------------------------------------------------------
 
 
