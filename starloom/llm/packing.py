@@ -3,7 +3,7 @@
 A document of n tokens is cut into pieces whose lengths are powers of two: as many of the full
 sequence length as fit, then one for each bit of the rest. Every piece is a sequence of its own,
 so no sequence crosses documents and none needs padding. Training batches draw sequences of one
-length, which ``length`` names; `write_packed` stores each length in a folder of its own.
+length: `by_length` brings these together, and `write_packed` stores each length in a folder of its own.
 
 Defined results for odd input: a null or empty text gives only the end token; repeated rows are
 packed like any others. Columns other than ``doc_id`` and ``text`` are ignored.
@@ -130,6 +130,18 @@ def packing_report(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     )
 
 
+#: Buckets of each length, so that no task takes all sequences of one.
+LENGTH_BUCKETS = 64
+
+
+def by_length(sequences: DataFrame) -> DataFrame:
+    """Bring sequences of equal length together, so that a training batch reads neighbours.
+
+    Each length is dealt into many buckets; a task holds whole buckets, one length after the other."""
+    bucket = F.pmod(F.xxhash64("doc_id", "start", "sequence_id"), F.lit(LENGTH_BUCKETS))
+    return sequences.repartition("length", bucket).sortWithinPartitions("length")
+
+
 def write_packed(sequences: DataFrame, path: str) -> None:
     """Store sequences as Parquet, one folder per length."""
     sequences.write.partitionBy("length").parquet(path)
