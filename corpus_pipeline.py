@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences for training."""
-    return packing.packed(docs)
+    """Token sequences for training, those of equal length together."""
+    return packing.by_length(packing.packed(docs))
 
 
 STAGES = [
