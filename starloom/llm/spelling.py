@@ -36,15 +36,14 @@ from starloom.session import shared_dir
 MIN_LETTERS, MIN_COUNT = 5, 3
 #: How much more frequent than a word its form must be.
 TIMES = 2
-_WORD = re.compile("[a-zÀ-ÿ]+")
 #: Different words that a task counts before it passes the counts on.
 HELD_WORDS = 200_000
 _BASE, _PRIME = 0x9E3779B97F4A7C1, (1 << 61) - 1
 
 
-def words_of(text: str | None) -> list[str]:
-    """Runs of Latin letters, with A-Z in lower case."""
-    return _WORD.findall((text or "").encode("utf-8", "replace").lower().decode())
+def words_of(text: str | None, min_letters: int = 1) -> list[str]:
+    """Runs of so many Latin letters or more, with A-Z in lower case."""
+    return re.findall(f"[a-zÀ-ÿ]{{{min_letters},}}", (text or "").encode("utf-8", "replace").lower().decode())
 
 
 def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -59,7 +58,7 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
         seen: Counter = Counter()
         for part in text_chunks(batches):
             for text in part["text"].to_pylist():
-                seen.update(words_of(text))
+                seen.update(words_of(text, min_letters))
             if len(seen) > HELD_WORDS:
                 yield flush(seen)
                 seen.clear()
@@ -67,8 +66,7 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
     return (
-        counts.where(F.length("word") >= min_letters)
-        .groupBy("word")
+        counts.groupBy("word")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_count)
     )
