@@ -3,8 +3,9 @@
 Two documents link when the Jaccard similarity of their shingle sets is at least 0.8. The
 join never compares all pairs:
 
-1. Shingles are ordered rare first, by counts over the whole corpus. Two sets that link must
+1. Shingles are ordered rare first, by the number of documents that hold each. Two sets that link must
    share one of their first ``n - ceil(0.8 n) + 1`` shingles, so only those prefixes are joined.
+   Passages that many documents repeat come last and join only documents made up of them.
 2. Pairs from short posting lists pass a length filter, a positional filter and a suffix
    filter (an upper bound of the overlap from counts per hash class) before any set is read.
    Long lists, which groups of copies make, give one edge per posting instead of all pairs.
@@ -37,8 +38,12 @@ from starloom.session import shared_dir
 WIDTH = 5
 #: Similarity as a fraction, so that the comparison is exact.
 SHARE, WHOLE = 80, 100
-COUNT_SLOTS = 1 << 20
-SLAB = 1 << 12
+#: Slots of the table of shingle frequencies (a byte each), and how many of them make a row.
+SLOT_BITS, SLAB = 24, 1 << 16
+#: Shingles that a task counts in memory at once.
+COUNTED_AT_ONCE = 1 << 22
+#: Shingles in 2**10 documents or more are dealt out by document.
+COMMON_LEVEL = 10
 #: Lists up to this length give pairs; longer ones give one edge per posting.
 PAIR_LIST = 16
 #: Documents and shingles in a block of a large bundle.
@@ -72,7 +77,8 @@ def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.max("classes").alias("classes"),
         )
     )
-    edges = _candidate_edges(docs, sets).checkpoint()
+    total = signed.agg(F.sum("n_shingles")).first()[0] or 0
+    edges = _candidate_edges(docs, sets, total).checkpoint()
     bundles = _components(edges)
     links = _verified_links(docs, sets, bundles).checkpoint()
     groups = _components(links).withColumnRenamed("component", "group")
@@ -166,50 +172,90 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How often the corpus holds the shingles of each hash slot.
+def _shingle_levels(docs: DataFrame, total: int) -> np.ndarray:
+    """How many documents hold a shingle, as a power of two, for every slot of shingle hashes.
 
-    Tasks send fixed-size slabs that are added up slab by slab, so the size of the table, not
-    of the corpus, bounds what reaches the driver.
+    All ``total`` shingles are counted one by one, dealt over as many tasks as they need. Only then
+    do those that several documents share enter the table, where the highest of a slot counts. So
+    single shingles, however many, never hide a frequent one, and the size of the table bounds what
+    reaches the driver.
     """
+    shuffle = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(shuffle, -(-total // COUNTED_AT_ONCE))
+    buckets = 4 * parts
 
-    def count(batches):
-        total = np.zeros(COUNT_SLOTS, dtype=np.int64)
+    def deal(batches):
+        held, size = [], 0
         for part in text_chunks(batches):
-            for s in shingle_sets(part["text"].to_pylist()):
-                np.add.at(total, (s % np.uint64(COUNT_SLOTS)).astype(np.int64), 1)
-        slabs = total.astype("<i8").reshape(-1, SLAB)
-        filled = np.flatnonzero(slabs.any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(filled, pa.int32()), pa.array([slabs[i].tobytes() for i in filled], pa.binary())],
-            names=["slab", "counts"],
-        )
+            sets = shingle_sets(part["text"].to_pylist())
+            held, size = held + sets, size + sum(map(len, sets))
+            if size >= COUNTED_AT_ONCE // 4:
+                yield dealt(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield dealt(np.concatenate(held))
+
+    def dealt(tokens):
+        bucket = (tokens % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        return _cut(bucket[order], [(tokens[order] >> np.uint64(32)).astype("<u4")], ["bucket", "prints"])
+
+    def count(batches):
+        seen, times, held, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
 
-    def add(batches):
-        total: dict[int, np.ndarray] = {}
+        def merged():
+            tokens, place = np.unique(np.concatenate([seen, *held]), return_inverse=True)
+            weights = np.concatenate([times, np.ones(size, np.int64)])
+            return tokens, np.bincount(place, weights, len(tokens)).astype(np.int64)
+
+        for batch in batches:
+            for bucket, prints in zip(batch["bucket"].to_pylist(), batch["prints"].to_pylist(), strict=True):
+                held.append(np.frombuffer(prints, "<u4").astype(np.int64) + (bucket << 32))
+                size += len(held[-1])
+                if size >= COUNTED_AT_ONCE:
+                    (seen, times), held, size = merged(), [], 0
+        seen, times = merged()
+        shared = times > 1
+        slot = (seen[shared] & 0xFFFFFFFF) >> (32 - SLOT_BITS)
+        level = np.log2(times[shared]).astype("<u1")
+        order = np.argsort(slot, kind="stable")
+        slot, level = slot[order], level[order]
+        yield _cut(slot // SLAB, [(slot % SLAB).astype("<u4"), level], ["slab", "slots", "levels"])
+
+    def highest(batches):
+        slabs: dict[int, np.ndarray] = {}
         for batch in batches:
-            for slab, counts in zip(batch["slab"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                got = np.frombuffer(counts, "<i8")
-                total[slab] = total[slab] + got if slab in total else got
+            for slab, slots, levels in zip(*(batch[c].to_pylist() for c in ("slab", "slots", "levels")), strict=True):
+                table = slabs.setdefault(slab, np.zeros(SLAB, np.uint8))
+                np.maximum.at(table, np.frombuffer(slots, "<u4"), np.frombuffer(levels, "<u1"))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())],
-            names=["slab", "counts"],
+            [pa.array(list(slabs), pa.int64()), pa.array([t.tobytes() for t in slabs.values()], pa.binary())],
+            names=["slab", "levels"],
         )
 
-    schema = "slab int, counts binary"
-    rows = docs.mapInArrow(count, schema).repartition("slab").mapInArrow(add, schema).collect()
-    table = np.zeros(COUNT_SLOTS, dtype=np.int64)
-    for row in rows:
-        table[row.slab * SLAB : (row.slab + 1) * SLAB] += np.frombuffer(bytes(row.counts), "<i8")
+    counted = docs.mapInArrow(deal, "bucket long, prints binary").repartition(parts, "bucket")
+    levels = counted.mapInArrow(count, "slab long, slots binary, levels binary").repartition("slab")
+    table = np.zeros(1 << SLOT_BITS, dtype=np.uint8)
+    for row in levels.mapInArrow(highest, "slab long, levels binary").collect():
+        table[row.slab * SLAB : (row.slab + 1) * SLAB] = np.frombuffer(bytes(row.levels), np.uint8)
     return table
 
 
-def _candidate_edges(docs: DataFrame, sets: DataFrame) -> DataFrame:
+def _cut(key: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """One row per value of the sorted ``key``, with the bytes of its part of each column."""
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
+    ends = np.append(starts, len(key))[1:]
+    parts = [pa.array([c[i:j].tobytes() for i, j in zip(starts, ends, strict=True)], pa.binary()) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(key[starts], pa.int64()), *parts], names=names)
+
+
+def _slot(s: np.ndarray) -> np.ndarray:
+    return (s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _candidate_edges(docs: DataFrame, sets: DataFrame, total: int) -> DataFrame:
     """Edges ``src``, ``dst`` such that documents which link are connected by them."""
-    table = _shingle_counts(docs)
-    #: No shingle in a slot at or below this count is in more documents than that.
-    common = int(1024 + 4 * table.mean())
-    counts = docs.sparkSession.sparkContext.broadcast(table)
+    levels = docs.sparkSession.sparkContext.broadcast(_shingle_levels(docs, total))
 
     def post(batches):
         for part in text_chunks(batches):
@@ -217,11 +263,11 @@ def _candidate_edges(docs: DataFrame, sets: DataFrame) -> DataFrame:
             for s in shingle_sets(part["text"].to_pylist()):
                 if not len(s):
                     continue
-                often = counts.value[(s % np.uint64(COUNT_SLOTS)).astype(np.int64)]
+                often = levels.value[_slot(s)]
                 first = np.lexsort((s, often))[: prefix_length(len(s))]
                 key = np.int64(_set_key(s))
                 token = s[first].view(np.int64)
-                hot = often[first] > common
+                hot = often[first] >= COMMON_LEVEL
                 place = np.where(hot, key, token)
                 same = np.full(len(first), key)
                 rows.append((place, token, same, np.full(len(first), len(s)), np.arange(len(first)), hot))
