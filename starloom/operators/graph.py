@@ -95,9 +95,54 @@ def _edge_state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.sum(bits.cast("decimal(38,0)")), F.bit_xor(bits)).first())
 
 
+class SharedGroups:
+    """The graph whose edges :func:`cooccurrence_counts` would list, kept as the groups' members.
+
+    ``members``: columns ``group`` and ``id``, both whole numbers. Two different ids are linked with the
+    number of groups that hold both. What an id passes on is summed per group and handed to the group's
+    other members, so work and data grow with the members, not with the pairs among them.
+    """
+
+    def __init__(self, members: DataFrame):
+        members = _checkpointed(members.select("group", "id").distinct())
+        sizes = members.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0")
+        linked = members.join(sizes, "group")
+        self.out_weights = linked.groupBy("id").agg(F.sum("others").alias("out_weight"), F.count(F.lit(1)).alias("n_groups"))
+        # Laid out once by either column, so that a step moves sums only.
+        parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._by_id, self._by_group = (linked.select("group", "id").repartition(parts, c).persist() for c in ("id", "group"))
+        self._by_id.count(), self._by_group.count()
+
+    def incoming(self, sent: DataFrame) -> DataFrame:
+        """What each id gets (``incoming``) when each passes on ``share`` per unit of edge weight."""
+        sums = self._by_id.join(sent.select("id", "share").hint("merge"), "id").groupBy("group").agg(F.sum("share").alias("total"))
+        handed = self._by_group.join(sums.hint("merge"), "group").groupBy("id").agg(F.sum("total").alias("total"))
+        return handed.join(sent, "id").select("id", (F.col("total") - F.col("n_groups") * F.col("share")).alias("incoming"))
+
+    def release(self) -> None:
+        self._by_id.unpersist()
+        self._by_group.unpersist()
+
+
+class WeightedEdges:
+    """A graph given by its edges: ``src``, ``dst``, ``weight``."""
+
+    def __init__(self, edges: DataFrame):
+        self._edges = _checkpointed(edges.select("src", "dst", "weight"))
+        self.out_weights = self._edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_weight"))
+
+    def incoming(self, sent: DataFrame) -> DataFrame:
+        """What each id gets (``incoming``) when each passes on ``share`` per unit of edge weight."""
+        moved = self._edges.join(sent.select(F.col("id").alias("src"), "share"), "src")
+        return moved.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("weight")).alias("incoming"))
+
+    def release(self) -> None:
+        """Nothing is held in memory."""
+
+
 def pagerank(
     nodes: DataFrame,
-    edges: DataFrame,
+    edges: DataFrame | SharedGroups,
     damping: float = 0.85,
     tol: float = 1e-12,
     max_rounds: int = 200,
@@ -105,43 +150,32 @@ def pagerank(
     """Weighted PageRank: ``rank(b) = (1-d)/N + d * sum_a rank(a) * w(a,b) / sum_x w(a,x)``.
 
     ``nodes``: column ``id``. ``edges``: ``src``, ``dst``, ``weight`` (directed; pass both
-    directions for an undirected graph). Nodes without out-edges spread their rank evenly
-    over all N nodes. Ranks sum to 1. Iterates until the L1 change is below ``tol``.
+    directions for an undirected graph), or the groups that link their members. Nodes without
+    out-edges spread their rank evenly over all N nodes. Ranks sum to 1. Iterates until the L1
+    change is below ``tol``.
     """
     node_ids = _checkpointed(nodes.select("id").distinct())
     n = node_ids.count()
     if n == 0:
         return node_ids.withColumn("rank", F.lit(0.0))
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    trans = _checkpointed(
-        edges.join(out_w, "src").select(
-            "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")
-        )
-    )
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = _checkpointed(
-        node_ids.join(has_out, "id", "left").select(
-            "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-        )
-    )
+    graph = edges if isinstance(edges, SharedGroups) else WeightedEdges(edges)
+    ranks = _checkpointed(node_ids.join(graph.out_weights, "id", "left").withColumn("rank", F.lit(1.0 / n)))
+    kept = ranks.columns
+    dangling = ranks.where("out_weight IS NULL").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        incoming = (
-            trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("incoming"))
-            .withColumnRenamed("dst", "id")
-        )
+        sent = ranks.where("out_weight IS NOT NULL").withColumn("share", F.col("rank") / F.col("out_weight"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(incoming, "id", "left").select(
-            "id",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old_rank"),
+        new = _checkpointed(
+            ranks.withColumnRenamed("rank", "old_rank")
+            .join(graph.incoming(sent), "id", "left")
+            .withColumn("rank", F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0)))
         )
-        new = _checkpointed(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old_rank")))).first()[0] or 0.0
-        ranks = new.drop("old_rank")
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old_rank"))), F.coalesce(F.sum(F.expr("CASE WHEN out_weight IS NULL THEN rank END")), F.lit(0.0))
+        ).first()
+        ranks = new.select(*kept)
         if delta < tol:
+            graph.release()
             return ranks.select("id", "rank")
+    graph.release()
     raise RuntimeError(f"ranks still changed by {delta} after {max_rounds} rounds; allow more rounds or a larger tol")

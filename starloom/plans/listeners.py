@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_millis_to_timestamp, event_millis
-from starloom.operators.graph import connected_components, cooccurrence_counts, pagerank
+from starloom.operators.graph import SharedGroups, connected_components, cooccurrence_counts, pagerank
 from starloom.operators.relational import dense_index
 from starloom.plans import activity
 from starloom.session import shared_dir
@@ -27,6 +27,12 @@ from starloom.session import shared_dir
 SONG_PAGE = "NextSong"
 
 
+def _listener_artists(songplays: DataFrame) -> DataFrame:
+    """Who played whom: each known listener with each artist once, read many times after."""
+    shared_dir(songplays.sparkSession)
+    return songplays.where(F.col("user_id").isNotNull()).select("user_id", "artist_id").distinct().checkpoint()
+
+
 def shared_listener_edges(songplays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Artists with plays by known listeners (``id``) and, per ordered artist pair, the
     number of distinct listeners who played both (``src``, ``dst``, ``weight``)."""
@@ -50,10 +56,15 @@ def artist_coplay_components(songplays: DataFrame, min_listeners: int = 3) -> Da
 
 
 def artist_listener_rank(songplays: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank over artists, stepping to another artist in proportion to shared listeners."""
-    nodes, edges = shared_listener_edges(songplays)
-    ranks = pagerank(nodes, edges, damping=damping)
-    return ranks.select(F.col("id").alias("artist_id"), "rank")
+    """PageRank over artists, stepping to another artist in proportion to shared listeners.
+
+    The listeners themselves stand for the edges: one who plays everything links all artists."""
+    plays = _listener_artists(songplays)
+    # Numbers are given once, so that ranking and mapping back agree.
+    numbers = dense_index(plays, "artist_id", "id").checkpoint()
+    members = plays.join(numbers, "artist_id").select(F.col("user_id").alias("group"), "id")
+    ranks = pagerank(numbers.select("id"), SharedGroups(members), damping=damping)
+    return ranks.join(numbers, "id").select("artist_id", "rank")
 
 
 # Churn --------------------------------------------------------------------------------------

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 from itertools import permutations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from starloom.functions.text import platform_of_agent, state_codes
 from starloom.functions.time import epoch_millis_to_timestamp, epoch_to_timestamp, extract_weekday
-from starloom.operators.graph import cooccurrence_counts
+from starloom.operators.graph import SharedGroups, cooccurrence_counts, pagerank
 from starloom.operators.relational import (
     Order,
     add_surrogate_key,
@@ -203,3 +205,20 @@ def test_tables_written_in_declared_layout(spark):
     assert "rangepartitioning" in _plan(users).lower()
     drop_tables(spark, db, [USERS, TIME, SONGPLAYS])
     assert not spark.catalog.tableExists(f"{db}.songplays")
+
+
+def _dealt_groups(spark, n_groups: int, n_items: int, seed: int):
+    """Members (group, id) of small groups, and one group that holds nearly everything."""
+    draw = random.Random(seed)
+    rows = {(g, draw.randrange(n_items)) for g in range(n_groups) for _ in range(draw.randrange(1, 7))}
+    rows |= {(n_groups, i) for i in range(n_items) if i % 9}
+    return spark.createDataFrame(sorted(rows), "group bigint, id bigint")
+
+
+def test_rank_over_groups_equals_rank_over_their_pairs(spark):
+    members = _dealt_groups(spark, 40, 50, seed=1).unionByName(spark.createDataFrame([(99, 99)], "group bigint, id bigint"))
+    pairs = cooccurrence_counts(members, "group", "id", "weight").withColumnsRenamed({"item": "src", "other_item": "dst"})
+    by_pairs = {r["id"]: r["rank"] for r in pagerank(members.select("id"), pairs).collect()}
+    by_groups = {r["id"]: r["rank"] for r in pagerank(members.select("id"), SharedGroups(members)).collect()}
+    assert by_groups == pytest.approx(by_pairs, abs=1e-12)
+    assert sum(by_groups.values()) == pytest.approx(1.0)
