@@ -7,7 +7,7 @@ lost executor recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.session import shared_dir
@@ -45,6 +45,48 @@ def cooccurrence_counts(
     return half.unionByName(mirrored)
 
 
+def linking_pairs(df: DataFrame, group_col: str, item_col: str, least: int, hubs: int = 64) -> DataFrame:
+    """Pairs of items (``src``, ``dst``) that occur together in at least ``least`` groups: not all of
+    them, but enough to connect whatever all of them connect.
+
+    Every item is first compared with the ``hubs`` items of most groups, which mostly joins nearly all
+    into one component. Pairs inside it add nothing, so only items outside are compared with every other
+    item. Two items with ``least`` common groups also meet outside the ``least - 1`` largest groups of
+    either, so those are only looked at for pairs that met already.
+    """
+    members = _checkpointed(df.select(F.col(group_col).alias("_g"), F.col(item_col).alias("_i")).distinct())
+    sizes = members.groupBy("_i").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least)
+    members = _checkpointed(members.join(sizes, "_i"))
+    top = members.select("_i", "_n").distinct().orderBy(F.col("_n").desc(), "_i").limit(hubs).select("_i")
+    with_hubs = members.join(F.broadcast(top), "_i").groupBy("_g").agg(F.collect_list("_i").alias("_hubs"))
+    near = (
+        members.join(with_hubs, "_g")
+        .select(F.col("_i").alias("src"), F.explode("_hubs").alias("dst"))
+        .where("src != dst")
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("_common"))
+    )
+    near = _checkpointed(near.where(F.col("_common") >= least).select("src", "dst"))
+
+    labels = _checkpointed(connected_components(members.select(F.col("_i").alias("id")), near))
+    largest = labels.groupBy("component").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.col("_n").desc(), "component").limit(1)
+    outside = labels.join(F.broadcast(largest), "component", "left_anti").select(F.col("id").alias("_i"))
+    spread = members.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"))
+    by_size = Window.partitionBy("_i").orderBy(F.col("_size").desc(), "_g")
+    theirs = _checkpointed(members.join(outside, "_i", "left_semi").join(spread, "_g").select(
+        "_g", F.col("_i").alias("src"), (F.row_number().over(by_size) < least).alias("_large")
+    ))
+    others = members.select("_g", F.col("_i").alias("dst"))
+    met = theirs.where("NOT _large").join(others, "_g").where("src != dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_common"))
+    large = met.join(theirs.where("_large").select("src", "_g"), "src").join(others, ["_g", "dst"], "left_semi")
+    far = (
+        met.unionByName(large.select("src", "dst", F.lit(1).cast("bigint").alias("_common")))
+        .groupBy("src", "dst")
+        .agg(F.sum("_common").alias("_common"))
+    )
+    return near.unionByName(far.where(F.col("_common") >= least).select("src", "dst"))
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     return df.checkpoint(eager=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_millis_to_timestamp, event_millis
-from starloom.operators.graph import SharedGroups, connected_components, cooccurrence_counts, pagerank
+from starloom.operators.graph import SharedGroups, connected_components, linking_pairs, pagerank
 from starloom.operators.relational import dense_index
 from starloom.plans import activity
 from starloom.session import shared_dir
@@ -33,25 +33,12 @@ def _listener_artists(songplays: DataFrame) -> DataFrame:
     return songplays.where(F.col("user_id").isNotNull()).select("user_id", "artist_id").distinct().checkpoint()
 
 
-def shared_listener_edges(songplays: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Artists with plays by known listeners (``id``) and, per ordered artist pair, the
-    number of distinct listeners who played both (``src``, ``dst``, ``weight``)."""
-    plays = songplays.where(F.col("user_id").isNotNull()).select("user_id", "artist_id")
-    nodes = plays.select(F.col("artist_id").alias("id")).distinct()
-    pairs = cooccurrence_counts(plays, "user_id", "artist_id", "weight")
-    edges = pairs.select(F.col("item").alias("src"), F.col("other_item").alias("dst"), "weight")
-    return nodes, edges
-
-
 def artist_coplay_components(songplays: DataFrame, min_listeners: int = 3) -> DataFrame:
     """Connected components of artists linked by at least ``min_listeners`` shared listeners;
     each artist is labelled with the smallest artist_id of its component."""
-    nodes = songplays.where(F.col("user_id").isNotNull()).select(F.col("artist_id").alias("id")).distinct()
-    # An artist with fewer listeners than that has no link.
-    heard = songplays.groupBy("artist_id").agg(F.countDistinct("user_id").alias("n")).where(F.col("n") >= min_listeners)
-    _, edges = shared_listener_edges(songplays.join(heard, "artist_id", "left_semi"))
-    strong = edges.where(F.col("weight") >= min_listeners).select("src", "dst")
-    labels = connected_components(nodes, strong)
+    plays = _listener_artists(songplays)
+    strong = linking_pairs(plays, "user_id", "artist_id", min_listeners)
+    labels = connected_components(plays.select(F.col("artist_id").alias("id")), strong)
     return labels.select(F.col("id").alias("artist_id"), "component")
 
 

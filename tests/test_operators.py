@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from starloom.functions.text import platform_of_agent, state_codes
 from starloom.functions.time import epoch_millis_to_timestamp, epoch_to_timestamp, extract_weekday
-from starloom.operators.graph import SharedGroups, cooccurrence_counts, pagerank
+from starloom.operators.graph import SharedGroups, connected_components, cooccurrence_counts, linking_pairs, pagerank
 from starloom.operators.relational import (
     Order,
     add_surrogate_key,
@@ -222,3 +222,22 @@ def test_rank_over_groups_equals_rank_over_their_pairs(spark):
     by_groups = {r["id"]: r["rank"] for r in pagerank(members.select("id"), SharedGroups(members)).collect()}
     assert by_groups == pytest.approx(by_pairs, abs=1e-12)
     assert sum(by_groups.values()) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("hubs", [1, 64])
+def test_linking_pairs_connect_what_all_pairs_connect(spark, hubs):
+    members = _dealt_groups(spark, 90, 60, seed=2)
+    pairs = cooccurrence_counts(members, "group", "id", "n").where("n >= 3").select(F.col("item").alias("src"), F.col("other_item").alias("dst"))
+    found = linking_pairs(members, "group", "id", least=3, hubs=hubs)
+    assert found.exceptAll(pairs.unionByName(pairs)).isEmpty()
+    wanted, got = (Counter(map(tuple, connected_components(members.select("id"), e).collect())) for e in (pairs, found))
+    assert got == wanted
+    assert 1 < len({component for _, component in got}) < 60
+
+
+def test_listener_of_every_artist_links_them_without_listing_pairs(spark):
+    # All pairs among 30,000 artists would be 450 million.
+    members = spark.range(30_000).select(F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("group"), "id")
+    labels = connected_components(members.select("id"), linking_pairs(members, "group", "id", least=3, hubs=4))
+    assert labels.agg(F.count("id"), F.max("component")).first() == (30_000, 0)
+    assert pagerank(members.select("id"), SharedGroups(members)).where("abs(rank * 30000 - 1) > 1e-6").isEmpty()
