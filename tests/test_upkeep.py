@@ -1,6 +1,7 @@
 """Upkeep of stored tables, also when it stops midway."""
 
 import glob
+import os
 from collections import Counter
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from starloom.plans import activity, activity_sql, jobs, loads, refresh, upkeep
 from starloom.plans.inputs import Inputs
 from starloom.session import new_database
-from starloom.specs import ALL_SPECS, STAR_SPECS
+from starloom.sources.staging import stage_table
+from starloom.specs import ALL_SPECS, STAGING_SONGS, STAR_SPECS
 
 GENERATED = {"stagingEventId", "staging_song_id", "songplay_id"}
 
@@ -101,3 +103,26 @@ def test_erased_listeners_leave_no_trace(spark, monkeypatch):
 def test_erasure_matches_sql(spark):
     path = data_dir("sf0.01")
     assert_same_rows(jobs.erase_cancelled_listeners(spark, path), duck(path), activity_sql.ERASE_CANCELLED_LISTENERS_SQL)
+
+
+def test_a_corrected_file_is_taken_in_without_copies_of_what_stays(spark):
+    db = new_database(spark, "upkeep_test")
+    log = spark.range(3000).selectExpr(
+        "concat('log-', id % 2) AS src_file", "'A' AS artist", "'S' AS song", "200.0 AS length", "'free' AS level", "'NextSong' AS page",
+        "id % 50 AS sessionId", "1700000000000 + id div 3 * 1000 AS ts", "cast(id % 20 AS string) AS userId", "concat('agent ', id) AS userAgent",
+    )
+    songs = spark.sql("SELECT 1 AS num_songs, 'AR' AS artist_id, 'A' AS artist_name, 'SO' AS song_id, 'S' AS title, 200.0 AS duration, 2000 AS year")
+    upkeep.stage_log_by_file(spark, db, log)
+    refresh.ensure_tables(spark, db)
+    refresh.append_staged(spark, db, stage_table(songs, STAGING_SONGS))
+    refresh.populate_star(spark, db)
+
+    def checkpointed():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**", recursive=True) if os.path.isfile(f))
+
+    before = checkpointed()
+    again = log.where("src_file = 'log-1'").withColumn("ts", F.expr("ts + if(userAgent = 'agent 7', 5000, 0)"))
+    changed = {r.table_name: (r.removed, r.added, r.row_count) for r in upkeep.replace_log_files(spark, db, again).collect()}
+    assert changed == {n: (1, 1, 3000) for n in ("staging_events_table", "time", "songplays")} | {"users": (0, 0, 20)}
+    assert checkpointed() == before
