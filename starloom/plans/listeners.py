@@ -185,6 +185,9 @@ def listener_segments(log: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         F.coalesce("skip_share", F.lit(0.0)).alias("skip_share"), "paid_share",
         (F.col("thumbs_up") / F.greatest(F.col("records"), F.lit(1.0))).alias("thumbs_up_share"), "active_days",
     )
+    # Scaling, clustering and labelling all read these rows, several times.
+    shared_dir(log.sparkSession)
+    feats = feats.checkpoint()
     stages = [
         VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),

@@ -26,7 +26,7 @@ from starloom.operators.relational import (
 )
 from starloom.operators.sequence import followed_within, gap_sessions, peak_overlap_per_day, value_runs
 from starloom.operators.sketches import heavy_hitters
-from starloom.plans import activity, jobs, star
+from starloom.plans import activity, jobs, listeners, star
 from starloom.plans.inputs import Inputs
 from starloom.plans.warehouse import create_tables, drop_tables, replicate_dimension, write_sorted
 from starloom.session import new_database
@@ -241,3 +241,13 @@ def test_listener_of_every_artist_links_them_without_listing_pairs(spark):
     labels = connected_components(members.select("id"), linking_pairs(members, "group", "id", least=3, hubs=4))
     assert labels.agg(F.count("id"), F.max("component")).first() == (30_000, 0)
     assert pagerank(members.select("id"), SharedGroups(members)).where("abs(rank * 30000 - 1) > 1e-6").isEmpty()
+
+
+def test_segments_are_labelled_from_stored_features(spark):
+    log = spark.range(600).selectExpr(
+        "'log' AS src_file", "cast(id % 12 AS string) AS userId", "id % 40 AS sessionId", "id AS itemInSession", "id * id * 1000 AS ts",
+        "if(id % 5 = 0, 'Thumbs Up', 'NextSong') AS page", "if(id % 12 > 6, 'paid', 'free') AS level", "'S' AS song", "'A' AS artist",
+    )
+    segments = listeners.listener_segments(log)
+    assert "Exchange" not in _plan(segments)
+    assert segments.agg(F.countDistinct("user_id"), F.count("segment"), F.sum("plays")).first() == (12, 12, 480.0)
