@@ -7,8 +7,6 @@ train and score on executors.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_millis_to_timestamp, event_millis
 from starloom.operators.graph import SharedGroups, connected_components, linking_pairs, pagerank
+from starloom.operators.recommend import best_unknown
 from starloom.operators.relational import dense_index
 from starloom.plans import activity
 from starloom.session import shared_dir
@@ -138,34 +137,21 @@ def churn_model(log: DataFrame) -> DataFrame:
 def song_recommendations(songplays: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
     """Ten songs per known listener they have not played, by implicit-feedback ALS on play
     counts: user_id, rank, song_id, score."""
+    # Numbering, training and mapping back all read these rows, and numbers are given once.
+    shared_dir(songplays.sparkSession)
     counts = songplays.where(F.col("user_id").isNotNull()).groupBy("user_id", "song_id").agg(
         F.count(F.lit(1)).cast("float").alias("plays")
-    )
-    # Numbers are given once, so that training and mapping back agree.
-    shared_dir(songplays.sparkSession)
+    ).checkpoint()
     song_index = dense_index(counts, "song_id", "item").checkpoint()
     user_index = dense_index(counts, "user_id", "user").checkpoint()
     ratings = counts.join(song_index, "song_id").join(user_index, "user_id").select("user", "item", "plays").checkpoint()
     als = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(ratings)
-    # A listener needs as many candidates as songs heard, and ten more. Listeners are taken by
-    # powers of four of that number, so that a heavy one lengthens no light one's list.
-    heard = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("n")).withColumn("size", F.floor(F.log(4.0, "n")))
-    sizes = heard.groupBy("size").agg(F.max("n").alias("most")).collect()
-    recs = reduce(
-        DataFrame.unionByName,
-        [model.recommendForUserSubset(heard.where(F.col("size") == s["size"]), k + s["most"]) for s in sizes],
-    )
-    flat = recs.select("user", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "user", "pos", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")
-    )
-    unheard = flat.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+    unheard = best_unknown(model.userFactors, model.itemFactors, ratings.select("user", "item"), k)
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
     top = unheard.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return top.join(song_index, "item").join(user_index, "user").select(
-        "user_id", "rank", "song_id", F.col("score").cast("double").alias("score")
-    )
+    return top.join(song_index, "item").join(user_index, "user").select("user_id", "rank", "song_id", "score")
 
 
 # Segments -----------------------------------------------------------------------------------

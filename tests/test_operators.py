@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from conftest import data_dir
 from starloom.functions.text import platform_of_agent, state_codes
 from starloom.functions.time import epoch_millis_to_timestamp, epoch_to_timestamp, extract_weekday
 from starloom.operators.graph import SharedGroups, connected_components, cooccurrence_counts, linking_pairs, pagerank
+from starloom.operators.recommend import best_unknown
 from starloom.operators.relational import (
     Order,
     add_surrogate_key,
@@ -251,3 +253,25 @@ def test_segments_are_labelled_from_stored_features(spark):
     segments = listeners.listener_segments(log)
     assert "Exchange" not in _plan(segments)
     assert segments.agg(F.countDistinct("user_id"), F.count("segment"), F.sum("plays")).first() == (12, 12, 480.0)
+
+
+def test_best_unknown_items_equal_all_products(spark):
+    rng = np.random.default_rng(3)
+    users = rng.normal(size=(60, 4)).astype("float32")
+    items = (rng.normal(size=(700, 4)) * rng.exponential(size=(700, 1))).astype("float32")
+    known = {(int(u), int(i)) for u, i in zip(rng.integers(0, 60, 9000), rng.integers(0, 700, 9000)) if u != 7}
+    known |= {(7, i) for i in range(698)}  # two items are left for this user
+
+    def frame(vectors):
+        return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+
+    found = best_unknown(frame(users), frame(items), spark.createDataFrame(sorted(known), "user int, item int"), 5).collect()
+    best = {}
+    for u in range(60):
+        mine = sorted((-r.score, r.item) for r in found if r.user == u)[:5]
+        best[u] = [i for _, i in mine]
+    scores = users @ items.T
+    for u in range(60):
+        rest = sorted((i for i in range(700) if (u, i) not in known), key=lambda i: (-scores[u, i], i))
+        assert best[u] == rest[:5]
+    assert len(found) < 60 * 5 * 33
