@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def record_columns(df: DataFrame, delivery_cols: Sequence[str]) -> list[str]:
@@ -24,6 +25,27 @@ def dedupe_deliveries(df: DataFrame, delivery_col: str = "src_file") -> DataFram
     return df.groupBy(*cols).agg(F.min(delivery_col).alias(delivery_col)).select(*df.columns)
 
 
+def _digest(texts: Sequence[str]) -> Column:
+    """128 bits of the SHA-256 of several texts. Each goes in with its length, so that no two lists of
+    texts read the same; nulls differ from empty texts."""
+    marked = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in texts]
+    return F.substring(F.unhex(F.sha2(F.concat(*marked), 256)), 1, 16)
+
+
+def _record_keys(df: DataFrame, columns: Sequence[str], delivery_col: str) -> list[str | Column]:
+    """What tells records apart: ``columns`` as they are, and a digest in place of all other texts.
+
+    Texts make up most of a record, so grouping by these keys moves and holds a fraction of it."""
+    others = [f for f in df.schema if f.name != delivery_col and f.name not in columns]
+    texts = [f.name for f in others if f.dataType == StringType()]
+    return [*columns, *(f.name for f in others if f.name not in texts), *([_digest(texts).alias("_texts")] if texts else [])]
+
+
+def distinct_records(df: DataFrame, columns: Sequence[str], delivery_col: str = "src_file") -> DataFrame:
+    """``columns`` of each distinct record, one row per record as in :func:`dedupe_deliveries`."""
+    return df.select(*_record_keys(df, columns, delivery_col)).distinct().select(*columns)
+
+
 def repeated_deliveries(df: DataFrame, delivery_col: str = "src_file") -> DataFrame:
     """Records seen two or more times: every record column plus ``copies`` and ``files``."""
     cols = record_columns(df, [delivery_col])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import platform_of_agent
 from starloom.functions.time import epoch_millis_to_timestamp, epoch_start, utc_date, week_start
-from starloom.operators.dedupe import dedupe_deliveries, repeated_deliveries
+from starloom.operators.dedupe import dedupe_deliveries, distinct_records, repeated_deliveries
 from starloom.operators.sequence import followed_within, gap_sessions, peak_overlap_per_day, value_runs
 
 SONG_PAGE = "NextSong"
@@ -155,7 +155,7 @@ def approx_session_length_quantiles(log: DataFrame, quantiles=(0.5, 0.9, 0.99),
 def sessionize_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions derived from activity alone: a listener's records split where more than
     ``gap_ms`` passes without a record."""
-    rows = dedupe_log_records(log).where(F.col("ts").isNotNull() & _known_user())
+    rows = distinct_records(log, ["userId", "ts", "sessionId"]).where(F.col("ts").isNotNull() & _known_user())
     sessions = gap_sessions(rows, "userId", "ts", gap_ms, distinct_col="sessionId")
     return sessions.select(
         F.col("userId").alias("user_id"), "session_no", "start_ts", "end_ts", "events",
@@ -166,9 +166,8 @@ def sessionize_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
 def skip_rate_by_song(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFrame:
     """Per reported song and artist: plays, plays followed within ``window_ms`` by the
     session's next record, and their share."""
-    rows = dedupe_log_records(log).where(F.col("ts").isNotNull())
-    seq = followed_within(rows.select("sessionId", "ts", "itemInSession", "page", "song", "artist"),
-                          "sessionId", SKIP_ORDER, window_ms)
+    rows = distinct_records(log, ["sessionId", *SKIP_ORDER]).where(F.col("ts").isNotNull())
+    seq = followed_within(rows, "sessionId", SKIP_ORDER, window_ms)
     plays = seq.where(F.col("page") == F.lit(SONG_PAGE))
     per_song = plays.groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"), F.count_if("followed").alias("skips")
@@ -189,10 +188,10 @@ def skip_rate_by_user(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFr
 
 def _level_runs(log: DataFrame) -> DataFrame:
     """Each known listener's unbroken runs of records on one level."""
-    rows = dedupe_log_records(log).where(F.col("ts").isNotNull() & _known_user())
+    columns = ["userId", "ts", "sessionId", "itemInSession", "level", "page"]
+    rows = distinct_records(log, columns).where(F.col("ts").isNotNull() & _known_user())
     return value_runs(
-        rows.select("userId", "ts", "sessionId", "itemInSession", "level", "page"),
-        "userId", ["ts", "sessionId", "itemInSession", "level"], "level", F.col("page") == F.lit(SONG_PAGE),
+        rows, "userId", ["ts", "sessionId", "itemInSession", "level"], "level", F.col("page") == F.lit(SONG_PAGE),
     )
 
 
@@ -221,7 +220,7 @@ def user_level_history(log: DataFrame) -> DataFrame:
 
 def churned_users(log: DataFrame) -> DataFrame:
     """Listeners who confirmed a cancellation: when, at which level, and songs played before."""
-    rows = dedupe_log_records(log).where(_known_user())
+    rows = distinct_records(log, ["userId", "ts", "level", "page"]).where(_known_user())
     churn = (
         rows.where((F.col("page") == F.lit(CHURN_PAGE)) & F.col("ts").isNotNull())
         .groupBy("userId")

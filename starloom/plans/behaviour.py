@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_millis_to_timestamp, event_millis, utc_date
+from starloom.operators.dedupe import distinct_records
 from starloom.operators.nearest import nearest_neighbours
 from starloom.operators.sequence import latest_before, steps_reached
 from starloom.plans.activity import CHURN_PAGE, HOUR_MS, SONG_PAGE, dedupe_log_records
@@ -134,9 +135,8 @@ FEEDBACK = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Play
 def song_feedback(log: DataFrame) -> DataFrame:
     """Per reported song and artist: plays, and the thumbs and playlist additions given while the song was
     the session's latest. Feedback before a session's first play is left out."""
-    rows = dedupe_log_records(log).where(F.col("ts").isNotNull() & F.col("page").isin(SONG_PAGE, *FEEDBACK))
+    rows = distinct_records(log, ["sessionId", "ts", "itemInSession", "page", "song", "artist"]).where(F.col("ts").isNotNull() & F.col("page").isin(SONG_PAGE, *FEEDBACK))
     is_play = F.col("page") == SONG_PAGE
-    rows = rows.select("sessionId", "ts", "itemInSession", "page", "song", "artist")
     # Among plays at one place the smallest song comes last; feedback there comes before all of them.
     order = [F.col("itemInSession"), is_play, F.col("song").desc_nulls_first(), F.col("artist").desc_nulls_first()]
     heard = latest_before(rows, "sessionId", "ts", order, F.when(is_play, F.struct("song", "artist")), "heard")

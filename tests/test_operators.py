@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from starloom.functions.text import platform_of_agent, state_codes
 from starloom.functions.time import epoch_millis_to_timestamp, epoch_to_timestamp, extract_weekday
+from starloom.operators.dedupe import distinct_records
 from starloom.operators.graph import SharedGroups, connected_components, cooccurrence_counts, linking_pairs, pagerank
 from starloom.operators.recommend import best_unknown
 from starloom.operators.relational import (
@@ -275,3 +276,17 @@ def test_best_unknown_items_equal_all_products(spark):
         rest = sorted((i for i in range(700) if (u, i) not in known), key=lambda i: (-scores[u, i], i))
         assert best[u] == rest[:5]
     assert len(found) < 60 * 5 * 33
+
+
+def test_distinct_records_group_by_few_bytes(spark):
+    # Made up for the test: records that differ in one text only, and a repeated delivery.
+    rows = [("f1", 1, "a", "bc", None), ("f2", 1, "a", "bc", None), ("f1", 1, "ab", "c", None), ("f1", 1, "a", "bc", "")]
+    df = spark.createDataFrame(rows, "src_file string, ts int, song string, artist string, agent string")
+    assert [r.ts for r in distinct_records(df, ["ts"]).collect()] == [1, 1, 1]
+    assert Counter(map(tuple, distinct_records(df, ["song"]).collect())) == {("a",): 2, ("ab",): 1}
+
+
+@pytest.mark.parametrize("job", ["skip_rate_by_song", "sessionize_by_gap"])
+def test_listener_reports_shuffle_no_user_agents(spark, job):
+    shuffled = [line for line in _plan(getattr(jobs, job)(spark, data_dir("sf0.001"))).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("userAgent" in line for line in shuffled)
