@@ -177,9 +177,8 @@ def skip_rate_by_song(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFr
 
 def skip_rate_by_user(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFrame:
     """Per known listener: share of their song plays skipped (see skip_rate_by_song)."""
-    rows = dedupe_log_records(log).where(F.col("ts").isNotNull())
-    seq = followed_within(rows.select("sessionId", "ts", "itemInSession", "page", "song", "artist", "userId"),
-                          "sessionId", SKIP_ORDER, window_ms)
+    rows = distinct_records(log, ["sessionId", *SKIP_ORDER, "userId"]).where(F.col("ts").isNotNull())
+    seq = followed_within(rows, "sessionId", SKIP_ORDER, window_ms)
     plays = seq.where((F.col("page") == F.lit(SONG_PAGE)) & _known_user())
     return plays.groupBy(F.col("userId").alias("user_id")).agg(
         F.avg(F.when(F.col("followed"), 1.0).otherwise(0.0)).alias("skip_share")
