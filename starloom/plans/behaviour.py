@@ -114,7 +114,7 @@ def unusual_traffic_hours(log: DataFrame, times_spread: float = 5.0) -> DataFram
     hour of the week. Medians, unlike means, don't follow the very hours that are looked for.
 
     Returns hour_start, records, expected and deviation."""
-    rows = dedupe_log_records(log).where(F.col("ts").isNotNull())
+    rows = distinct_records(log, ["ts"]).where(F.col("ts").isNotNull())
     hourly = rows.groupBy(F.floor(event_millis("ts") / HOUR_MS).alias("h")).agg(F.count("*").alias("records"))
     # From here on there is one row per hour.
     span = hourly.agg(F.min("h").alias("first"), F.max("h").alias("last")).where("first IS NOT NULL")

@@ -286,7 +286,7 @@ def test_distinct_records_group_by_few_bytes(spark):
     assert Counter(map(tuple, distinct_records(df, ["song"]).collect())) == {("a",): 2, ("ab",): 1}
 
 
-@pytest.mark.parametrize("job", ["skip_rate_by_song", "sessionize_by_gap", "skip_rate_by_user"])
+@pytest.mark.parametrize("job", ["skip_rate_by_song", "sessionize_by_gap", "skip_rate_by_user", "unusual_traffic_hours"])
 def test_listener_reports_shuffle_no_user_agents(spark, job):
     shuffled = [line for line in _plan(getattr(jobs, job)(spark, data_dir("sf0.001"))).splitlines() if "Exchange hashpartitioning" in line]
     assert shuffled and not any("userAgent" in line for line in shuffled)
