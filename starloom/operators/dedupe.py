@@ -46,10 +46,10 @@ def distinct_records(df: DataFrame, columns: Sequence[str], delivery_col: str =
     return df.select(*_record_keys(df, columns, delivery_col)).distinct().select(*columns)
 
 
-def repeated_deliveries(df: DataFrame, delivery_col: str = "src_file") -> DataFrame:
-    """Records seen two or more times: every record column plus ``copies`` and ``files``."""
-    cols = record_columns(df, [delivery_col])
-    counted = df.groupBy(*cols).agg(
+def repeated_deliveries(df: DataFrame, columns: Sequence[str], delivery_col: str = "src_file") -> DataFrame:
+    """Records seen two or more times: ``columns`` plus ``copies`` and ``files``."""
+    rows = df.select(*_record_keys(df, columns, delivery_col), delivery_col)
+    counted = rows.groupBy(*[c for c in rows.columns if c != delivery_col]).agg(
         F.count(F.lit(1)).alias("copies"), F.countDistinct(delivery_col).alias("files")
     )
-    return counted.where(F.col("copies") >= 2)
+    return counted.where(F.col("copies") >= 2).select(*columns, "copies", "files")

@@ -87,9 +87,7 @@ def user_agent_platforms(log: DataFrame) -> DataFrame:
 
 def duplicate_log_records(log: DataFrame) -> DataFrame:
     """Records delivered two or more times, with copies and distinct files."""
-    return repeated_deliveries(log, "src_file").select(
-        "userId", "sessionId", "itemInSession", "ts", "page", "copies", "files"
-    )
+    return repeated_deliveries(log, ["userId", "sessionId", "itemInSession", "ts", "page"])
 
 
 def dedupe_log_records(log: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from starloom.functions.text import platform_of_agent, state_codes
 from starloom.functions.time import epoch_millis_to_timestamp, epoch_to_timestamp, extract_weekday
-from starloom.operators.dedupe import distinct_records
+from starloom.operators.dedupe import distinct_records, repeated_deliveries
 from starloom.operators.graph import SharedGroups, connected_components, cooccurrence_counts, linking_pairs, pagerank
 from starloom.operators.recommend import best_unknown
 from starloom.operators.relational import (
@@ -284,9 +284,11 @@ def test_distinct_records_group_by_few_bytes(spark):
     df = spark.createDataFrame(rows, "src_file string, ts int, song string, artist string, agent string")
     assert [r.ts for r in distinct_records(df, ["ts"]).collect()] == [1, 1, 1]
     assert Counter(map(tuple, distinct_records(df, ["song"]).collect())) == {("a",): 2, ("ab",): 1}
+    assert [tuple(r) for r in repeated_deliveries(df, ["ts"]).collect()] == [(1, 2, 2)]
 
 
-@pytest.mark.parametrize("job", ["skip_rate_by_song", "sessionize_by_gap", "skip_rate_by_user", "unusual_traffic_hours"])
+@pytest.mark.parametrize("job", ["skip_rate_by_song", "sessionize_by_gap", "skip_rate_by_user", "unusual_traffic_hours",
+                                 "duplicate_log_records"])
 def test_listener_reports_shuffle_no_user_agents(spark, job):
     shuffled = [line for line in _plan(getattr(jobs, job)(spark, data_dir("sf0.001"))).splitlines() if "Exchange hashpartitioning" in line]
     assert shuffled and not any("userAgent" in line for line in shuffled)
