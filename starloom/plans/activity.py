@@ -124,7 +124,7 @@ def listening_time_by_user(log: DataFrame) -> DataFrame:
 
 def session_summary(log: DataFrame) -> DataFrame:
     """Per sessionId: listener, first and last ts, duration, records and song plays."""
-    rows = dedupe_log_records(log).where(F.col("ts").isNotNull())
+    rows = distinct_records(log, ["sessionId", "userId", "ts", "page"]).where(F.col("ts").isNotNull())
     per = rows.groupBy("sessionId").agg(
         F.min(_user_or_null()).alias("user_id"),
         F.min("ts").alias("start_ts"),
