@@ -116,7 +116,7 @@ def late_arrivals(log: DataFrame) -> DataFrame:
 
 def listening_time_by_user(log: DataFrame) -> DataFrame:
     """Per known listener: song plays and the summed length of their records."""
-    plays = dedupe_log_records(log).where(_known_user() & (F.col("page") == F.lit(SONG_PAGE)))
+    plays = distinct_records(log, ["userId", "page", "length"]).where(_known_user() & (F.col("page") == F.lit(SONG_PAGE)))
     return plays.groupBy(F.col("userId").alias("user_id")).agg(
         F.count(F.lit(1)).alias("plays"), F.coalesce(F.sum("length"), F.lit(0.0)).alias("listening_seconds")
     )

@@ -288,7 +288,7 @@ def test_distinct_records_group_by_few_bytes(spark):
 
 
 @pytest.mark.parametrize("job", ["skip_rate_by_song", "sessionize_by_gap", "skip_rate_by_user", "unusual_traffic_hours",
-                                 "duplicate_log_records", "session_summary"])
+                                 "duplicate_log_records", "session_summary", "listening_time_by_user"])
 def test_listener_reports_shuffle_no_user_agents(spark, job):
     shuffled = [line for line in _plan(getattr(jobs, job)(spark, data_dir("sf0.001"))).splitlines() if "Exchange hashpartitioning" in line]
     assert shuffled and not any("userAgent" in line for line in shuffled)
