@@ -16,7 +16,7 @@ from starloom.functions.time import epoch_millis_to_timestamp, event_millis, utc
 from starloom.operators.dedupe import distinct_records
 from starloom.operators.nearest import nearest_neighbours
 from starloom.operators.sequence import latest_before, steps_reached
-from starloom.plans.activity import CHURN_PAGE, HOUR_MS, SONG_PAGE, dedupe_log_records
+from starloom.plans.activity import CHURN_PAGE, HOUR_MS, SONG_PAGE
 
 DAY_MS = 86_400_000
 FUNNELS = {
@@ -173,7 +173,7 @@ def upgrade_paths(log: DataFrame, goal: str = UPGRADE_PAGE) -> DataFrame:
 
     Sessions are taken as an absorbing Markov chain over pages. The log is summed up to one count per
     pair of pages; only these reach the driver."""
-    rows = dedupe_log_records(log).where("ts IS NOT NULL").select("sessionId", "ts", "itemInSession", "page")
+    rows = distinct_records(log, ["sessionId", "ts", "itemInSession", "page"]).where("ts IS NOT NULL")
     moves = latest_before(rows, "sessionId", "ts", [F.col("itemInSession"), F.col("page")], F.struct("page"), "before")
     counts = moves.groupBy(F.col("before.page").alias("start"), "page", F.col("before").isNull().alias("first")).agg(F.count("*").alias("n"))
     found = counts.limit(MAX_PAGES**2 + 1).collect()
