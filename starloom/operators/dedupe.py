@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -18,11 +18,14 @@ def dedupe_deliveries(df: DataFrame, delivery_col: str = "src_file") -> DataFram
     """One row per distinct record (all columns but ``delivery_col``, nulls equal), with
     the smallest ``delivery_col`` it arrived in. Idempotent.
 
-    A grouping aggregate with a map-side partial step, so copies collapse before the
-    shuffle.
+    Whole records are wide, and few arrive twice. So they are shuffled as they are and sorted once after
+    that: a task holds one shuffle partition, however large the files are that it reads.
     """
     cols = record_columns(df, [delivery_col])
-    return df.groupBy(*cols).agg(F.min(delivery_col).alias(delivery_col)).select(*df.columns)
+    copies = Window.partitionBy(*cols).orderBy(F.col(delivery_col).asc_nulls_last())
+    # A row number would be planned with a sort of each file part before the shuffle.
+    first = F.lag(F.lit(1)).over(copies).isNull()
+    return df.withColumn("_first", first).where("_first").select(*df.columns)
 
 
 def _digest(texts: Sequence[str]) -> Column:

@@ -292,3 +292,8 @@ def test_distinct_records_group_by_few_bytes(spark):
 def test_listener_reports_shuffle_no_user_agents(spark, job):
     shuffled = [line for line in _plan(getattr(jobs, job)(spark, data_dir("sf0.001"))).splitlines() if "Exchange hashpartitioning" in line]
     assert shuffled and not any("userAgent" in line for line in shuffled)
+
+
+def test_records_are_sorted_once_after_their_shuffle(spark):
+    plan = _plan(jobs.dedupe_log_records(spark, data_dir("sf0.001")))
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hashpartitioning")
