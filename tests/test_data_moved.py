@@ -2,13 +2,29 @@
 
 from conftest import data_dir
 
-from starloom.plans import jobs
+from starloom.plans import jobs, refresh
+from starloom.plans.inputs import Inputs
+from starloom.session import new_database
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_refresh_does_not_broadcast_artists(spark, monkeypatch):
+    plans, write = {}, refresh._write_attempt
+
+    def watched(df, database, spec, *rest):
+        plans[spec.name] = _plan(df)
+        write(df, database, spec, *rest)
+
+    monkeypatch.setattr(refresh, "_write_attempt", watched)
+    d = Inputs(spark, data_dir("sf0.001"))
+    refresh.incremental_refresh(spark, new_database(spark, "moved"), d.listen_log, d.song_catalog)
+    assert "SortMergeJoin [artist_id" in plans["songplays"]
+    assert "BroadcastHashJoin [artist_id" not in plans["songplays"]
+
+
 def test_star_view_shuffles_songplays_only_to_match_them(spark):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
