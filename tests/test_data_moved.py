@@ -2,7 +2,7 @@
 
 from conftest import data_dir
 
-from starloom.plans import jobs, refresh
+from starloom.plans import analytics, jobs, refresh
 from starloom.plans.inputs import Inputs
 from starloom.session import new_database
 
@@ -35,3 +35,17 @@ def test_star_view_shuffles_songplays_only_to_match_them(spark):
         spark.conf.set(threshold, before)
     # One join makes the catalogue and one matches the records; users are few enough to be broadcast.
     assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastHashJoin") == 1
+
+
+def test_similar_songs_counts_pairs_of_numbers(spark, monkeypatch):
+    types, count = [], analytics.cooccurrence_counts
+
+    def watched(df, group_col, item_col, *rest):
+        types.append(dict(df.dtypes)[item_col])
+        return count(df, group_col, item_col, *rest)
+
+    monkeypatch.setattr(analytics, "cooccurrence_counts", watched)
+    rows = [(1, "b"), (1, "a"), (1, "c"), (1, "a"), (2, "b"), (2, "c"), (None, "a")]
+    got = analytics.similar_songs(spark.createDataFrame(rows, "session_id bigint, song_id string"), k=1)
+    assert {tuple(r) for r in got.collect()} == {("a", 1, "b", 1), ("b", 1, "c", 2), ("c", 1, "b", 2)}
+    assert types == ["bigint"]
