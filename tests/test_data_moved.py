@@ -49,3 +49,7 @@ def test_similar_songs_counts_pairs_of_numbers(spark, monkeypatch):
     got = analytics.similar_songs(spark.createDataFrame(rows, "session_id bigint, song_id string"), k=1)
     assert {tuple(r) for r in got.collect()} == {("a", 1, "b", 1), ("b", 1, "c", 2), ("c", 1, "b", 2)}
     assert types == ["bigint"]
+
+
+def test_match_modes_share_one_read_of_the_log(spark):
+    assert "FileScan" not in _plan(jobs.match_mode_comparison(spark, data_dir("sf0.001")))
