@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
@@ -124,6 +125,19 @@ def test_song_files_one_object_per_file(spark):
     assert int(rows["S1"]["duration"]) == 200 and rows["S2"]["year"] == 1999 and int(rows["S2"]["duration"]) == 99
 
 
+def test_many_song_files_are_read_as_bytes_by_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="songs-")
+    texts = {f"{i % 7}/{i}.json": f"{{ {i}\r\n é }}\n" * (i % 3 + 1) for i in range(700)}
+    for name, text in texts.items():
+        _write(root, name, text)
+    with gzip.open(os.path.join(root, "packed.json.gz"), "wb") as f:
+        f.write("é\n".encode())
+    files = read_song_files(spark, root)
+    assert {r.path.removeprefix(f"file:{root}/"): r.body for r in files.collect()} == texts | {"packed.json.gz": "é\n"}
+    assert "binaryFile" in files._jdf.queryExecution().executedPlan().toString()
+    assert files.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_large_files_are_split_and_their_lines_numbered(spark):
     root = tempfile.mkdtemp(prefix="big-logs-")
     files = {f"2025/12/0{i}/{i}-events.json": [f"{i} {n} {'é' * (n % 50)}" for n in range(4000 // i)] for i in (1, 2, 3)}
