@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_millis_to_timestamp, hour_start
@@ -114,13 +114,17 @@ def _record_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != "src_file"]
 
 
-def _seen_records(log: DataFrame) -> DataFrame:
-    """One aggregate per distinct record, kept in the streaming state store: its smallest file and
-    the first and last batch times it was seen (the batch time is fixed per micro-batch, also when
-    a batch is rerun)."""
-    return log.withColumn("_seen_at", F.current_timestamp()).groupBy(*_record_columns(log)).agg(
-        F.min("src_file").alias("src_file"), F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen")
-    )
+def _seen_records(records: DataFrame, *values: Column) -> DataFrame:
+    """One aggregate per distinct record (all columns but ``src_file``), kept in the streaming state
+    store: the given values, and the first and last batch times it was seen (the batch time is fixed
+    per micro-batch, also when a batch is rerun).
+
+    Records are shuffled before they are grouped. A task then holds one shuffle partition, however
+    large the files are that it reads, and few records arrive twice."""
+    cols = _record_columns(records)
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = records.repartition(partitions, *cols).withColumn("_seen_at", F.current_timestamp())
+    return dealt.groupBy(*cols).agg(*values, F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen"))
 
 
 def _fresh(batch: DataFrame) -> DataFrame:
@@ -141,7 +145,7 @@ def stream_dedup_events(spark: SparkSession, log: DataFrame, paths: StreamPaths)
     def handle(batch: DataFrame, batch_id: int) -> None:
         out.write(_fresh(batch).select("src_file", *cols), batch_id)
 
-    run_batches(_seen_records(log), handle, paths.checkpoint, output_mode="update")
+    run_batches(_seen_records(log, F.min("src_file").alias("src_file")), handle, paths.checkpoint, output_mode="update")
     return out.read().drop(BATCH_COL).select(*log.columns)
 
 

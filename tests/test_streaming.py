@@ -67,6 +67,13 @@ def test_stream_session_windows(spark):
     _same(out, want, ["user_id", "start_ts", "end_ts", "events"])
 
 
+def test_streams_shuffle_records_before_grouping_them(spark):
+    log = Inputs(spark, data_dir(FOLDER)).listen_log
+    plan = streams._seen_records(log, F.min("src_file").alias("src_file"))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange", 1)
+    assert "Aggregate" in above and "Aggregate" not in below
+
+
 def test_stream_plays_per_minute(spark):
     out = _run_twice(spark, "listen_log", lambda s, p: streams.stream_plays_per_minute(spark, s, p))
     log = Inputs(spark, data_dir(FOLDER)).listen_log
