@@ -44,9 +44,14 @@ def _record_keys(df: DataFrame, columns: Sequence[str], delivery_col: str) -> li
     return [*columns, *(f.name for f in others if f.name not in texts), *([_digest(texts).alias("_texts")] if texts else [])]
 
 
+def narrow_records(df: DataFrame, columns: Sequence[str], delivery_col: str = "src_file") -> DataFrame:
+    """Every row as ``columns`` and what else tells its record apart, without ``delivery_col``."""
+    return df.select(*_record_keys(df, columns, delivery_col))
+
+
 def distinct_records(df: DataFrame, columns: Sequence[str], delivery_col: str = "src_file") -> DataFrame:
     """``columns`` of each distinct record, one row per record as in :func:`dedupe_deliveries`."""
-    return df.select(*_record_keys(df, columns, delivery_col)).distinct().select(*columns)
+    return narrow_records(df, columns, delivery_col).distinct().select(*columns)
 
 
 def repeated_deliveries(df: DataFrame, columns: Sequence[str], delivery_col: str = "src_file") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_millis_to_timestamp, hour_start
+from starloom.operators.dedupe import narrow_records
 from starloom.operators.sequence import joined_sessions, session_pieces
 from starloom.plans import star
 from starloom.plans.loads import load_staging_events
@@ -165,6 +166,6 @@ def stream_session_windows(
     def handle(batch: DataFrame, batch_id: int) -> None:
         pieces.write(session_pieces(_fresh(batch), "userId", "ts", gap_ms), batch_id)
 
-    run_batches(_seen_records(known), handle, paths.checkpoint, output_mode="update")
+    run_batches(_seen_records(narrow_records(known, ["userId", "ts"])), handle, paths.checkpoint, output_mode="update")
     current = joined_sessions(pieces.read(), "userId", gap_ms)
     return current.select(F.col("userId").alias("user_id"), "start_ts", "end_ts", "events")
