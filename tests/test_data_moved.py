@@ -2,7 +2,7 @@
 
 from conftest import data_dir
 
-from starloom.plans import analytics, jobs, refresh
+from starloom.plans import analytics, jobs, refresh, upkeep, warehouse
 from starloom.plans.inputs import Inputs
 from starloom.session import new_database
 
@@ -53,3 +53,17 @@ def test_similar_songs_counts_pairs_of_numbers(spark, monkeypatch):
 
 def test_match_modes_share_one_read_of_the_log(spark):
     assert "FileScan" not in _plan(jobs.match_mode_comparison(spark, data_dir("sf0.001")))
+
+
+def test_erasure_leaves_songplays_in_their_buckets(spark, monkeypatch):
+    db = jobs._stored_star(spark, Inputs(spark, data_dir("sf0.001")), "moved")
+    someone = spark.table(f"{db}.songplays").where("user_id IS NOT NULL").select("user_id").limit(1).checkpoint()
+    dealt, deal = [], warehouse.write_distributed
+
+    def watched(df, spec, buckets):
+        dealt.append(spec.name)
+        return deal(df, spec, buckets)
+
+    monkeypatch.setattr(warehouse, "write_distributed", watched)
+    removed = {r.table_name: r.removed for r in upkeep.erase_listeners(spark, db, someone).collect()}
+    assert removed["songplays"] > 0 and dealt and all(name.startswith("time") for name in dealt)
